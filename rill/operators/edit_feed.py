@@ -31,14 +31,18 @@ def _member(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f"$.{key}", "variant")
 
 
+# Variant type name of a JSON null value.
+JSON_NULL_TYPE = "VOID"
+
+
 def _json_type(obj: Column, key: str) -> Column:
-    """Variant type name of a key, ``NULL`` for JSON null, SQL null when absent."""
+    """Variant type name of a key, ``VOID`` for JSON null, SQL null when absent."""
     return F.schema_of_variant(_member(obj, key))
 
 
 def _absent_or(obj: Column, key: str, *types: str) -> Column:
     t = _json_type(obj, key)
-    return t.isNull() | t.isin("NULL", *types)
+    return t.isNull() | t.isin(JSON_NULL_TYPE, *types)
 
 
 def parse_edit_feed(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
