@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -49,9 +50,27 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    _ship_package(spark)
     return spark
 
 
+def _ship_package(spark: SparkSession) -> None:
+    """Make this package importable by local Python workers.
+
+    Pandas functions and stateful processors run in Python worker processes
+    that import this package by name.  A cluster installs the package on every
+    executor; a local session puts the package's folder on the workers'
+    ``PYTHONPATH``, which Spark passes to every Python worker it starts.
+    """
+    if not _is_local(spark):
+        return
+    env = spark.sparkContext.environment
+    root = str(Path(__file__).resolve().parent.parent)
+    current = env.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        env["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
