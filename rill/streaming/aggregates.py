@@ -8,6 +8,7 @@ time, so Spark evicts and emits each window once the watermark passes its end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rill.operators import windows
 
@@ -33,3 +34,23 @@ def stream_outcome_counts(parsed: DataFrame, size: str = "10 seconds", time_poli
 def stream_edit_totals(edits: DataFrame, size: str = "3 seconds", delay: str = EDIT_DELAY) -> DataFrame:
     """Closed-window net bytes per user of an edit stream."""
     return windows.edit_totals(with_event_time(edits, "ts", delay), size)
+
+
+def stream_edit_totals_with_heartbeat(edits: DataFrame, heartbeats: DataFrame, size: str = "3 seconds",
+                                      delay: str = EDIT_DELAY) -> DataFrame:
+    """Closed-window net bytes per user, with heartbeat rows moving the watermark.
+
+    Heartbeat rows (only a ``ts``) are unioned before the watermark and left
+    out by an aggregated count of real rows, not by a filter: a filter on the
+    user would be pushed below the watermark and drop the heartbeats with it.
+    """
+    real = (F.col("user").isNotNull() & F.col("byte_diff").isNotNull())
+    rows = edits.select("ts", "user", F.col("byte_diff").cast("long").alias("byte_diff"), real.alias("_real"))
+    beats = heartbeats.select("ts", F.lit(None).cast("string").alias("user"), F.lit(None).cast("long").alias("byte_diff"),
+                              F.lit(False).alias("_real"))
+    timed = with_event_time(rows.unionByName(beats), "ts", delay)
+    out = timed.groupBy("user", F.window("ts", size).alias("window")).agg(
+        F.sum(F.when(F.col("_real"), F.col("byte_diff"))).alias("byte_diff"),
+        F.count_if(F.col("_real")).alias("_rows"))
+    return out.where(F.col("_rows") > 0).select(
+        "user", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "byte_diff")

@@ -21,7 +21,7 @@ from rill.operators import edit_feed, export, tokens
 from rill.plans import downloads as batch_downloads
 from rill.session import run_dir
 from rill.sources.streams import stream_edits, stream_folder, stream_lines
-from rill.streaming import aggregates, processors
+from rill.streaming import aggregates, fan_out, processors
 from rill.streaming.runner import dropped_by_watermark, run
 
 COUNT_WINDOW = "10 seconds"
@@ -186,6 +186,20 @@ def download_monitor(spark: SparkSession, root: str) -> DataFrame:
     return monitor_outputs(spark, paths)
 
 
+def fan_out_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts JSON lines delivered to a text folder, a topic and the console by one query.
+
+    Returns one row per record a sink received: ``sink`` ('text' or 'topic') and ``value``.
+    """
+    paths = _paths(spark, "fan-out")
+    counts = export.counts_json(aggregates.stream_outcome_counts(_parsed_lines(spark, root), COUNT_WINDOW, "first"))
+    fan_out.run_fan_out(counts, paths.checkpoint("fan-out"), paths.out("text"), "counts", paths.out("topics"))
+    text = spark.read.text(paths.out("text")).select(F.lit("text").alias("sink"), "value")
+    topic = spark.read.schema("key string, value string").json(paths.out("topics") + "/counts").select(
+        F.lit("topic").alias("sink"), "value")
+    return text.unionByName(topic)
+
+
 def counts_topic(spark: SparkSession, root: str) -> DataFrame:
     """The topic's record values after the monitor's counts were published to it."""
     paths = _paths(spark, "counts-topic")
@@ -204,13 +218,18 @@ def stream_sequence(spark: SparkSession, root: str) -> DataFrame:
     return _drain(spark, processors.adjacent_pairs_stream(_parsed_tokens(spark, root)), paths, "matches")
 
 
+def sequence_detector_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths) -> str:
+    """Run the detector once over what the source holds: quarantine rejects, write labels."""
+    run(tokens.token_rejects(lines), paths.out("quarantine"), paths.checkpoint("quarantine"))
+    labels = export.labels_text(processors.adjacent_pairs_stream(tokens.parse_tokens(lines)))
+    run(labels, paths.out("labels"), paths.checkpoint("labels"), "text")
+    return paths.out("labels")
+
+
 def sequence_detector(spark: SparkSession, root: str) -> DataFrame:
     """Labels written as text lines; rejects also go to a quarantine folder."""
     paths = _paths(spark, "sequence-detector")
-    lines = stream_lines(spark, root, "token_lines")
-    run(tokens.token_rejects(lines), paths.out("quarantine"), paths.checkpoint("quarantine"))
-    labels = export.labels_text(processors.adjacent_pairs_stream(tokens.parse_tokens(lines)))
-    return _drain(spark, labels, paths, "labels", "text")
+    return spark.read.text(sequence_detector_queries(spark, stream_lines(spark, root, "token_lines"), paths))
 
 
 # --- edit volume --------------------------------------------------------------
@@ -226,15 +245,43 @@ def stream_edit_bytes_ascending(spark: SparkSession, root: str) -> DataFrame:
     return _drain(spark, totals, paths, "totals")
 
 
+def edit_volume_queries(spark: SparkSession, edits: DataFrame, paths: RunPaths, console: bool = True) -> str:
+    """Run the edit-volume job once over what the source holds: text folder, and the console."""
+    lines = export.totals_text(aggregates.stream_edit_totals(edits, EDIT_WINDOW))
+    if console:
+        printed = lines.writeStream.format("console").option("truncate", "false").option(
+            "checkpointLocation", paths.checkpoint("console")).trigger(availableNow=True).start()
+    run(lines, paths.out("totals"), paths.checkpoint("totals"), "text")
+    if console:
+        printed.awaitTermination()
+    return paths.out("totals")
+
+
 def edit_volume(spark: SparkSession, root: str) -> DataFrame:
     """``(user,total)`` lines of closed windows to a text folder; each batch's lines also printed."""
     paths = _paths(spark, "edit-volume")
-    lines = export.totals_text(aggregates.stream_edit_totals(stream_edits(spark, root), EDIT_WINDOW))
-    console = lines.writeStream.format("console").option("truncate", "false").option(
-        "checkpointLocation", paths.checkpoint("console")).trigger(availableNow=True).start()
-    out = _drain(spark, lines, paths, "totals", "text")
-    console.awaitTermination()
-    return out
+    return spark.read.text(edit_volume_queries(spark, stream_edits(spark, root), paths))
+
+
+def edit_volume_idle_close(spark: SparkSession, root: str) -> DataFrame:
+    """Edit volume whose watermark follows the wall clock, so windows close on a quiet feed.
+
+    A heartbeat file stamped with the current time is written to a heartbeat
+    folder before each run and streamed beside the edits: the watermark (2 s
+    behind the largest time seen) then reaches the present even when no edit
+    arrives, and every window of the past closes.
+    """
+    paths = _paths(spark, "edit-volume-idle")
+    heartbeat_folder = paths.out("heartbeat")
+    write_heartbeat(spark, heartbeat_folder)
+    heartbeats = stream_folder(spark, heartbeat_folder, "ts timestamp")
+    totals = aggregates.stream_edit_totals_with_heartbeat(stream_edits(spark, root), heartbeats, EDIT_WINDOW)
+    return _drain(spark, export.totals_text(totals), paths, "totals", "text")
+
+
+def write_heartbeat(spark: SparkSession, folder: str) -> None:
+    """Append one row stamped with the current time to a heartbeat folder."""
+    spark.range(1).select(F.current_timestamp().alias("ts")).write.mode("append").parquet(folder)
 
 
 def edit_volume_from_feed(spark: SparkSession, root: str) -> DataFrame:
