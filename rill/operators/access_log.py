@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.functions.text import field, java_trim, parse_int32, split_fields
+from rill.operators.fence import fence
 from rill.schemas import OK, REJECT, SENTINEL
 
 SENTINEL_PACKAGE = "Illegal_MSG"
@@ -53,7 +54,7 @@ def _staged(lines: DataFrame, value: str, carry: list[Column]) -> DataFrame:
         field(split_fields(java_trim(field(F.col("_parts"), 2)), " "), 0).alias("_status_word"),
     )
     checks = fields.select(
-        *names, "_v", "_n", "_target",
+        *names, "_v", "_n", "_target", "_head",
         # '[' followed by at least one character that is not '['.
         F.col("_head").rlike(r"^[^\[]*\[[^\[]").alias("_time"),
         (F.col("_target").isNotNull() & ~F.col("_target").rlike(r"\A/+\z")).alias("_has_target"),
@@ -71,14 +72,30 @@ def package_of(target: Column) -> Column:
     return F.substring_index(F.rtrim(target, F.lit("/")), "/", -1)
 
 
+def _reason() -> Column:
+    return (F.when(F.col("parse_status") != F.lit(REJECT), F.lit(None).cast("string"))
+            .when(F.col("_v").isNull(), F.lit(REASON_NULL))
+            .when(~F.col("_time"), F.lit(REASON_TIME))
+            .when(~F.col("_has_target"), F.lit(REASON_TARGET))
+            .otherwise(F.lit(REASON_STATUS)))
+
+
 def parse_access_log(lines: DataFrame, value: str = "value", seq: str = "seq",
-                     ts: str = "ingest_ts", keep: tuple[str, ...] = ()) -> DataFrame:
+                     ts: str = "ingest_ts", keep: tuple[str, ...] = (), log_time: bool = False,
+                     quarantine: bool = False) -> DataFrame:
     """Typed download rows: ``seq, ts, package, success, failure, parse_status``.
 
     ``ts`` is the arrival time; ``keep`` names extra input columns to carry.
+    ``log_time`` adds ``log_ts``, the server's bracketed time as an instant.
+    ``quarantine`` adds ``raw`` (the line, for rejects only) and ``reason``.
     """
     carry = [F.col(seq).alias("seq"), F.col(ts).alias("ts"), *[F.col(c) for c in keep]]
     staged = _staged(lines, value, carry)
+    extra = []
+    if log_time:
+        extra.append(_log_time_of_head(F.col("_head")).alias("log_ts"))
+    if quarantine:
+        extra += [F.when(F.col("parse_status") == F.lit(REJECT), F.col("_v")).alias("raw"), _reason().alias("reason")]
     is_ok = F.col("parse_status") == F.lit(OK)
     is_sentinel = F.col("parse_status") == F.lit(SENTINEL)
     success = (F.col("_status") == 200).cast("int")
@@ -89,20 +106,15 @@ def parse_access_log(lines: DataFrame, value: str = "value", seq: str = "seq",
         F.when(is_ok, 1 - success).when(is_sentinel, F.lit(0)).alias("failure"),
         "parse_status",
         *keep,
+        *extra,
     )
 
 
 def access_log_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     """The quarantine: lines that cannot be parsed, unchanged, with a reason code."""
-    carry = [F.col(c) for c in lines.columns if c != value]
-    staged = _staged(lines, value, carry)
-    reason = (F.when(F.col("_v").isNull(), F.lit(REASON_NULL))
-              .when(~F.col("_time"), F.lit(REASON_TIME))
-              .when(~F.col("_has_target"), F.lit(REASON_TARGET))
-              .otherwise(F.lit(REASON_STATUS)))
-    return (staged.where(F.col("parse_status") == F.lit(REJECT))
-            .select(*[F.col("_v").alias(c) if c == value else F.col(c) for c in lines.columns],
-                    reason.alias("reason")))
+    parsed = fence(parse_access_log(lines, value=value, quarantine=True))
+    return (parsed.where(F.col("parse_status") == F.lit(REJECT))
+            .select("seq", F.col("ts").alias("ingest_ts"), F.col("raw").alias(value), "reason"))
 
 
 # Server log time: day/English month/year:hour:minute:second and a signed
@@ -116,5 +128,10 @@ def log_time(value: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT))
 
 
+def _log_time_of_head(head: Column) -> Column:
+    """Log time read from the part before the request (where an ok line's bracket is)."""
+    return log_time(head)
+
+
 def with_log_time(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn("log_ts", log_time(F.col(value)))

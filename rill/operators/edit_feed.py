@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rill.operators.fence import fence
 from rill.schemas import OK, REJECT
 
 # Known keys and the variant type each must have when present and not null.
@@ -92,11 +93,11 @@ def parse_edit_feed(lines: DataFrame, value: str = "value", keep: tuple[str, ...
 
 def edit_feed_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     """Quarantine: edit-feed messages that fail validation, with their text unchanged."""
-    parsed = parse_edit_feed(lines, value=value, keep=(value,))
+    parsed = fence(parse_edit_feed(lines, value=value, keep=(value,)))
     return parsed.where(F.col("parse_status") == F.lit(REJECT)).select("seq", "ingest_ts", value)
 
 
 def feed_edits(parsed: DataFrame) -> DataFrame:
     """The ok messages as edit events in the typed edit layout used by the totals."""
-    return parsed.where(F.col("parse_status") == F.lit(OK)).select("ts", "channel", "title", "user", "byte_diff",
+    return fence(parsed).where(F.col("parse_status") == F.lit(OK)).select("ts", "channel", "title", "user", "byte_diff",
                                                                      "is_bot", "is_minor")

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from rill.functions.time import interval_ms
 from rill.schemas import REJECT
-from rill.session import default_parallelism
 
 TIME_POLICIES = ("first", "pairwise", "mean")
 
@@ -107,10 +106,15 @@ def mean_time_rollup(parsed: DataFrame, size: str = "1 minute", time_col: str =
 # the step form a step: q' = floor((q + x) / 2), and the step survives only
 # when q + x is odd.  So any run of rows summarises to a few integers, exactly.
 #
-# Rows are range-partitioned by (package, window, seq): a hot window is split
-# over several tasks instead of being collected into one list.  Each task walks
-# its sorted rows once and emits one summary per window run; a final group-by
-# combines the (at most a handful of) summaries of each window in seq order.
+# Rows are hash-partitioned by (package, window, seq chunk), where a chunk is a
+# fixed, contiguous range of 2^20 arrival numbers: a hot window is split over
+# several tasks instead of being collected into one list, and no sampling pass
+# over the input is needed (as range partitioning would).  Each task walks its
+# sorted rows once and emits one summary per (window, chunk) run; a final
+# group-by combines the few summaries of each window in seq order.  Chunks
+# cover disjoint seq ranges, so their summaries compose in chunk order.
+
+SEQ_CHUNK_BITS = 20
 
 _SEGMENT_SCHEMA = ("package string, ws long, first_seq long, first_d long, value long, "
                    "exact boolean, a long, b long, success long, failure long")
@@ -121,6 +125,7 @@ def _segment_summaries(width_ms: int):
 
     def run(batches):
         state = None
+        chunk = None
         out: list[tuple] = []
 
         def emit(st):
@@ -129,6 +134,7 @@ def _segment_summaries(width_ms: int):
         for pdf in batches:
             pk = pdf["package"].tolist()
             ws = pdf["ws"].tolist()
+            ck = pdf["chunk"].tolist()
             sq = pdf["seq"].tolist()
             dd = pdf["d"].tolist()
             su = pdf["success"].tolist()
@@ -138,11 +144,12 @@ def _segment_summaries(width_ms: int):
                 if not keep[i]:
                     continue
                 x = dd[i]
-                if state is None or pk[i] != state[0] or ws[i] != state[1]:
+                if state is None or pk[i] != state[0] or ws[i] != state[1] or ck[i] != chunk:
                     if state is not None:
                         emit(state)
                     # [package, ws, first_seq, first_d, value, exact, a, b, success, failure]
                     state = [pk[i], ws[i], sq[i], x, x, True, x, 1, su[i], fa[i]]
+                    chunk = ck[i]
                     if k_step <= 1:
                         state[5], state[6], state[7] = False, x >> 1, min((1 << 1) - (x & 1), width_ms)
                     continue
@@ -188,8 +195,7 @@ def pairwise_time_counts(rows: DataFrame, size: str = "10 seconds", time_col: st
     ``rows`` are parsed access-log rows; rejects and untimed rows are skipped.
     """
     width = interval_ms(size)
-    spark = rows.sparkSession
-    n = partitions or default_parallelism(spark)
+    n = partitions
     # Rejects travel with a flag and are skipped inside the task (see outcome_counts
     # for why they are not filtered out here).
     staged = rows.select(
@@ -198,9 +204,10 @@ def pairwise_time_counts(rows: DataFrame, size: str = "10 seconds", time_col: st
         F.unix_millis(time_col).alias("_ms"),
     ).select("package", "ws", "seq", (F.col("_ms") - F.col("ws")).alias("d"),
              F.col("success").cast("long").alias("success"), F.col("failure").cast("long").alias("failure"),
-             "keep")
-    ordered = (staged.repartitionByRange(n, "package", "ws", "seq", "d")
-               .sortWithinPartitions("package", "ws", "seq", "d"))
+             "keep", F.shiftright("seq", SEQ_CHUNK_BITS).alias("chunk"))
+    keys = ["package", "ws", "chunk"]
+    partitioned = staged.repartition(n, *keys) if partitions else staged.repartition(*keys)
+    ordered = partitioned.sortWithinPartitions(*keys, "seq", "d")
     segments = ordered.mapInPandas(_segment_summaries(width), _SEGMENT_SCHEMA)
     combined = segments.groupBy("package", "ws").agg(
         F.sort_array(F.collect_list(F.struct("first_seq", "first_d", "value", "exact", "a", "b"))).alias("segs"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rill.operators import access_log as al
 from rill.operators import export, patterns, quality, windows
+from rill.operators.fence import fence
 from rill.schemas import OK
 from rill.session import run_dir
 from rill.sinks import read_text_folder, write_delimited, write_text
@@ -34,7 +35,7 @@ def parsed(spark: SparkSession, root: str) -> DataFrame:
 
 def parsed_by_log_time(spark: SparkSession, root: str) -> DataFrame:
     """Parsed rows timed by the server's log time where it parses, else arrival time."""
-    rows = al.parse_access_log(al.with_log_time(_lines(spark, root)), keep=("log_ts",))
+    rows = al.parse_access_log(_lines(spark, root), log_time=True)
     event_time = F.when(F.col("parse_status") == F.lit(OK), F.coalesce("log_ts", "ts")).otherwise(F.col("ts"))
     return rows.withColumn("ts", event_time).drop("log_ts")
 
@@ -46,23 +47,39 @@ def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
     return parsed(spark, root)
 
 
-def split_feed(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the typed downloads table (ok and sentinel rows) and the quarantine table.
+PARSED_COLUMNS = ("seq", "ts", "package", "success", "failure", "raw", "reason", "parse_status")
 
-    The line is parsed once; rejects never reach the downloads table.
+
+def parsed_table(lines: DataFrame) -> DataFrame:
+    """Rows of the parsed table: typed columns, plus the raw line and reason for rejects."""
+    return al.parse_access_log(lines, quarantine=True).select(*PARSED_COLUMNS)
+
+
+def split_feed(lines: DataFrame, out_dir: str) -> str:
+    """Parse once and write one table partitioned by ``parse_status``.
+
+    The ``ok`` and ``sentinel`` partitions are the downloads table and the
+    ``reject`` partition is the quarantine, so rejects never reach the
+    downloads and readers of either prune the other's files.
     """
-    typed = al.parse_access_log(lines, keep=("value",))
-    downloads, quarantine = f"{out_dir}/downloads", f"{out_dir}/quarantine"
-    (typed.where(F.col("parse_status") != "reject").drop("value")
-     .write.mode("errorifexists").parquet(downloads))
-    al.access_log_rejects(lines).write.mode("errorifexists").parquet(quarantine)
-    return downloads, quarantine
+    path = f"{out_dir}/parsed"
+    parsed_table(lines).write.mode("errorifexists").partitionBy("parse_status").parquet(path)
+    return path
+
+
+def downloads_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("parse_status") != "reject").select(
+        "seq", "ts", "package", "success", "failure", "parse_status")
+
+
+def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("parse_status") == "reject").select(
+        "seq", F.col("ts").alias("ingest_ts"), F.col("raw").alias("value"), "reason")
 
 
 def access_log_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined lines with a reason code, written to their own table."""
-    _, quarantine = split_feed(_lines(spark, root), run_dir(spark, "access-quarantine"))
-    return spark.read.parquet(quarantine)
+    """Quarantined lines with a reason code, from the parsed table's reject partition."""
+    return quarantine_table(spark, split_feed(_lines(spark, root), run_dir(spark, "access-quarantine")))
 
 
 def access_log_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +89,7 @@ def access_log_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def access_log_time(spark: SparkSession, root: str) -> DataFrame:
     """Ok rows with the server's own log time as an instant."""
-    rows = al.parse_access_log(al.with_log_time(_lines(spark, root)), keep=("log_ts",))
+    rows = fence(al.parse_access_log(_lines(spark, root), log_time=True))
     return rows.where(F.col("parse_status") == F.lit(OK)).select("seq", "ts", "log_ts")
 
 
@@ -196,8 +213,7 @@ def monitor_backfill(lines: DataFrame, out_dir: str) -> dict[str, str]:
     the alarms read that table instead of re-parsing the feed.
     """
     spark = lines.sparkSession
-    downloads, _ = split_feed(lines, out_dir)
-    typed = spark.read.parquet(downloads)
+    typed = downloads_table(spark, split_feed(lines, out_dir))
     pairwise = windows.outcome_counts(typed, COUNT_WINDOW, "pairwise")
     outputs = {
         "counts": export.counts_json(windows.outcome_counts(typed, COUNT_WINDOW, "first")),

@@ -7,7 +7,6 @@ Every function takes ``(spark, root)``: ``root`` is the folder holding
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rill.operators import edit_feed, export, windows
 from rill.session import run_dir
@@ -47,5 +46,4 @@ def edit_feed_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_totals(spark: SparkSession, root: str, size: str = EDIT_WINDOW) -> DataFrame:
     """Per-user totals from the ok messages of the JSON feed."""
-    parsed = edit_feed.parse_edit_feed(read_lines(spark, root, FEED))
-    return windows.edit_totals(parsed.where(F.col("parse_status") == "ok"), size)
+    return windows.edit_totals(edit_feed.feed_edits(edit_feed.parse_edit_feed(read_lines(spark, root, FEED))), size)

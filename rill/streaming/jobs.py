@@ -66,9 +66,7 @@ def parsed_table_stream(lines: DataFrame) -> DataFrame:
     Written partitioned by ``parse_status``: the downloads table is the ``ok``
     and ``sentinel`` partitions, the quarantine the ``reject`` partition.
     """
-    typed = al.parse_access_log(lines, keep=("value",))
-    return typed.select("seq", "ts", "package", "success", "failure", "parse_status",
-                        F.when(F.col("parse_status") == "reject", F.col("value")).alias("raw"))
+    return batch_downloads.parsed_table(lines)
 
 
 def access_lines_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -83,13 +81,11 @@ def parse_to_tables(spark: SparkSession, lines: DataFrame, paths: RunPaths) -> s
 
 
 def downloads_from(spark: SparkSession, parsed_folder: str) -> DataFrame:
-    return spark.read.parquet(parsed_folder).where(F.col("parse_status") != "reject").select(
-        "seq", "ts", "package", "success", "failure", "parse_status")
+    return batch_downloads.downloads_table(spark, parsed_folder)
 
 
 def quarantine_from(spark: SparkSession, parsed_folder: str) -> DataFrame:
-    return spark.read.parquet(parsed_folder).where(F.col("parse_status") == "reject").select(
-        "seq", F.col("ts").alias("ingest_ts"), F.col("raw").alias("value"))
+    return batch_downloads.quarantine_table(spark, parsed_folder)
 
 
 def stream_access_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +167,8 @@ def monitor_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths, topi
     run(tagged, paths.out("windows"), paths.checkpoint("windows"), "text", partition_by=("output",))
 
 
-_PARSED_SCHEMA = "seq long, ts timestamp, package string, success int, failure int, raw string, parse_status string"
+_PARSED_SCHEMA = ("seq long, ts timestamp, package string, success int, failure int, raw string, reason string, "
+                  "parse_status string")
 
 
 def monitor_outputs(spark: SparkSession, paths: RunPaths) -> DataFrame:

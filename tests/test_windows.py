@@ -63,3 +63,16 @@ def test_edit_totals_example(spark):
     got = sorted((r.user, int(r.window_start.timestamp() * 1000) - BASE_MS, r.byte_diff)
                  for r in edit_totals(df, "3 seconds").collect())
     assert got == [("U1", 0, 1), ("u1", 0, 70), ("u1", 3000, -7), ("u2", 0, 5)]
+
+
+def test_pairwise_fold_across_many_seq_chunks(spark):
+    from rill.operators.windows import SEQ_CHUNK_BITS
+    rng = random.Random(11)
+    # Arrival numbers far apart, so one window spans many seq chunks and tasks.
+    rows = [((i << (SEQ_CHUNK_BITS - 2)) + rng.randrange(100), rng.randrange(10_000), rng.choice([200, 404]))
+            for i in range(400)]
+    expected = pairwise_fold_reference([BASE_MS + ms for _, ms, _ in sorted(rows)]) - BASE_MS
+    for parts in (1, 3, 16):
+        got = counts(spark, rows, "pairwise", partitions=parts)
+        assert got[0][1] == expected
+        assert got[0][2:] == (sum(s == 200 for *_, s in rows), sum(s != 200 for *_, s in rows))
