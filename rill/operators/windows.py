@@ -44,12 +44,18 @@ def download_rows(parsed: DataFrame, time_col: str = "ts") -> DataFrame:
 
 
 def outcome_counts(parsed: DataFrame, size: str = "10 seconds", time_policy: str = "first",
-                   time_col: str = "ts", partitions: int | None = None) -> DataFrame:
+                   time_col: str = "ts", partitions: int | None = None, seq_ties: str = "copies") -> DataFrame:
     """Per package and window: ``package, window_start, window_end, time_ms, success, failure``.
 
     ``parsed`` is the output of ``parse_access_log``; rejects are skipped here.
     ``time_col`` is the event time the windows are built on.
 
+    ``seq_ties`` says what rows sharing an arrival number are: ``"copies"``
+    (redelivered duplicates with the same time, as the feeds promise) lets the
+    first-arrival time be a ``min_by`` that hash-aggregates; ``"distinct"``
+    breaks ties by the smaller time, which needs a struct minimum and a
+    sort-based aggregation.
+
     Rejects are left out with conditional aggregates and a filter on the
     aggregated row count, rather than a filter before the aggregation: a
     filter on the parse status would be pushed below the parser's projections
@@ -66,7 +72,9 @@ def outcome_counts(parsed: DataFrame, size: str = "10 seconds", time_policy: str
         F.window(time_col, size).alias("window"),
     )
     kept = F.col("_keep")
-    if time_policy == "first":
+    if time_policy == "first" and seq_ties == "copies":
+        time_agg = F.min_by(F.when(kept, F.col("_ms")), F.when(kept, F.col("seq")))
+    elif time_policy == "first":
         time_agg = F.min(F.when(kept, F.struct(F.col("seq"), F.col("_ms").alias("ms"))))["ms"]
     else:
         offset = F.col("_ms") - F.unix_millis(F.col("window.start"))

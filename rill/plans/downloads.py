@@ -35,7 +35,8 @@ def parsed(spark: SparkSession, root: str) -> DataFrame:
 
 def parsed_by_log_time(spark: SparkSession, root: str) -> DataFrame:
     """Parsed rows timed by the server's log time where it parses, else arrival time."""
-    rows = al.parse_access_log(_lines(spark, root), log_time=True)
+    # Fenced: the window's not-null check on the event time must not pull the parser into the scan.
+    rows = fence(al.parse_access_log(_lines(spark, root), log_time=True))
     event_time = F.when(F.col("parse_status") == F.lit(OK), F.coalesce("log_ts", "ts")).otherwise(F.col("ts"))
     return rows.withColumn("ts", event_time).drop("log_ts")
 
