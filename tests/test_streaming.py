@@ -62,3 +62,33 @@ def test_stream_rollup_and_landing(spark, root):
     assert rows(jobs.access_lines_landing(spark, root)) == rows(feed)
     parsed = downloads.access_log_parse(spark, root).where(F.col("parse_status") != "reject")
     assert rows(jobs.stream_access_parse(spark, root)) == rows(parsed)
+
+
+def test_monitor_outputs_equal_closed_batch_outputs(spark, root):
+    from rill.operators import alarms_json, counts_json
+    end = cutoff(spark, root, "access_log_lines", "ingest_ts", 3500)
+    closed = F.col("window_end") <= F.lit(end)
+    first = counts_json(downloads.download_counts_first(spark, root).where(closed))
+    pairwise = downloads.download_counts_pairwise(spark, root)
+    alarms = alarms_json(downloads.failure_alarms_relaxed(spark, root).where(
+        F.col("second_window_start") + F.expr("INTERVAL 10 SECONDS") <= F.lit(end)))
+    expected = (first.select(F.lit("counts").alias("output"), "value")
+                .unionByName(counts_json(pairwise.where(closed)).select(F.lit("counts_pairwise").alias("output"),
+                                                                          "value"))
+                .unionByName(alarms.select(F.lit("alarms").alias("output"), "value")))
+    assert rows(jobs.download_monitor(spark, root)) == rows(expected)
+    fanned = jobs.fan_out_counts(spark, root)
+    for sink in ("text", "topic"):
+        assert rows(fanned.where(F.col("sink") == sink).select("value")) == rows(first)
+
+
+def test_edit_volume_from_feed_and_idle_close(spark, root):
+    from rill.operators import edit_feed, export, windows
+    from rill.sources import read_lines
+    ok = edit_feed.feed_edits(edit_feed.parse_edit_feed(read_lines(spark, root, "edit_feed_lines")))
+    latest = ok.agg(F.max("ts")).collect()[0][0]
+    closed = F.col("window_end") <= F.lit(latest - dt.timedelta(seconds=2))
+    expected = export.totals_text(windows.edit_totals(ok, "3 seconds").where(closed))
+    assert rows(jobs.edit_volume_from_feed(spark, root)) == rows(expected)
+    # With the wall-clock heartbeat every past window closes.
+    assert rows(jobs.edit_volume_idle_close(spark, root)) == rows(edits.edit_totals_text(spark, root))
