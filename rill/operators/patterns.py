@@ -91,6 +91,33 @@ def failing_packages(alarms: DataFrame) -> DataFrame:
     )
 
 
+def outages(counts: DataFrame) -> DataFrame:
+    """Runs of consecutive failing windows per package, merged into outage spans.
+
+    A package's non-empty windows are taken in start order; each maximal run
+    of failing windows (no healthy window in between; empty windows do not
+    exist, so they do not split a run) is one outage: ``package,
+    outage_start, outage_end, windows, successes, failures``.  A run of two or
+    more windows is where strict alarms fire.  The run number is a running
+    count of healthy-to-failing changes, so the whole job is one partitioning
+    by package: the window functions and the grouping by (package, run) share it.
+    """
+    by_package = Window.partitionBy("package").orderBy("window_start")
+    flagged = counts.select("package", "window_start", "window_end", "success", "failure",
+                            failing().alias("_fails"))
+    starts = flagged.withColumn(
+        "_starts", F.col("_fails") & ~F.coalesce(F.lag("_fails", 1).over(by_package), F.lit(False)))
+    runs = starts.withColumn("_run", F.sum(F.col("_starts").cast("long")).over(
+        by_package.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return runs.where("_fails").groupBy("package", "_run").agg(
+        F.min("window_start").alias("outage_start"),
+        F.max("window_end").alias("outage_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("success").alias("successes"),
+        F.sum("failure").alias("failures"),
+    ).drop("_run")
+
+
 # --- adjacent pairs in one global order ------------------------------------
 
 _PAIR_SCHEMA = "first_seq long, second_seq long, ts timestamp, first_value int, second_value int"

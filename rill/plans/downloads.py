@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,6 +195,11 @@ def failing_packages(spark: SparkSession, root: str) -> DataFrame:
     return patterns.failing_packages(failure_alarms_relaxed(spark, root))
 
 
+def package_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Outage spans: each package's runs of consecutive failing 10-second windows."""
+    return patterns.outages(download_counts_first(spark, root))
+
+
 def alarms_json(spark: SparkSession, root: str) -> DataFrame:
     return export.alarms_json(failure_alarms_relaxed(spark, root), "int")
 
@@ -215,13 +221,18 @@ def monitor_backfill(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """
     spark = lines.sparkSession
     typed = downloads_table(spark, split_feed(lines, out_dir))
-    pairwise = windows.outcome_counts(typed, COUNT_WINDOW, "pairwise")
-    outputs = {
-        "counts": export.counts_json(windows.outcome_counts(typed, COUNT_WINDOW, "first")),
-        "counts_pairwise": export.counts_json(pairwise),
-        "alarms": export.alarms_json(patterns.failure_alarms(pairwise, "relaxed"), "int"),
-    }
-    return {name: write_text(df, f"{out_dir}/{name}") for name, df in outputs.items()}
+    # Both the pairwise counts output and the alarms read the folded counts:
+    # keep them (memory, spilling to disk) for the two writes instead of folding twice.
+    pairwise = windows.outcome_counts(typed, COUNT_WINDOW, "pairwise").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outputs = {
+            "counts": export.counts_json(windows.outcome_counts(typed, COUNT_WINDOW, "first")),
+            "counts_pairwise": export.counts_json(pairwise),
+            "alarms": export.alarms_json(patterns.failure_alarms(pairwise, "relaxed"), "int"),
+        }
+        return {name: write_text(df, f"{out_dir}/{name}") for name, df in outputs.items()}
+    finally:
+        pairwise.unpersist()
 
 
 def tagged_outputs(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

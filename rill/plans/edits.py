@@ -7,6 +7,7 @@ Every function takes ``(spark, root)``: ``root`` is the folder holding
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rill.operators import edit_feed, export, windows
 from rill.session import run_dir
@@ -36,12 +37,27 @@ def edit_volume_backfill(spark: SparkSession, root: str) -> DataFrame:
     return read_text_folder(spark, path)
 
 
+TYPED_COLUMNS = ("seq", "ingest_ts", "ts", "channel", "title", "user", "byte_diff", "is_bot", "is_minor",
+                 "parse_status")
+
+
+def split_feed(lines: DataFrame, out_dir: str) -> str:
+    """Validate each message once and write one table partitioned by ``parse_status``.
+
+    The ``ok`` partition holds the typed edits; the ``reject`` partition is the
+    quarantine and keeps each message's raw text in ``raw``.
+    """
+    parsed = edit_feed.parse_edit_feed(lines, keep=("value",))
+    path = f"{out_dir}/parsed"
+    (parsed.withColumn("raw", F.when(F.col("parse_status") == "reject", F.col("value"))).drop("value")
+     .write.mode("errorifexists").partitionBy("parse_status").parquet(path))
+    return path
+
+
 def edit_feed_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Feed messages typed and validated; rejects are also written to a quarantine table."""
-    lines = read_lines(spark, root, FEED)
-    path = f"{run_dir(spark, 'edit-feed-quarantine')}/quarantine"
-    edit_feed.edit_feed_rejects(lines).write.mode("errorifexists").parquet(path)
-    return edit_feed.parse_edit_feed(lines)
+    """Feed messages typed and validated, with rejects quarantined in their own partition."""
+    path = split_feed(read_lines(spark, root, FEED), run_dir(spark, "edit-feed"))
+    return spark.read.parquet(path).select(*TYPED_COLUMNS)
 
 
 def feed_totals(spark: SparkSession, root: str, size: str = EDIT_WINDOW) -> DataFrame:

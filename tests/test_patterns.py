@@ -63,3 +63,12 @@ def test_sequence_independent_of_partitioning(spark):
     expected = matches(spark, values, partitions=1)
     for parts in (2, 5, 13, 40):
         assert matches(spark, values, partitions=parts) == expected
+
+
+def test_outages_merge_consecutive_failing_windows(spark):
+    from rill.operators.patterns import outages
+    got = sorted(((int(r.outage_start.timestamp() * 1000) - BASE_MS) // 10000,
+                  (int(r.outage_end.timestamp() * 1000) - BASE_MS) // 10000, r.windows, r.successes, r.failures)
+                 for r in outages(window_counts(spark)).collect())
+    # Windows 0 | 2, 3 | 9, 11: healthy windows 1 and 4 split runs; empty windows 5-8 and 10 do not.
+    assert got == [(0, 1, 1, 1, 2), (2, 4, 2, 0, 3), (9, 12, 2, 0, 5)]
