@@ -145,20 +145,32 @@ def _pairs_in_range(batches):
         carry = pdf.iloc[[-1]]
 
 
+def by_order(rows: DataFrame, order_by: tuple[str, ...], partitions: int | None = None) -> DataFrame:
+    """Range-partition rows on their global order, ready for ``adjacent_pairs(..., ranged=True)``.
+
+    Range partitioning samples its input to find the range bounds, which runs
+    everything below it once more.  Applied to raw lines before parsing, that
+    extra pass reads only the ordering columns; the parse then runs once,
+    after the shuffle, and keeps the partitioning.
+    """
+    return rows.repartitionByRange(partitions or default_parallelism(rows.sparkSession), *order_by)
+
+
 def adjacent_pairs(events: DataFrame, first: Column, second: Column,
-                   order_by: tuple[str, ...] = ("ts", "seq"), partitions: int | None = None) -> DataFrame:
+                   order_by: tuple[str, ...] = ("ts", "seq"), partitions: int | None = None,
+                   ranged: bool = False) -> DataFrame:
     """Every row matching ``first`` whose very next row (in ``order_by``) matches ``second``.
 
     Returns ``first_seq, second_seq, ts`` (the second row's time) and both rows'
     ``value``.  Every input row occupies a place in the order, so any row in
     between breaks a pair.  Rows equal in all ordering columns must be
-    interchangeable (copies of one record).
+    interchangeable (copies of one record).  ``ranged`` says the input is
+    already range-partitioned on ``order_by`` (see ``by_order``).
     """
-    n = partitions or default_parallelism(events.sparkSession)
     slim = events.select(*order_by, *[c for c in ("seq", "ts", "value") if c not in order_by],
                          F.coalesce(first, F.lit(False)).alias("_is_first"),
                          F.coalesce(second, F.lit(False)).alias("_is_second"))
-    ranged = slim.repartitionByRange(n, *order_by)
+    ranged = slim if ranged else by_order(slim, order_by, partitions)
     inner = ranged.sortWithinPartitions(*order_by).mapInPandas(_pairs_in_range, _PAIR_SCHEMA)
 
     # One row per range: its first and last row.  Both branches read the same
@@ -177,7 +189,8 @@ def adjacent_pairs(events: DataFrame, first: Column, second: Column,
 
 
 def sequence_matches(tokens: DataFrame, first_type: str = "a", second_type: str = "b",
-                     order_by: tuple[str, ...] = ("ts", "seq"), partitions: int | None = None) -> DataFrame:
+                     order_by: tuple[str, ...] = ("ts", "seq"), partitions: int | None = None,
+                     ranged: bool = False) -> DataFrame:
     """``first_seq, second_seq, ts, result``: an ok ``first_type`` event directly followed by an ok ``second_type``.
 
     All parsed rows (sentinels and rejects too) take part in the order; event
@@ -185,7 +198,7 @@ def sequence_matches(tokens: DataFrame, first_type: str = "a", second_type: str
     """
     ok = F.col("parse_status") == F.lit(OK)
     pairs = adjacent_pairs(tokens, ok & (F.col("event_type") == first_type),
-                           ok & (F.col("event_type") == second_type), order_by, partitions)
+                           ok & (F.col("event_type") == second_type), order_by, partitions, ranged)
     return pairs.select("first_seq", "second_seq", "ts",
                         F.concat(F.lit(first_type), F.col("first_value").cast("string"),
                                  F.lit(second_type), F.col("second_value").cast("string")).alias("result"))

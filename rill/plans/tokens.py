@@ -37,8 +37,13 @@ def token_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequence_a_then_b(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``a`` event immediately followed by a ``b`` event in (ts, seq) order."""
-    return patterns.sequence_matches(parsed(spark, root))
+    """Every ``a`` event immediately followed by a ``b`` event in (ts, seq) order.
+
+    The raw lines are range-partitioned on arrival time and number first, so
+    the partitioner's sampling pass reads two columns and the parse runs once.
+    """
+    lines = patterns.by_order(read_lines(spark, root, FEED), ("ingest_ts", "seq"))
+    return patterns.sequence_matches(tokens.parse_tokens(lines), ranged=True)
 
 
 def sequence_labels_text(spark: SparkSession, root: str) -> DataFrame:
