@@ -17,18 +17,27 @@ from rill import schemas
 from rill.session import prepare
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path (on any Hadoop-supported file system) is an existing folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table (``<root>/<name>.parquet`` or ``<root>/<name>/``)."""
+    """Stream the Parquet files of one table: ``<root>/<name>.parquet`` as a folder of files or one file."""
     prepare(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if name:
-        # A single stored file is streamed through a name filter on its folder,
-        # since a file source watches folders.
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-    return reader.parquet(root)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    # A single stored file is streamed through a name filter on its folder,
+    # since a file source watches folders.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def stream_lines(spark: SparkSession, root: str, name: str, **kwargs) -> DataFrame:

@@ -92,3 +92,16 @@ def test_edit_volume_from_feed_and_idle_close(spark, root):
     assert rows(jobs.edit_volume_from_feed(spark, root)) == rows(expected)
     # With the wall-clock heartbeat every past window closes.
     assert rows(jobs.edit_volume_idle_close(spark, root)) == rows(edits.edit_totals_text(spark, root))
+
+
+def test_stream_table_reads_a_folder_of_files(spark, root):
+    from rill import schemas
+    from rill.session import run_dir
+    from rill.sources.streams import stream_table
+    from rill.streaming.runner import run
+    folder = run_dir(spark, "folder-table")
+    feed = spark.read.parquet(f"{root}/token_lines.parquet")
+    feed.repartition(3).write.parquet(f"{folder}/token_lines.parquet")
+    out = f"{folder}/out"
+    run(stream_table(spark, folder, "token_lines", schemas.LINE), out, f"{folder}/_checkpoint")
+    assert rows(spark.read.parquet(out)) == rows(feed)
