@@ -16,6 +16,8 @@ makes the whole message invalid instead of being ignored.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,21 +65,24 @@ def parse_edit_feed(lines: DataFrame, value: str = "value", keep: tuple[str, ...
     )
     obj = F.col("_obj")
     byte_diff = F.try_variant_get(obj, "$.byte_diff", "bigint")
-    valid = (
-        (F.size("_items") == 1)
-        & F.schema_of_variant(obj).startswith("OBJECT")
-        & (_json_type(obj, "ts") == "BIGINT")
-        & F.reduce(F.array(*[_absent_or(obj, k, "STRING") for k in STRING_KEYS]), F.lit(True), lambda a, x: a & x)
-        & F.reduce(F.array(*[_absent_or(obj, k, "BOOLEAN") for k in BOOLEAN_KEYS]), F.lit(True), lambda a, x: a & x)
-        & (_absent_or(obj, "byte_diff", "BIGINT")
-           & (byte_diff.isNull() | byte_diff.between(INT32_MIN, INT32_MAX)))
-    )
-    ok = F.coalesce(valid, F.lit(False))
+    checks = [
+        F.size("_items") == 1,
+        F.schema_of_variant(obj).startswith("OBJECT"),
+        _json_type(obj, "ts") == "BIGINT",
+        *[_absent_or(obj, k, "STRING") for k in STRING_KEYS],
+        *[_absent_or(obj, k, "BOOLEAN") for k in BOOLEAN_KEYS],
+        _absent_or(obj, "byte_diff", "BIGINT"),
+        byte_diff.isNull() | byte_diff.between(INT32_MIN, INT32_MAX),
+    ]
+    # The verdict is its own column so each typed column below reads it instead of re-checking.
+    judged = staged.select(*carried, "_obj",
+                           F.coalesce(functools.reduce(lambda a, b: a & b, checks), F.lit(False)).alias("_ok"))
+    ok = F.col("_ok")
 
     def typed(path: str, sql_type: str) -> Column:
         return F.when(ok, F.try_variant_get(obj, path, sql_type))
 
-    return staged.select(
+    return judged.select(
         "seq", "ingest_ts",
         F.timestamp_millis(typed("$.ts", "bigint")).alias("ts"),
         typed("$.channel", "string").alias("channel"),
