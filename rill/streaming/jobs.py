@@ -142,7 +142,27 @@ def stream_late_data_counts(lines: DataFrame, paths: RunPaths, max_files_per_tri
 
 # --- the download monitor ---------------------------------------------------
 
-def monitor_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths, topic_folder: str | None = None) -> None:
+def publish_stream(lines: DataFrame, topic: str, checkpoint: str, brokers: str | None = None,
+                   folder: str | None = None) -> None:
+    """Publish a stream's ``value`` lines as unkeyed records of a topic, once over what is available.
+
+    With ``brokers`` the records go to Kafka (UTF-8 values, no key); without,
+    the topic is a folder of JSON records ``{"key": null, "value": ...}``.
+    Either way delivery is at least once: a batch replayed after a restart may
+    publish its records again.
+    """
+    records = lines.select(F.lit(None).cast("string").alias("key"), "value")
+    if brokers:
+        query = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+                 .option("topic", topic).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        return
+    run(records, f"{folder}/{topic}", checkpoint, "json")
+
+
+def monitor_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths, brokers: str | None = None,
+                    topic: str = "counts") -> None:
     """Run the monitor once over what the source holds: parse once, then three outputs and a topic.
 
     1. the parse writes the status-partitioned table (downloads and quarantine);
@@ -155,8 +175,7 @@ def monitor_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths, topi
     downloads = stream_folder(spark, parsed_folder, _PARSED_SCHEMA).where(F.col("parse_status") != "reject")
     counts = export.counts_json(aggregates.stream_outcome_counts(downloads, COUNT_WINDOW, "first"))
     run(counts, paths.out("counts"), paths.checkpoint("counts"), "text")
-    topic = topic_folder or paths.out("topic")
-    run(counts.select(F.lit(None).cast("string").alias("key"), "value"), topic, paths.checkpoint("topic"), "json")
+    publish_stream(counts, topic, paths.checkpoint("topic"), brokers, paths.out("topics"))
     events = processors.package_windows(downloads, COUNT_WINDOW, "relaxed")
     tagged = events.select(
         F.when(F.col("kind") == "count", F.lit("counts_pairwise")).otherwise(F.lit("alarms")).alias("output"),
@@ -201,7 +220,7 @@ def counts_topic(spark: SparkSession, root: str) -> DataFrame:
     """The topic's record values after the monitor's counts were published to it."""
     paths = _paths(spark, "counts-topic")
     monitor_queries(spark, stream_lines(spark, root, "access_log_lines"), paths)
-    return spark.read.schema("key string, value string").json(paths.out("topic")).select("value")
+    return spark.read.schema("key string, value string").json(f"{paths.out('topics')}/counts").select("value")
 
 
 # --- the sequence detector ----------------------------------------------------
