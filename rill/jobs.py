@@ -17,7 +17,7 @@ BATCH_MODULES = (downloads, tokens, edits)
 def registry() -> dict[str, Job]:
     """Job name -> function, for the command line."""
     names = {
-        downloads: ["access_log_parse", "access_log_rejects", "access_log_quality", "access_log_time",
+        downloads: ["access_log_parse", "access_log_rejects", "access_log_quality", "access_log_time", "feed_lateness",
                     "download_counts_first", "download_counts_hourly", "download_counts_minute",
                     "download_counts_log_time", "download_counts_mean", "download_counts_pairwise",
                     "download_sums_table", "download_rollup_sql", "download_sums_csv", "rollup_csv", "counts_json",

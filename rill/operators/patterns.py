@@ -19,8 +19,8 @@ window partition is safe even for the hottest package.
 
 ``adjacent_pairs`` finds a first event immediately followed by a second one in
 one global order.  A global ``lead`` would run in a single task, so the rows
-are range-partitioned on the ordering columns instead: each task pairs
-neighbours inside its range (vectorised with numpy), and only the first and
+are cut into contiguous ranges of the order instead: each task pairs
+neighbours inside its ranges (vectorised with numpy), and only the first and
 last row of each range are compared across range boundaries.
 """
 
@@ -31,8 +31,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rill.operators.ordered import BUCKET, with_order_bucket
 from rill.schemas import OK
-from rill.session import default_parallelism
 
 CONTIGUITY = ("relaxed", "strict")
 
@@ -123,16 +123,18 @@ def outages(counts: DataFrame) -> DataFrame:
 _PAIR_SCHEMA = "first_seq long, second_seq long, ts timestamp, first_value int, second_value int"
 
 
-def _pairs_in_range(batches):
+def _pairs_in_ranges(batches):
+    """Neighbouring rows within each order range of a partition (rows sorted by range, then order)."""
     carry = None  # last row of the previous batch in this partition
     for pdf in batches:
         if carry is not None:
             pdf = pd.concat([carry, pdf], ignore_index=True)
         if len(pdf) == 0:
             continue
+        bucket = pdf["_bucket"].to_numpy()
         is_first = pdf["_is_first"].to_numpy(dtype=bool)
         is_second = pdf["_is_second"].to_numpy(dtype=bool)
-        hit = np.flatnonzero(is_first[:-1] & is_second[1:])
+        hit = np.flatnonzero(is_first[:-1] & is_second[1:] & (bucket[:-1] == bucket[1:]))
         if len(hit):
             nxt = hit + 1
             yield pd.DataFrame({
@@ -145,41 +147,38 @@ def _pairs_in_range(batches):
         carry = pdf.iloc[[-1]]
 
 
-def by_order(rows: DataFrame, order_by: tuple[str, ...], partitions: int | None = None) -> DataFrame:
-    """Range-partition rows on their global order, ready for ``adjacent_pairs(..., ranged=True)``.
-
-    Range partitioning samples its input to find the range bounds, which runs
-    everything below it once more.  Applied to raw lines before parsing, that
-    extra pass reads only the ordering columns; the parse then runs once,
-    after the shuffle, and keeps the partitioning.
-    """
-    return rows.repartitionByRange(partitions or default_parallelism(rows.sparkSession), *order_by)
-
-
 def adjacent_pairs(events: DataFrame, first: Column, second: Column,
-                   order_by: tuple[str, ...] = ("ts", "seq"), partitions: int | None = None,
-                   ranged: bool = False) -> DataFrame:
+                   order_by: tuple[str, ...] = ("ts", "seq"), partitions: int | None = None) -> DataFrame:
     """Every row matching ``first`` whose very next row (in ``order_by``) matches ``second``.
 
     Returns ``first_seq, second_seq, ts`` (the second row's time) and both rows'
     ``value``.  Every input row occupies a place in the order, so any row in
     between breaks a pair.  Rows equal in all ordering columns must be
-    interchangeable (copies of one record).  ``ranged`` says the input is
-    already range-partitioned on ``order_by`` (see ``by_order``).
+    interchangeable (copies of one record).
+
+    The rows are cut into contiguous ranges of the leading order column (see
+    ``rill.operators.ordered``); if ``events`` already carries the
+    ``_order_bucket`` column (added before parsing, say), those ranges are used.
+    Each task pairs neighbours inside its ranges with numpy; the first and
+    last row of each range are then compared with the neighbouring range's.
     """
-    slim = events.select(*order_by, *[c for c in ("seq", "ts", "value") if c not in order_by],
+    if BUCKET not in events.columns:
+        lead_col = F.col(order_by[0])
+        key = F.unix_micros(lead_col) if dict(events.dtypes)[order_by[0]].startswith("timestamp") else lead_col
+        events = with_order_bucket(events, key, partitions)
+    slim = events.select(F.col(BUCKET).alias("_bucket"), *order_by,
+                         *[c for c in ("seq", "ts", "value") if c not in order_by],
                          F.coalesce(first, F.lit(False)).alias("_is_first"),
                          F.coalesce(second, F.lit(False)).alias("_is_second"))
-    ranged = slim if ranged else by_order(slim, order_by, partitions)
-    inner = ranged.sortWithinPartitions(*order_by).mapInPandas(_pairs_in_range, _PAIR_SCHEMA)
+    spread = slim.repartition(partitions, "_bucket") if partitions else slim.repartition("_bucket")
+    inner = spread.sortWithinPartitions("_bucket", *order_by).mapInPandas(_pairs_in_ranges, _PAIR_SCHEMA)
 
-    # One row per range: its first and last row.  Both branches read the same
-    # range shuffle (Spark reuses the exchange), and the per-range table is
-    # partially aggregated before it moves, so it stays tiny.
+    # One row per range: its first and last row, in the same order.  Ranges are
+    # a column of the rows, so this is an ordinary aggregate, partially combined
+    # before it moves; the stitch then orders one row per range.
     edge = F.struct(*order_by, *[c for c in ("seq", "ts", "value") if c not in order_by], "_is_first", "_is_second")
-    edges = ranged.groupBy(F.spark_partition_id().alias("_range")).agg(
-        F.min(edge).alias("head"), F.max(edge).alias("tail"))
-    following = F.lead("head", 1).over(Window.orderBy("_range"))
+    edges = slim.groupBy("_bucket").agg(F.min(edge).alias("head"), F.max(edge).alias("tail"))
+    following = F.lead("head", 1).over(Window.orderBy("_bucket"))
     across = (edges.select(F.col("tail"), following.alias("next"))
               .where(F.col("tail._is_first") & F.col("next._is_second"))
               .select(F.col("tail.seq").alias("first_seq"), F.col("next.seq").alias("second_seq"),
@@ -189,8 +188,7 @@ def adjacent_pairs(events: DataFrame, first: Column, second: Column,
 
 
 def sequence_matches(tokens: DataFrame, first_type: str = "a", second_type: str = "b",
-                     order_by: tuple[str, ...] = ("ts", "seq"), partitions: int | None = None,
-                     ranged: bool = False) -> DataFrame:
+                     order_by: tuple[str, ...] = ("ts", "seq"), partitions: int | None = None) -> DataFrame:
     """``first_seq, second_seq, ts, result``: an ok ``first_type`` event directly followed by an ok ``second_type``.
 
     All parsed rows (sentinels and rejects too) take part in the order; event
@@ -198,7 +196,7 @@ def sequence_matches(tokens: DataFrame, first_type: str = "a", second_type: str
     """
     ok = F.col("parse_status") == F.lit(OK)
     pairs = adjacent_pairs(tokens, ok & (F.col("event_type") == first_type),
-                           ok & (F.col("event_type") == second_type), order_by, partitions, ranged)
+                           ok & (F.col("event_type") == second_type), order_by, partitions)
     return pairs.select("first_seq", "second_seq", "ts",
                         F.concat(F.lit(first_type), F.col("first_value").cast("string"),
                                  F.lit(second_type), F.col("second_value").cast("string")).alias("result"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.operators import access_log as al
-from rill.operators import export, patterns, quality, windows
+from rill.operators import export, lateness, patterns, quality, windows
 from rill.operators.fence import fence
 from rill.schemas import OK
 from rill.session import run_dir
@@ -95,6 +95,11 @@ def access_log_time(spark: SparkSession, root: str) -> DataFrame:
     return rows.where(F.col("parse_status") == F.lit(OK)).select("seq", "ts", "log_ts")
 
 
+def feed_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour: how many lines arrived in order, or behind the feed's running maximum time by how much."""
+    return lateness.lateness_profile(lateness.arrival_lateness(read_lines(spark, root, FEED)))
+
+
 # --- window counts ----------------------------------------------------------
 
 def download_counts_first(spark: SparkSession, root: str) -> DataFrame:

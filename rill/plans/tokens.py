@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from rill.operators import export, patterns, quality, tokens
+from rill.operators.ordered import BUCKET, with_order_bucket
 from rill.session import run_dir
 from rill.sinks import read_text_folder, write_text
 from rill.sources import read_lines
@@ -39,11 +42,11 @@ def token_quality(spark: SparkSession, root: str) -> DataFrame:
 def sequence_a_then_b(spark: SparkSession, root: str) -> DataFrame:
     """Every ``a`` event immediately followed by a ``b`` event in (ts, seq) order.
 
-    The raw lines are range-partitioned on arrival time and number first, so
-    the partitioner's sampling pass reads two columns and the parse runs once.
+    The order ranges are cut on the raw lines' arrival time, so working out
+    their bounds reads one column of the feed and the parse runs once.
     """
-    lines = patterns.by_order(read_lines(spark, root, FEED), ("ingest_ts", "seq"))
-    return patterns.sequence_matches(tokens.parse_tokens(lines), ranged=True)
+    lines = with_order_bucket(read_lines(spark, root, FEED), F.unix_micros("ingest_ts"))
+    return patterns.sequence_matches(tokens.parse_tokens(lines, keep=(BUCKET,)))
 
 
 def sequence_labels_text(spark: SparkSession, root: str) -> DataFrame:
