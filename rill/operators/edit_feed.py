@@ -74,15 +74,15 @@ def parse_edit_feed(lines: DataFrame, value: str = "value", keep: tuple[str, ...
         _absent_or(obj, "byte_diff", "BIGINT"),
         byte_diff.isNull() | byte_diff.between(INT32_MIN, INT32_MAX),
     ]
-    # The verdict is its own column so each typed column below reads it instead of re-checking.
-    judged = staged.select(*carried, "_obj",
+    # Validity is its own column so each typed column below reads it instead of re-checking.
+    checked = staged.select(*carried, "_obj",
                            F.coalesce(functools.reduce(lambda a, b: a & b, checks), F.lit(False)).alias("_ok"))
     ok = F.col("_ok")
 
     def typed(path: str, sql_type: str) -> Column:
         return F.when(ok, F.try_variant_get(obj, path, sql_type))
 
-    return judged.select(
+    return checked.select(
         "seq", "ingest_ts",
         F.timestamp_millis(typed("$.ts", "bigint")).alias("ts"),
         typed("$.channel", "string").alias("channel"),

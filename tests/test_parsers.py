@@ -13,6 +13,7 @@ def parse_one(spark, value):
 
 
 def test_access_log_rules(spark):
+    # Made-up log lines for the test; many are deliberately malformed.
     cases = [
         (log_line(), ("ok", "app-1.0.apk", 1, 0)),
         (log_line(status="404"), ("ok", "app-1.0.apk", 0, 1)),
@@ -40,6 +41,7 @@ def test_access_log_rules(spark):
 
 
 def test_null_line_is_reject_and_quarantined(spark):
+    # Made-up lines for the test, including a null and a malformed one.
     df = lines(spark, [(1, 0, None), (2, 0, log_line()), (3, 0, log_line(target="/")), (4, 0, "junk")])
     assert [r.parse_status for r in parse_access_log(df).orderBy("seq").collect()] == ["reject", "ok", "reject",
                                                                                         "sentinel"]
@@ -59,6 +61,7 @@ def test_log_time_uses_24_hour_clock(spark):
 
 
 def test_token_rules(spark):
+    # Made-up token lines for the test; many are deliberately malformed.
     cases = [("a 1", ("ok", "a", 1)), ("a 007", ("ok", "a", 7)), ("b -1", ("ok", "b", -1)), ("b +5", ("ok", "b", 5)),
              ("a 1 ", ("ok", "a", 1)), (" 1", ("ok", "", 1)), ("A 1", ("ok", "A", 1)),
              ("a ١٢", ("ok", "a", 12)),
@@ -75,6 +78,7 @@ def test_token_rules(spark):
 
 
 def test_edit_feed_validation(spark):
+    # Made-up feed messages for the test; most are deliberately broken or mistyped.
     good = '{"ts": 1772466639477, "channel": "#en.wiki", "title": "T", "user": "U", "byte_diff": -17, ' \
            '"is_bot": false, "is_minor": true}'
     cases = [

@@ -48,6 +48,7 @@ def matches(spark, values, partitions=None):
 
 
 def test_sequence_cases(spark):
+    # Made-up token lines for the test; "oops" and "a x" are deliberately malformed.
     assert matches(spark, ["a 1", "b 2"]) == ["a1b2"]
     assert matches(spark, ["a 3", "a 4", "b 5"]) == ["a4b5"]
     assert matches(spark, ["a 1", "b 2", "b 3"]) == ["a1b2"]
