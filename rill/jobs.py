@@ -27,7 +27,7 @@ def registry() -> dict[str, Job]:
                     "download_monitor_backfill"],
         tokens: ["token_parse", "token_rejects", "token_quality", "sequence_a_then_b", "sequence_labels_text",
                  "sequence_matches_hourly", "sequence_detector_backfill"],
-        edits: ["edit_bytes_per_user", "edit_bytes_per_user_daily", "edit_totals_text", "edit_volume_backfill",
+        edits: ["edit_bytes_per_user", "edit_bytes_per_user_daily", "editor_daily_activity", "edit_totals_text", "edit_volume_backfill",
                 "edit_feed_parse"],
         streams: ["access_lines_landing", "stream_access_parse", "stream_download_counts",
                   "stream_download_counts_pairwise", "stream_download_rollup_sql", "stream_failure_alarms",

@@ -251,3 +251,26 @@ def edit_totals(edits: DataFrame, size: str = "3 seconds", user: str = "user",
         F.sum(F.col(byte_diff).cast("long")).alias("byte_diff"))
     return out.select("user", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "byte_diff")
+
+
+def editor_activity(edits: DataFrame, size: str = "1 day") -> DataFrame:
+    """Per editor and window: edits, bot edits, net, added and removed bytes, largest single change.
+
+    Edits without a user are skipped; an edit without a byte count still
+    counts as an edit but adds no bytes.  ``largest_change`` is the byte
+    count of largest magnitude (ties go to the removal).  Editors are compared
+    exactly.  One partially combined aggregation, so a very active account
+    (a bot) is reduced where its edits are read.
+    """
+    rows = edits.where(F.col("user").isNotNull() & F.col("ts").isNotNull())
+    diff = F.col("byte_diff").cast("long")
+    out = rows.groupBy("user", F.window("ts", size).alias("window")).agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.count_if(F.coalesce(F.col("is_bot"), F.lit(False))).alias("bot_edits"),
+        F.coalesce(F.sum(diff), F.lit(0)).alias("net_bytes"),
+        F.coalesce(F.sum(F.when(diff > 0, diff)), F.lit(0)).alias("bytes_added"),
+        F.coalesce(F.sum(F.when(diff < 0, -diff)), F.lit(0)).alias("bytes_removed"),
+        F.max_by(diff, F.struct(F.abs(diff), -diff)).alias("largest_change"),
+    )
+    return out.select("user", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "edits", "bot_edits", "net_bytes", "bytes_added", "bytes_removed", "largest_change")

@@ -26,6 +26,11 @@ def edit_bytes_per_user_daily(spark: SparkSession, root: str) -> DataFrame:
     return windows.edit_totals(read_edits(spark, root), "1 day")
 
 
+def editor_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per editor and UTC day: how much they edited, how much by bot, bytes added and removed."""
+    return windows.editor_activity(read_edits(spark, root), "1 day")
+
+
 def edit_totals_text(spark: SparkSession, root: str) -> DataFrame:
     return export.totals_text(edit_bytes_per_user(spark, root))
 

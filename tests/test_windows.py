@@ -76,3 +76,13 @@ def test_pairwise_fold_across_many_seq_chunks(spark):
         got = counts(spark, rows, "pairwise", partitions=parts)
         assert got[0][1] == expected
         assert got[0][2:] == (sum(s == 200 for *_, s in rows), sum(s != 200 for *_, s in rows))
+
+
+def test_editor_activity(spark):
+    from rill.operators.windows import editor_activity
+    rows = [(ts(0), "u1", 50, False), (ts(1000), "u1", -50, False), (ts(2000), "u1", None, False),
+            (ts(3000), "bot", 3, True), (ts(4000), "bot", -2, True), (ts(5000), None, 9, False)]
+    df = spark.createDataFrame(rows, "ts timestamp, user string, byte_diff int, is_bot boolean")
+    got = {r.user: (r.edits, r.bot_edits, r.net_bytes, r.bytes_added, r.bytes_removed, r.largest_change)
+           for r in editor_activity(df).collect()}
+    assert got == {"u1": (3, 0, 0, 50, 50, -50), "bot": (2, 2, 1, 3, 2, 3)}
