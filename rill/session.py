@@ -26,14 +26,19 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def build_session(master: str = "local[*]", app_name: str = "rill", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs need.
 
     On a cluster, pass the master through ``spark-submit`` and set
     ``spark.checkpoint.dir`` to a shared folder; locally it falls back to a
-    fresh temporary folder (see :func:`shared_dir`).
+    fresh temporary folder (see :func:`shared_dir`).  In local mode the driver
+    JVM runs every task, so ``driver_memory`` is its whole heap; it only takes
+    effect when this call starts the JVM.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
+    builder = (builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
