@@ -124,7 +124,7 @@ def mean_time_rollup(parsed: DataFrame, size: str = "1 minute", time_col: str =
 
 SEQ_CHUNK_BITS = 20
 
-_SEGMENT_SCHEMA = ("package string, ws long, first_seq long, first_d long, value long, "
+SEGMENT_SCHEMA = ("package string, ws long, first_seq long, first_d long, value long, "
                    "exact boolean, a long, b long, success long, failure long")
 
 
@@ -179,11 +179,11 @@ def _segment_summaries(width_ms: int):
                 state[8] += su[i]
                 state[9] += fa[i]
             if out:
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in _SEGMENT_SCHEMA.split(", ")])
+                yield pd.DataFrame(out, columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
                 out = []
         if state is not None:
             emit(state)
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in _SEGMENT_SCHEMA.split(", ")])
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
 
     return run
 
@@ -216,7 +216,7 @@ def pairwise_time_counts(rows: DataFrame, size: str = "10 seconds", time_col: st
     keys = ["package", "ws", "chunk"]
     partitioned = staged.repartition(n, *keys) if partitions else staged.repartition(*keys)
     ordered = partitioned.sortWithinPartitions(*keys, "seq", "d")
-    segments = ordered.mapInPandas(_segment_summaries(width), _SEGMENT_SCHEMA)
+    segments = ordered.mapInPandas(_segment_summaries(width), SEGMENT_SCHEMA)
     combined = segments.groupBy("package", "ws").agg(
         F.sort_array(F.collect_list(F.struct("first_seq", "first_d", "value", "exact", "a", "b"))).alias("segs"),
         F.sum("success").alias("success"),

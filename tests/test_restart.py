@@ -74,3 +74,31 @@ def test_edit_volume_restart_keeps_open_window_sums(spark):
         jobs.edit_volume_queries(spark, stream_folder(spark, landing, schemas.EDIT), paths, console=False)
     got = sorted(r.value for r in spark.read.text(paths.out("totals")).collect())
     assert got == ["(u1,-7)", "(u1,70)", "(u2,5)"]
+
+
+def test_stream_pairwise_time_composes_across_batches_and_chunks(spark):
+    import random
+
+    from rill.operators.windows import SEQ_CHUNK_BITS, pairwise_fold_reference
+    from rill.streaming import processors
+    from rill.operators import parse_access_log
+    from rill.streaming.runner import run
+
+    rng = random.Random(3)
+    # Made-up feed: one window's rows spread over three micro-batches and many seq chunks,
+    # then a far later row that closes it.
+    times = [rng.randrange(10_000) for _ in range(90)]
+    feed = [((i << (SEQ_CHUNK_BITS - 3)) + 1, t, log_line(status=rng.choice(["200", "404"]), target="/apk/p.apk"))
+            for i, t in enumerate(times)]
+    closer = [((200 << SEQ_CHUNK_BITS), 60_000, log_line(target="/apk/p.apk"))]
+    paths = jobs.RunPaths(run_dir(spark, "pairwise-compose-test"))
+    landing = paths.out("landing")
+    for i, part in enumerate([feed[:30], feed[30:60], feed[60:] + closer]):
+        lines(spark, part).write.parquet(f"{landing}/slice={i}")
+        events = processors.package_windows(parse_access_log(stream_folder(spark, landing, schemas.LINE)))
+        run(events, paths.out("events"), paths.checkpoint("events"))
+    got = [r for r in processors.window_counts_from_events(spark.read.parquet(paths.out("events"))).collect()
+           if int(r.window_start.timestamp() * 1000) == BASE_MS]
+    assert len(got) == 1
+    assert got[0].time_ms == pairwise_fold_reference([BASE_MS + t for t in times])
+    assert got[0].success + got[0].failure == len(times)
