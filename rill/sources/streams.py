@@ -64,7 +64,9 @@ def stream_kafka_lines(spark: SparkSession, brokers: str, topic: str,
 
     Needs the ``spark-sql-kafka`` package on the classpath.  Kafka has no order
     across partitions, so the arrival number is a struct that orders by record
-    time, then partition, then offset.
+    time, then partition, then offset.  Operators that cut arrival numbers
+    into chunks (the pairwise window time) need a ``long``: map the struct to
+    one first, for example from a single-partition topic's offsets.
     """
     prepare(spark)
     raw = (spark.readStream.format("kafka")
