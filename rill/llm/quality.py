@@ -40,14 +40,14 @@ BYTE_KINDS = _byte_kinds()
 
 
 def describe(text: str) -> np.ndarray:
-    """The features of one text: roots of the shares of kind pairs, of repeated neighbours and of repeated words."""
+    """The features of one text: the shares of kind pairs and of repeated neighbours, and how few its words are."""
     kinds = BYTE_KINDS[np.frombuffer(text.encode(), np.uint8)]
     pairs = np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=KINDS * KINDS) / max(1, len(kinds) - 1)
     words = text.split()
     again = sum(map(str.__eq__, words, words[1:])) / max(1, len(words) - 1)
     # Short of words for their number: Heaps' law expects distinct words to grow by about the square root.
     few = min(1.0, len(words) ** 0.5 / max(1, len(set(words))))
-    return np.sqrt([*pairs, again, few if len(words) > 20 else 0.0]).astype(np.float32)
+    return np.array([*pairs, again, few if len(words) > 20 else 0.0], np.float32)
 
 
 def features(text: Column | str) -> Column:
@@ -107,7 +107,8 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Centre, scale and weights (the last one constant) of the classifier."""
-    centre, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
+    # The floor keeps a single rare sign, such as that of a mail address, from deciding about a text.
+    centre, scale = unlabelled.mean(0), unlabelled.std(0) + 0.01
     p, u = (np.c_[(x - centre) / scale, np.ones(len(x))] for x in (positive, unlabelled))
     apart = _fit(p, u, 0.5, floor=False)
     return centre, scale, _fit(p, u, class_prior(p @ apart, u @ apart), floor=True)

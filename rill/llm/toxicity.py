@@ -25,7 +25,7 @@ from rill.llm.tables import stored, texts
 # Letters that a sign is used for; a sign not listed here only separates letters.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
-LOOKALIKE_COST, DROP_COST, REPEAT_COST = 1.0, 2.0, 0.5
+LOOKALIKE_COST, DROP_COST, REPEAT_COST = 1.0, 5.0, 0.5
 SYMBOLS = 27  # a to z, and 0 for everything else
 PLAIN_EDGE = "\"#%&'*,-./:;<=>?[]\\^_`{}~)»«„“”’…"
 SYMBOL_RUN = re.compile(r"^([^\w\s])\1{2,}|([^\w\s])\2{2,}$|!+$")
