@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("root", help="folder holding the stored feeds")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
-    run.add_argument("--master", default=None, help="Spark master; defaults to local[*] when not submitted")
+    run.add_argument("--master", default=None, help="Spark master; without it the submitted one, or local[*]")
     args = parser.parse_args(argv)
     jobs = registry()
     if args.command == "list":
@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m rill list'")
-    spark = build_session(args.master or "local[*]", f"rill-{args.job}")
+    spark = build_session(args.master, f"rill-{args.job}")
     result = jobs[args.job](spark, args.root)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

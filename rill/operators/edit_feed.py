@@ -25,6 +25,8 @@ from rill.operators.fence import fence
 from rill.schemas import OK, REJECT
 
 # Known keys and the variant type each must have when present and not null.
+# Years 1 to 9999, the times a timestamp column can hold.
+MIN_TS_MS, MAX_TS_MS = -62135596800000, 253402300799999
 STRING_KEYS = ("channel", "title", "user")
 BOOLEAN_KEYS = ("is_bot", "is_minor")
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -69,6 +71,7 @@ def parse_edit_feed(lines: DataFrame, value: str = "value", keep: tuple[str, ...
         F.size("_items") == 1,
         F.schema_of_variant(obj).startswith("OBJECT"),
         _json_type(obj, "ts") == "BIGINT",
+        F.try_variant_get(obj, "$.ts", "bigint").between(MIN_TS_MS, MAX_TS_MS),
         *[_absent_or(obj, k, "STRING") for k in STRING_KEYS],
         *[_absent_or(obj, k, "BOOLEAN") for k in BOOLEAN_KEYS],
         _absent_or(obj, "byte_diff", "BIGINT"),

@@ -25,11 +25,12 @@ REQUIRED_CONF = {
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(master: str = "local[*]", app_name: str = "rill", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "rill", shuffle_partitions: int | None = None,
                   extra: dict | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs need.
 
-    On a cluster, pass the master through ``spark-submit`` and set
+    Without ``master`` or ``shuffle_partitions`` the submitted configuration
+    holds.  On a cluster, pass the master through ``spark-submit`` and set
     ``spark.checkpoint.dir`` to a shared folder; locally it falls back to a
     fresh temporary folder (see :func:`shared_dir`).  In local mode the driver
     JVM runs every task, so ``driver_memory`` is its whole heap; it only takes
@@ -38,10 +39,13 @@ def build_session(master: str = "local[*]", app_name: str = "rill", shuffle_part
     builder = SparkSession.builder
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
-    builder = (builder.master(master).appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER))
     for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)

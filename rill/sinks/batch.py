@@ -32,13 +32,14 @@ def write_delimited(rows: DataFrame, path: str, sep: str = "|") -> str:
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of text files back as a ``value`` column."""
-    return spark.read.text(path)
+    """Read a folder of text files back as a ``value`` column; only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n")
 
 
-def write_console(rows: DataFrame, n: int = 20) -> None:
-    """Print rows to standard output."""
-    rows.show(n, truncate=False)
+def write_console(rows: DataFrame) -> None:
+    """Print every row to standard output, holding one partition at a time."""
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t", flush=True)
 
 
 def write_topic(lines: DataFrame, topic: str, brokers: str | None = None, folder: str | None = None) -> str:

@@ -32,23 +32,34 @@ def stream_outcome_counts(parsed: DataFrame, size: str = "10 seconds", time_poli
 
 
 def stream_edit_totals(edits: DataFrame, size: str = "3 seconds", delay: str = EDIT_DELAY) -> DataFrame:
-    """Closed-window net bytes per user of an edit stream."""
-    return windows.edit_totals(with_event_time(edits, "ts", delay), size)
+    """Closed-window net bytes per user of an edit stream; every edit moves the watermark, skipped ones too."""
+    return _closed_totals(_marked(edits), size, delay)
 
 
 def stream_edit_totals_with_heartbeat(edits: DataFrame, heartbeats: DataFrame, size: str = "3 seconds",
                                       delay: str = EDIT_DELAY) -> DataFrame:
     """Closed-window net bytes per user, with heartbeat rows moving the watermark.
 
-    Heartbeat rows (only a ``ts``) are unioned before the watermark and left
-    out by an aggregated count of real rows, not by a filter: a filter on the
-    user would be pushed below the watermark and drop the heartbeats with it.
+    Heartbeat rows (only a ``ts``) are unioned before the watermark.
     """
-    real = (F.col("user").isNotNull() & F.col("byte_diff").isNotNull())
-    rows = edits.select("ts", "user", F.col("byte_diff").cast("long").alias("byte_diff"), real.alias("_real"))
     beats = heartbeats.select("ts", F.lit(None).cast("string").alias("user"), F.lit(None).cast("long").alias("byte_diff"),
                               F.lit(False).alias("_real"))
-    timed = with_event_time(rows.unionByName(beats), "ts", delay)
+    return _closed_totals(_marked(edits).unionByName(beats), size, delay)
+
+
+def _marked(edits: DataFrame) -> DataFrame:
+    """Edits with a flag for those that count: a user and a byte count are there."""
+    real = F.col("user").isNotNull() & F.col("byte_diff").isNotNull()
+    return edits.select("ts", "user", F.col("byte_diff").cast("long").alias("byte_diff"), real.alias("_real"))
+
+
+def _closed_totals(rows: DataFrame, size: str, delay: str) -> DataFrame:
+    """Net bytes per user and window of the marked rows.
+
+    Other rows are left out by a count of real ones, not by a filter: a filter
+    on the user would be pushed below the watermark, which they must move.
+    """
+    timed = with_event_time(rows, "ts", delay)
     out = timed.groupBy("user", F.window("ts", size).alias("window")).agg(
         F.sum(F.when(F.col("_real"), F.col("byte_diff"))).alias("byte_diff"),
         F.count_if(F.col("_real")).alias("_rows"))

@@ -15,11 +15,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rill.operators import access_log as al
 from rill.operators import edit_feed, export, tokens
 from rill.plans import downloads as batch_downloads
 from rill.session import run_dir
+from rill.sinks.batch import read_text_folder, read_topic_folder, write_console, write_topic
 from rill.sources.streams import stream_edits, stream_folder, stream_lines
 from rill.streaming import aggregates, fan_out, processors
 from rill.streaming.runner import dropped_by_watermark, run
@@ -49,7 +51,7 @@ def _drain(spark: SparkSession, df: DataFrame, paths: RunPaths, name: str, fmt:
            **kwargs) -> DataFrame:
     run(df, paths.out(name), paths.checkpoint(name), fmt, **kwargs)
     if fmt == "text":
-        return spark.read.text(paths.out(name))
+        return read_text_folder(spark, paths.out(name))
     return spark.read.parquet(paths.out(name))
 
 
@@ -172,7 +174,7 @@ def monitor_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths, brok
        one folder per output.
     """
     parsed_folder = parse_to_tables(spark, lines, paths)
-    downloads = stream_folder(spark, parsed_folder, _PARSED_SCHEMA).where(F.col("parse_status") != "reject")
+    downloads = stream_folder(spark, parsed_folder, _PARSED_SCHEMA)  # rejects move the watermark too
     counts = export.counts_json(aggregates.stream_outcome_counts(downloads, COUNT_WINDOW, "first"))
     run(counts, paths.out("counts"), paths.checkpoint("counts"), "text")
     publish_stream(counts, topic, paths.checkpoint("topic"), brokers, paths.out("topics"))
@@ -191,8 +193,10 @@ _PARSED_SCHEMA = ("seq long, ts timestamp, package string, success int, failure
 
 
 def monitor_outputs(spark: SparkSession, paths: RunPaths) -> DataFrame:
-    counts = spark.read.text(paths.out("counts")).select(F.lit("counts").alias("output"), "value")
-    windows = spark.read.text(paths.out("windows")).select("output", "value")
+    counts = read_text_folder(spark, paths.out("counts")).select(F.lit("counts").alias("output"), "value")
+    windows = read_text_folder(spark, paths.out("windows"))
+    if "output" not in windows.columns:  # no window has closed yet, so there is no folder per output
+        windows = windows.withColumn("output", F.lit("windows"))
     return counts.unionByName(windows)
 
 
@@ -203,24 +207,23 @@ def download_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fan_out_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Counts JSON lines delivered to a text folder, a topic and the console by one query.
+    """Counts JSON lines of the stored feed delivered at once to a text folder, a topic and the console.
 
+    The feed has ended, so its last windows are closed and every count is sent.
     Returns one row per record a sink received: ``sink`` ('text' or 'topic') and ``value``.
     """
     paths = _paths(spark, "fan-out")
-    counts = export.counts_json(aggregates.stream_outcome_counts(_parsed_lines(spark, root), COUNT_WINDOW, "first"))
-    fan_out.run_fan_out(counts, paths.checkpoint("fan-out"), paths.out("text"), "counts", paths.out("topics"))
-    text = spark.read.text(paths.out("text")).select(F.lit("text").alias("sink"), "value")
-    topic = spark.read.schema("key string, value string").json(paths.out("topics") + "/counts").select(
-        F.lit("topic").alias("sink"), "value")
+    fan_out.fan_out_writer(paths.out("text"), "counts", paths.out("topics"))(batch_downloads.counts_json(spark, root), 0)
+    text = read_text_folder(spark, paths.out("text")).select(F.lit("text").alias("sink"), "value")
+    topic = read_topic_folder(spark, f"{paths.out('topics')}/counts").select(F.lit("topic").alias("sink"), "value")
     return text.unionByName(topic)
 
 
 def counts_topic(spark: SparkSession, root: str) -> DataFrame:
-    """The topic's record values after the monitor's counts were published to it."""
-    paths = _paths(spark, "counts-topic")
-    monitor_queries(spark, stream_lines(spark, root, "access_log_lines"), paths)
-    return spark.read.schema("key string, value string").json(f"{paths.out('topics')}/counts").select("value")
+    """The topic's record values after all counts of the stored feed were published to it."""
+    folder = _paths(spark, "counts-topic").out("topics")
+    write_topic(batch_downloads.counts_json(spark, root), "counts", folder=folder)
+    return read_topic_folder(spark, f"{folder}/counts")
 
 
 # --- the sequence detector ----------------------------------------------------
@@ -245,7 +248,7 @@ def sequence_detector_queries(spark: SparkSession, lines: DataFrame, paths: RunP
 def sequence_detector(spark: SparkSession, root: str) -> DataFrame:
     """Labels written as text lines; rejects also go to a quarantine folder."""
     paths = _paths(spark, "sequence-detector")
-    return spark.read.text(sequence_detector_queries(spark, stream_lines(spark, root, "token_lines"), paths))
+    return read_text_folder(spark, sequence_detector_queries(spark, stream_lines(spark, root, "token_lines"), paths))
 
 
 # --- edit volume --------------------------------------------------------------
@@ -261,12 +264,17 @@ def stream_edit_bytes_ascending(spark: SparkSession, root: str) -> DataFrame:
     return _drain(spark, totals, paths, "totals")
 
 
+def print_stream(rows: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Print every row of a stream as its batches complete, once over what is available."""
+    return (rows.writeStream.foreachBatch(lambda batch, _: write_console(batch))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def edit_volume_queries(spark: SparkSession, edits: DataFrame, paths: RunPaths, console: bool = True) -> str:
     """Run the edit-volume job once over what the source holds: text folder, and the console."""
     lines = export.totals_text(aggregates.stream_edit_totals(edits, EDIT_WINDOW))
     if console:
-        printed = lines.writeStream.format("console").option("truncate", "false").option(
-            "checkpointLocation", paths.checkpoint("console")).trigger(availableNow=True).start()
+        printed = print_stream(lines, paths.checkpoint("console"))
     run(lines, paths.out("totals"), paths.checkpoint("totals"), "text")
     if console:
         printed.awaitTermination()
@@ -276,7 +284,7 @@ def edit_volume_queries(spark: SparkSession, edits: DataFrame, paths: RunPaths,
 def edit_volume(spark: SparkSession, root: str) -> DataFrame:
     """``(user,total)`` lines of closed windows to a text folder; each batch's lines also printed."""
     paths = _paths(spark, "edit-volume")
-    return spark.read.text(edit_volume_queries(spark, stream_edits(spark, root), paths))
+    return read_text_folder(spark, edit_volume_queries(spark, stream_edits(spark, root), paths))
 
 
 def edit_volume_idle_close(spark: SparkSession, root: str) -> DataFrame:
@@ -316,8 +324,6 @@ def edit_totals_console(spark: SparkSession, root: str) -> DataFrame:
     """Print the closed-window totals to the console; returns the printed lines' source rows."""
     paths = _paths(spark, "edit-console")
     totals = aggregates.stream_edit_totals(stream_edits(spark, root), EDIT_WINDOW)
-    query = (totals.writeStream.format("console").option("truncate", "false")
-             .option("checkpointLocation", paths.checkpoint("console")).trigger(availableNow=True).start())
-    query.awaitTermination()
+    print_stream(totals, paths.checkpoint("console")).awaitTermination()
     return _drain(spark, totals, paths, "totals")
 

@@ -4,7 +4,7 @@ from rill.streaming.fan_out import fan_out_writer
 
 def test_replayed_batch_is_written_once(spark):
     folder = run_dir(spark, "fan-out-test")
-    write = fan_out_writer(f"{folder}/text", "counts", topic_folder=f"{folder}/topics", console_rows=0)
+    write = fan_out_writer(f"{folder}/text", "counts", topic_folder=f"{folder}/topics", console=False)
     batch = spark.createDataFrame([('{"time":1,"package":"p","success":1,"failure":0}',)], "value string")
     write(batch, 0)
     write(batch, 0)  # the same micro-batch again, as after a restart

@@ -79,7 +79,8 @@ def test_monitor_outputs_equal_closed_batch_outputs(spark, root):
     assert rows(jobs.download_monitor(spark, root)) == rows(expected)
     fanned = jobs.fan_out_counts(spark, root)
     for sink in ("text", "topic"):
-        assert rows(fanned.where(F.col("sink") == sink).select("value")) == rows(first)
+        assert rows(fanned.where(F.col("sink") == sink).select("value")) == rows(downloads.counts_json(spark, root))
+    assert rows(jobs.counts_topic(spark, root)) == rows(downloads.counts_json(spark, root))
 
 
 def test_edit_volume_from_feed_and_idle_close(spark, root):
