@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rill.plans import downloads, edits, tokens
+from rill.plans import downloads, edits, tokens, traffic
 from rill.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-BATCH_MODULES = (downloads, tokens, edits)
+BATCH_MODULES = (downloads, tokens, edits, traffic)
 
 
 def registry() -> dict[str, Job]:
@@ -28,7 +28,9 @@ def registry() -> dict[str, Job]:
         tokens: ["token_parse", "token_rejects", "token_quality", "sequence_a_then_b", "sequence_labels_text",
                  "sequence_matches_hourly", "sequence_detector_backfill"],
         edits: ["edit_bytes_per_user", "edit_bytes_per_user_daily", "editor_daily_activity", "edit_totals_text", "edit_volume_backfill",
-                "edit_feed_parse"],
+                "edit_feed_parse", "editor_sessions", "lookalike_editors"],
+        traffic: ["downloads_load", "bandwidth_report", "download_recovery", "failure_surges", "version_adoption",
+                  "late_count_corrections"],
         streams: ["access_lines_landing", "stream_access_parse", "stream_download_counts",
                   "stream_download_counts_pairwise", "stream_download_rollup_sql", "stream_failure_alarms",
                   "stream_failure_alarms_strict", "download_monitor", "counts_topic", "fan_out_counts",

@@ -52,9 +52,10 @@ def _staged(lines: DataFrame, value: str, carry: list[Column]) -> DataFrame:
         java_trim(field(F.col("_parts"), 0)).alias("_head"),
         field(split_fields(java_trim(field(F.col("_parts"), 1)), " "), 1).alias("_target"),
         field(split_fields(java_trim(field(F.col("_parts"), 2)), " "), 0).alias("_status_word"),
+        field(split_fields(java_trim(field(F.col("_parts"), 2)), " "), 1).alias("_size_word"),
     )
     checks = fields.select(
-        *names, "_v", "_n", "_target", "_head",
+        *names, "_v", "_n", "_target", "_head", "_size_word",
         # '[' followed by at least one character that is not '['.
         F.col("_head").rlike(r"^[^\[]*\[[^\[]").alias("_time"),
         (F.col("_target").isNotNull() & ~F.col("_target").rlike(r"\A/+\z")).alias("_has_target"),
@@ -82,12 +83,13 @@ def _reason() -> Column:
 
 def parse_access_log(lines: DataFrame, value: str = "value", seq: str = "seq",
                      ts: str = "ingest_ts", keep: tuple[str, ...] = (), log_time: bool = False,
-                     quarantine: bool = False) -> DataFrame:
+                     quarantine: bool = False, request: bool = False) -> DataFrame:
     """Typed download rows: ``seq, ts, package, success, failure, parse_status``.
 
     ``ts`` is the arrival time; ``keep`` names extra input columns to carry.
     ``log_time`` adds ``log_ts``, the server's bracketed time as an instant.
     ``quarantine`` adds ``raw`` (the line, for rejects only) and ``reason``.
+    ``request`` adds ``client``, ``status`` and ``bytes`` (null unless 1 to 12 digits).
     """
     carry = [F.col(seq).alias("seq"), F.col(ts).alias("ts"), *[F.col(c) for c in keep]]
     staged = _staged(lines, value, carry)
@@ -96,6 +98,9 @@ def parse_access_log(lines: DataFrame, value: str = "value", seq: str = "seq",
         extra.append(_log_time_of_head(F.col("_head")).alias("log_ts"))
     if quarantine:
         extra += [F.when(F.col("parse_status") == F.lit(REJECT), F.col("_v")).alias("raw"), _reason().alias("reason")]
+    if request:
+        size = F.when(F.col("_size_word").rlike(r"\A[0-9]{1,12}\z"), F.col("_size_word").try_cast("long"))
+        extra += [F.substring_index("_head", " ", 1).alias("client"), F.col("_status").alias("status"), size.alias("bytes")]
     is_ok = F.col("parse_status") == F.lit(OK)
     is_sentinel = F.col("parse_status") == F.lit(SENTINEL)
     success = (F.col("_status") == 200).cast("int")

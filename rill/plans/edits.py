@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.operators import edit_feed, export, windows
+from rill.operators import edit_feed, editors, export, windows
 from rill.session import run_dir
 from rill.sinks import read_text_folder, write_text
 from rill.sources import read_edits, read_lines
@@ -68,3 +68,11 @@ def edit_feed_parse(spark: SparkSession, root: str) -> DataFrame:
 def feed_totals(spark: SparkSession, root: str, size: str = EDIT_WINDOW) -> DataFrame:
     """Per-user totals from the ok messages of the JSON feed."""
     return windows.edit_totals(edit_feed.feed_edits(edit_feed.parse_edit_feed(read_lines(spark, root, FEED))), size)
+
+
+def editor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return editors.editor_sessions(read_edits(spark, root))
+
+
+def lookalike_editors(spark: SparkSession, root: str) -> DataFrame:
+    return editors.lookalike_editors(read_edits(spark, root))
