@@ -3,8 +3,8 @@
 A landed feed is a folder of Parquet files; ``stream_table`` reads the files
 matching one table name as a stream, so the same folder serves batch replays
 and continuous jobs.  ``stream_kafka_lines`` reads a topic into the line
-schema, using the record timestamp as arrival time and
-``(timestamp, partition, offset)`` as the arrival order.
+schema, using the record timestamp as arrival time and, with the offset, as
+the arrival order.
 """
 
 from __future__ import annotations
@@ -62,11 +62,7 @@ def stream_kafka_lines(spark: SparkSession, brokers: str, topic: str,
                        starting_offsets: str = "latest") -> DataFrame:
     """A Kafka topic of text lines in the line schema.
 
-    Needs the ``spark-sql-kafka`` package on the classpath.  Kafka has no order
-    across partitions, so the arrival number is a struct that orders by record
-    time, then partition, then offset.  Operators that cut arrival numbers
-    into chunks (the pairwise window time) need a ``long``: map the struct to
-    one first, for example from a single-partition topic's offsets.
+    Needs the ``spark-sql-kafka`` package on the classpath.
     """
     prepare(spark)
     raw = (spark.readStream.format("kafka")
@@ -74,8 +70,27 @@ def stream_kafka_lines(spark: SparkSession, brokers: str, topic: str,
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
-    return raw.select(
-        F.struct("timestamp", "partition", "offset").alias("seq"),
-        F.col("timestamp").alias("ingest_ts"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return record_lines(raw)
+
+
+def record_lines(records: DataFrame) -> DataFrame:
+    """Topic records (``value``, ``timestamp``, ``offset``) in the line schema.
+
+    Across partitions a topic has no other order than the record time, so the
+    arrival number is that time in milliseconds followed by the low bits of the
+    offset, which order the records of one millisecond.
+    """
+    number = F.shiftleft(F.unix_millis("timestamp"), OFFSET_BITS) + F.col("offset") % (1 << OFFSET_BITS)
+    return records.select(number.alias("seq"), F.col("timestamp").alias("ingest_ts"),
+                          F.col("value").cast("string").alias("value"))
+
+
+# With 41 bits for the milliseconds this fills a positive long until 2039.
+OFFSET_BITS = 22
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, on any file system, that a stream can watch before anything is in it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path

@@ -24,11 +24,11 @@ def with_event_time(df: DataFrame, ts: str = "ts", delay: str = DOWNLOAD_DELAY)
 
 
 def stream_outcome_counts(parsed: DataFrame, size: str = "10 seconds", time_policy: str = "first",
-                          delay: str = DOWNLOAD_DELAY) -> DataFrame:
+                          delay: str = DOWNLOAD_DELAY, with_rows: bool = False) -> DataFrame:
     """Closed-window outcome counts of a parsed download stream (``first`` or ``mean`` time)."""
     if time_policy == "pairwise":
         raise ValueError("use rill.streaming.processors.package_windows for the pairwise time")
-    return windows.outcome_counts(with_event_time(parsed, "ts", delay), size, time_policy)
+    return windows.outcome_counts(with_event_time(parsed, "ts", delay), size, time_policy, with_rows=with_rows)
 
 
 def stream_edit_totals(edits: DataFrame, size: str = "3 seconds", delay: str = EDIT_DELAY) -> DataFrame:

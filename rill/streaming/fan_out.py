@@ -10,33 +10,28 @@ when the batch is replayed.  The topic is at least once, as Kafka writes are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rill.sinks.batch import write_console, write_topic
+from rill.streaming.runner import committed
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a finished write is in the folder, on whatever file system it lies."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
-def fan_out_writer(text_folder: str, topic: str, topic_folder: str | None = None, brokers: str | None = None,
+def fan_out_writer(text_folder: str, topic: str | None = None, topic_folder: str | None = None, brokers: str | None = None,
                    console: bool = True):
-    """A ``foreachBatch`` function writing each batch's ``value`` lines to text, a topic and the console."""
+    """A ``foreachBatch`` function writing each batch's ``value`` lines to text, a topic if named, and the console."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("value").persist()
         try:
             text_path = f"{text_folder}/batch={batch_id}"
-            if not _committed(batch.sparkSession, text_path):
+            if not committed(batch.sparkSession, text_path):
                 lines.write.mode("append").text(text_path)
             if brokers:
                 write_topic(lines, topic, brokers=brokers)
-            else:
+            elif topic:
                 topic_path = f"{topic_folder}/{topic}/batch={batch_id}"
-                if not _committed(batch.sparkSession, topic_path):
+                if not committed(batch.sparkSession, topic_path):
                     lines.select(F.lit(None).cast("string").alias("key"), "value").write.mode("append").json(
                         topic_path)
             if console:

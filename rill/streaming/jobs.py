@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rill.operators import access_log as al
-from rill.operators import edit_feed, export, tokens
+from rill.operators import edit_feed, export, tokens, windows
 from rill.plans import downloads as batch_downloads
 from rill.session import run_dir
 from rill.sinks.batch import read_text_folder, read_topic_folder, write_console, write_topic
-from rill.sources.streams import stream_edits, stream_folder, stream_lines
-from rill.streaming import aggregates, fan_out, processors
-from rill.streaming.runner import dropped_by_watermark, run
+from rill.sources.streams import make_folder, stream_edits, stream_folder, stream_lines
+from rill.streaming import aggregates, fan_out, processors, sequence
+from rill.streaming.runner import run, trigger
 
 COUNT_WINDOW = "10 seconds"
 EDIT_WINDOW = "3 seconds"
@@ -76,10 +76,10 @@ def access_lines_landing(spark: SparkSession, root: str) -> DataFrame:
     return _drain(spark, landing_stream(stream_lines(spark, root, "access_log_lines")), paths, "landed")
 
 
-def parse_to_tables(spark: SparkSession, lines: DataFrame, paths: RunPaths) -> str:
-    """Run the continuous parse; returns the folder of the status-partitioned parsed table."""
-    run(parsed_table_stream(lines), paths.out("parsed"), paths.checkpoint("parsed"), partition_by=("parse_status",))
-    return paths.out("parsed")
+def parse_to_tables(lines: DataFrame, paths: RunPaths, every: str | None = None) -> StreamingQuery:
+    """Run the continuous parse into the status-partitioned table in the ``parsed`` folder."""
+    return run(parsed_table_stream(lines), paths.out("parsed"), paths.checkpoint("parsed"),
+               partition_by=("parse_status",), every=every)
 
 
 def downloads_from(spark: SparkSession, parsed_folder: str) -> DataFrame:
@@ -92,8 +92,8 @@ def quarantine_from(spark: SparkSession, parsed_folder: str) -> DataFrame:
 
 def stream_access_parse(spark: SparkSession, root: str) -> DataFrame:
     paths = _paths(spark, "access-parse")
-    folder = parse_to_tables(spark, stream_lines(spark, root, "access_log_lines"), paths)
-    return downloads_from(spark, folder)
+    parse_to_tables(stream_lines(spark, root, "access_log_lines"), paths)
+    return downloads_from(spark, paths.out("parsed"))
 
 
 # --- window counts ------------------------------------------------------------
@@ -135,18 +135,37 @@ def stream_failure_alarms_strict(spark: SparkSession, root: str) -> DataFrame:
     return processors.alarms_from_events(events)
 
 
-def stream_late_data_counts(lines: DataFrame, paths: RunPaths, max_files_per_trigger: int = 1):
-    """Counts over a landed stream fed file by file; returns (counts, rows dropped as late)."""
-    counts = aggregates.stream_outcome_counts(al.parse_access_log(lines), COUNT_WINDOW, "first")
-    query = run(counts.drop("time_ms"), paths.out("counts"), paths.checkpoint("counts"))
-    return query, dropped_by_watermark(query)
+def count_lines(lines: DataFrame, paths: RunPaths) -> None:
+    """Counts of a stream of lines to the ``counts`` folder, each with the number of its ``rows``."""
+    counts = aggregates.stream_outcome_counts(al.parse_access_log(lines), COUNT_WINDOW, "first", with_rows=True)
+    run(counts.drop("time_ms"), paths.out("counts"), paths.checkpoint("counts"))
+
+
+def report_dropped(landed: DataFrame, paths: RunPaths) -> DataFrame:
+    """The counts written so far, after a report of the rows dropped as late.
+
+    ``landed`` are the counted lines as a table.  Its rows in closed windows,
+    less those counted, are the dropped ones; ``rows_dropped`` is written to the
+    ``dropped`` folder.
+    """
+    spark = landed.sparkSession
+    written = spark.read.schema(LATE_COUNTS).parquet(paths.out("counts"))
+    whole = windows.outcome_counts(al.parse_access_log(landed), COUNT_WINDOW, "first", with_rows=True)
+    reached = landed.agg((F.max("ingest_ts") - F.expr(f"INTERVAL {aggregates.DOWNLOAD_DELAY}")).alias("_reached"))
+    closed = whole.join(F.broadcast(reached), F.col("window_end") <= F.col("_reached"), "left_semi")
+    rows = closed.select("rows").unionByName(written.select((-F.col("rows")).alias("rows")))
+    rows.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_dropped")).write.json(paths.out("dropped"))
+    return written
+
+
+LATE_COUNTS = "package string, window_start timestamp, window_end timestamp, success long, failure long, rows long"
 
 
 # --- the download monitor ---------------------------------------------------
 
 def publish_stream(lines: DataFrame, topic: str, checkpoint: str, brokers: str | None = None,
-                   folder: str | None = None) -> None:
-    """Publish a stream's ``value`` lines as unkeyed records of a topic, once over what is available.
+                   folder: str | None = None, every: str | None = None) -> StreamingQuery:
+    """Publish a stream's ``value`` lines as unkeyed records of a topic (``every``: see :func:`run`).
 
     With ``brokers`` the records go to Kafka (UTF-8 values, no key); without,
     the topic is a folder of JSON records ``{"key": null, "value": ...}``.
@@ -155,17 +174,20 @@ def publish_stream(lines: DataFrame, topic: str, checkpoint: str, brokers: str |
     """
     records = lines.select(F.lit(None).cast("string").alias("key"), "value")
     if brokers:
-        query = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-                 .option("topic", topic).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        return
-    run(records, f"{folder}/{topic}", checkpoint, "json")
+        query = trigger(records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+                        .option("topic", topic).option("checkpointLocation", checkpoint), every).start()
+        if not every:
+            query.awaitTermination()
+        return query
+    return run(records, f"{folder}/{topic}", checkpoint, "json", every=every)
 
 
 def monitor_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths, brokers: str | None = None,
-                    topic: str = "counts") -> None:
-    """Run the monitor once over what the source holds: parse once, then three outputs and a topic.
+                    topic: str = "counts", every: str | None = None) -> list[StreamingQuery]:
+    """Run the monitor: parse once, then three outputs and a topic.
+
+    It works through what the source holds and ends, or with ``every`` takes up
+    new lines at that interval until its queries are stopped.
 
     1. the parse writes the status-partitioned table (downloads and quarantine);
     2. first-time counts are read from it as a stream and written as JSON lines
@@ -173,11 +195,11 @@ def monitor_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths, brok
     3. the per-package processor writes pairwise counts and alarms as JSON lines,
        one folder per output.
     """
-    parsed_folder = parse_to_tables(spark, lines, paths)
-    downloads = stream_folder(spark, parsed_folder, _PARSED_SCHEMA)  # rejects move the watermark too
+    parsing = parse_to_tables(lines, paths, every)
+    downloads = stream_folder(spark, make_folder(spark, paths.out("parsed")), _PARSED_SCHEMA)  # rejects move the watermark too
     counts = export.counts_json(aggregates.stream_outcome_counts(downloads, COUNT_WINDOW, "first"))
-    run(counts, paths.out("counts"), paths.checkpoint("counts"), "text")
-    publish_stream(counts, topic, paths.checkpoint("topic"), brokers, paths.out("topics"))
+    counting = run(counts, paths.out("counts"), paths.checkpoint("counts"), "text", every=every)
+    publishing = publish_stream(counts, topic, paths.checkpoint("topic"), brokers, paths.out("topics"), every)
     events = processors.package_windows(downloads, COUNT_WINDOW, "relaxed")
     tagged = events.select(
         F.when(F.col("kind") == "count", F.lit("counts_pairwise")).otherwise(F.lit("alarms")).alias("output"),
@@ -185,7 +207,8 @@ def monitor_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths, brok
                F.to_json(F.struct(F.col("time_ms").alias("time"), "package", "success", "failure")))
         .otherwise(F.to_json(F.struct(F.col("time_ms").alias("time"), "package",
                                       F.col("failure_rate_int").alias("failureRate")))).alias("value"))
-    run(tagged, paths.out("windows"), paths.checkpoint("windows"), "text", partition_by=("output",))
+    pairing = run(tagged, paths.out("windows"), paths.checkpoint("windows"), "text", partition_by=("output",), every=every)
+    return [parsing, counting, publishing, pairing]
 
 
 _PARSED_SCHEMA = ("seq long, ts timestamp, package string, success int, failure int, raw string, reason string, "
@@ -234,21 +257,30 @@ def _parsed_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_sequence(spark: SparkSession, root: str) -> DataFrame:
     paths = _paths(spark, "stream-sequence")
-    return _drain(spark, processors.adjacent_pairs_stream(_parsed_tokens(spark, root)), paths, "matches")
+    sequence.start_detector(_parsed_tokens(spark, root), paths.out("detector"),
+                            paths.checkpoint("matches")).awaitTermination()
+    return sequence.detected(spark, paths.out("detector"))
 
 
-def sequence_detector_queries(spark: SparkSession, lines: DataFrame, paths: RunPaths) -> str:
-    """Run the detector once over what the source holds: quarantine rejects, write labels."""
-    run(tokens.token_rejects(lines), paths.out("quarantine"), paths.checkpoint("quarantine"))
-    labels = export.labels_text(processors.adjacent_pairs_stream(tokens.parse_tokens(lines)))
-    run(labels, paths.out("labels"), paths.checkpoint("labels"), "text")
-    return paths.out("labels")
+def sequence_detector_queries(lines: DataFrame, paths: RunPaths, every: str | None = None) -> list[StreamingQuery]:
+    """Quarantine rejects and write labels: once over what the source holds, or ``every`` interval until stopped."""
+    rejects = run(tokens.token_rejects(lines), paths.out("quarantine"), paths.checkpoint("quarantine"), every=every)
+    labels = sequence.start_detector(tokens.parse_tokens(lines), paths.out("detector"), paths.checkpoint("labels"),
+                                     text=True, every=every)
+    if not every:
+        labels.awaitTermination()
+    return [rejects, labels]
+
+
+def sequence_labels(spark: SparkSession, paths: RunPaths) -> DataFrame:
+    return sequence.detected(spark, paths.out("detector"), text=True)
 
 
 def sequence_detector(spark: SparkSession, root: str) -> DataFrame:
     """Labels written as text lines; rejects also go to a quarantine folder."""
     paths = _paths(spark, "sequence-detector")
-    return read_text_folder(spark, sequence_detector_queries(spark, stream_lines(spark, root, "token_lines"), paths))
+    sequence_detector_queries(stream_lines(spark, root, "token_lines"), paths)
+    return sequence_labels(spark, paths)
 
 
 # --- edit volume --------------------------------------------------------------
@@ -303,6 +335,20 @@ def edit_volume_idle_close(spark: SparkSession, root: str) -> DataFrame:
     return _drain(spark, export.totals_text(totals), paths, "totals", "text")
 
 
+def edit_volume_service(edits: DataFrame, paths: RunPaths, every: str = "1 second") -> StreamingQuery:
+    """Edit volume by the clock, until stopped: ``(user,total)`` lines to the ``totals`` folder and the console.
+
+    An edit is timed when it is taken up.  A beat each second keeps the
+    watermark 2 s behind the clock, so windows close while no edit comes.
+    """
+    beats = (edits.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+             .select(F.col("timestamp").alias("ts")))
+    totals = aggregates.stream_edit_totals_with_heartbeat(edits.withColumn("ts", F.current_timestamp()), beats, EDIT_WINDOW)
+    writer = (export.totals_text(totals).writeStream.foreachBatch(fan_out.fan_out_writer(paths.out("totals")))
+              .option("checkpointLocation", paths.checkpoint("totals")))
+    return trigger(writer, every).start()
+
+
 def write_heartbeat(spark: SparkSession, folder: str) -> None:
     """Append one row stamped with the current time to a heartbeat folder."""
     spark.range(1).select(F.current_timestamp().alias("ts")).write.mode("append").parquet(folder)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rill.session import ROCKSDB_PROVIDER
 
@@ -19,13 +17,23 @@ def ensure_state_store(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write is in the folder, on whatever file system it lies."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    """Run once over everything available, or start a batch at each interval until stopped."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", output_mode: str = "append",
-          partition_by: tuple[str, ...] = (), available_now: bool = True, name: str | None = None,
-          processing_time: str | None = None) -> StreamingQuery:
+          partition_by: tuple[str, ...] = (), every: str | None = None) -> StreamingQuery:
     """Write a stream to files with a checkpoint.
 
-    ``available_now`` processes everything available and stops (a replay or a
-    scheduled run); otherwise the query runs with ``processing_time`` triggers.
+    Everything available is processed, then the query stops (a replay or a
+    scheduled run); with ``every`` it runs at that interval until stopped.
     File sinks commit each micro-batch through their metadata log, so output is
     exactly once across restarts from the same checkpoint.
     """
@@ -33,27 +41,13 @@ def start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", outpu
               .option("checkpointLocation", checkpoint).option("path", path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def run(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", **kwargs) -> StreamingQuery:
-    """Start a query over everything available and wait until it has finished."""
-    query = start(df, path, checkpoint, fmt, **kwargs)
-    query.awaitTermination()
-    return query
+    return trigger(writer, every).start()
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, summed over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        data = progress if isinstance(progress, dict) else json.loads(progress.json)
-        for op in data.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+def run(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", every: str | None = None,
+        **kwargs) -> StreamingQuery:
+    """Start a query; without ``every``, wait until it has worked through everything available."""
+    query = start(df, path, checkpoint, fmt, every=every, **kwargs)
+    if not every:
+        query.awaitTermination()
+    return query

@@ -58,8 +58,8 @@ def test_sequence_detector_restart_keeps_pairs_across_stops(spark):
     # Stops fall between "a 3" and "b 4" and between "a 5" and the junk line.
     for i, part in enumerate([feed[:3], feed[3:5], feed[5:]]):
         lines(spark, part).write.parquet(f"{landing}/slice={i}")
-        jobs.sequence_detector_queries(spark, stream_folder(spark, landing, schemas.LINE), paths)
-    assert sorted(r.value for r in spark.read.text(paths.out("labels")).collect()) == ["a1b2", "a3b4"]
+        jobs.sequence_detector_queries(stream_folder(spark, landing, schemas.LINE), paths)
+    assert sorted(r.value for r in jobs.sequence_labels(spark, paths).collect()) == ["a1b2", "a3b4"]
 
 
 def test_edit_volume_restart_keeps_open_window_sums(spark):
