@@ -92,7 +92,7 @@ def is_signed_token(header: str) -> bool:
     """The header is a JSON object that names a signing algorithm."""
     try:
         value = json.loads(from_base64(header))
-    except ValueError:
+    except (ValueError, RecursionError):  # too deeply nested to be a header
         return False
     return isinstance(value, dict) and isinstance(value.get("alg"), str)
 

@@ -221,3 +221,9 @@ def test_secrets_are_confirmed_by_structure(spark):
              docs(spark, texts).select("doc_id", secrets.secrets("text").alias("s")).orderBy("doc_id").collect()]
     assert found == [[], [], [("key", 2, 2 + len(key))], [("jwt", 0, len(token))], [], [], [("assign", 0, 21)],
                      [("access", 0, 18)], [("hex", 0, len(der.hex())), ("key", 0, len(der.hex()))]]
+
+
+def test_deeply_nested_header_is_no_signed_token():
+    # Made-up header of 100,000 nested objects.
+    header = base64.urlsafe_b64encode(b'{"a":' * 100_000).decode().rstrip("=")
+    assert [kind for kind, *_ in secrets.find_secrets(f"{header}.e30.x")] == []
