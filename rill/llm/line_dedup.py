@@ -1,12 +1,15 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared by their sets of character shingles.  MinHash bands bring
-likely pairs together, their exact Jaccard similarity decides, and union-find
-joins similar lines into components, of which the first line stays.
+likely pairs together, and each line is compared with the head of its bucket.
+Lines that share a bucket but are not yet in one group then go through an exact
+set-similarity join on their rarest shingles.  Union-find joins similar lines
+into components, of which the first line stays.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +27,9 @@ BANDS, ROWS = 12, 5
 # Lines hashed at once, and buckets a task remembers before it starts afresh.
 BLOCK_CHARS, MEMO_BUCKETS = 1 << 20, 1 << 21
 MIX = np.uint32(0x9E3779B1)
+# Shingles are ordered by how often their bin occurs.  A token holds that count above the shingle's hash.
+BINS, COUNT_BITS = 1 << 18, 20
+WIDE_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingles(line: str) -> set[str]:
@@ -42,16 +48,21 @@ def line_key(line: str) -> int:
     return value - (value >> 63 << 64)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One row per non-empty line with its ``BANDS`` bucket keys."""
+def hashed(lines: list[str], mix: np.unsignedinteger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the shingles at all positions, as wide as ``mix``, and where each non-empty line starts and ends."""
     gap = "\0" * SHINGLE
     codes = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)
-    hashes = np.zeros(len(codes) - SHINGLE + 1, np.uint32)
+    hashes = np.zeros(len(codes) - SHINGLE + 1, mix.dtype)
     for k in range(SHINGLE):
-        hashes = (hashes + codes[k:k + len(hashes)]) * MIX
-    hashes ^= hashes >> np.uint32(15)
+        hashes = (hashes + codes[k:k + len(hashes)]) * mix
+    hashes ^= hashes >> mix.dtype.type(mix.nbytes * 4 - 1)
     ends = np.cumsum([len(line) + SHINGLE for line in lines]) - SHINGLE
-    starts = np.array([0, *(ends[:-1] + SHINGLE)])
+    return hashes, np.array([0, *(ends[:-1] + SHINGLE)]), ends
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One row per non-empty line with its ``BANDS`` bucket keys."""
+    hashes, starts, ends = hashed(lines, MIX)
     edges = np.column_stack([starts, ends]).ravel()
     keys = np.empty((len(lines), BANDS), np.int64)
     permuted = np.empty_like(hashes)
@@ -110,12 +121,88 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield emit(held)
 
 
+def similar(pairs: DataFrame, written: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (keys ``a``, ``b``) whose lines have a similarity of ``SIMILAR`` or more."""
+
+    @F.arrow_udf("double")
+    def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([jaccard(*pair) for pair in zip(texts(a), texts(b))], pa.float64())
+
+    return (pairs.join(written.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(written.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
+            .where(similarity("line_a", "line_b") >= SIMILAR).drop("line_a", "line_b"))
+
+
+def shingle_counts(written: DataFrame) -> np.ndarray:
+    """How often the shingles of each of ``BINS`` bins occur in ``line``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BINS, np.int64)
+        for batch in batches:
+            hashes, _, _ = hashed(list(texts(batch.column(0))), WIDE_MIX)
+            total += np.bincount((hashes % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch({"bin": pa.array(seen), "n": pa.array(total[seen])})
+
+    found = written.select("line").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BINS, np.int64)
+    counts[found["bin"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest(lines: list[str], counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Number of shingles of each line, and so many of its rarest that any line similar to it shares one of its own."""
+    hashes, starts, ends = hashed(lines, WIDE_MIX)
+    often = np.minimum(counts[(hashes % np.uint64(BINS)).astype(np.int64)], (1 << COUNT_BITS - 1) - 1).astype(np.uint64)
+    tokens = (often << np.uint64(64 - COUNT_BITS) | hashes >> np.uint64(COUNT_BITS)).view(np.int64)
+    for start, end in zip(starts, ends):
+        own = np.unique(tokens[start:end])
+        yield len(own), own[:len(own) - math.ceil(SIMILAR * len(own) - 1e-6) + 1]
+
+
+def across_groups(written: DataFrame) -> DataFrame:
+    """All pairs of similar lines of different groups, as ``a``, ``b``, ``group_a``, ``group_b``.
+
+    ``written`` has ``key``, ``line`` and ``group``.  Similar lines share one of
+    their rarest shingles, so only lines that do are compared.  Of the lines
+    with a shingle, those of its largest group are not paired with each other:
+    a group with a third of all lines costs one comparison per outsider and line.
+    """
+    counts = written.sparkSession.sparkContext.broadcast(shingle_counts(written))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, tokens = zip(*rarest(list(texts(batch.column("line"))), counts.value)) if batch.num_rows else ((), ())
+            n = np.array([len(own) for own in tokens], np.int64)
+            yield pa.record_batch({
+                "token": pa.array(np.concatenate([np.empty(0, np.int64), *tokens])),
+                "key": pa.array(np.repeat(batch.column("key").to_numpy(), n)),
+                "group": pa.array(np.repeat(batch.column("group").to_numpy(), n)),
+                "size": pa.array(np.repeat(np.array(sizes, np.int32), n)),
+                "place": pa.array(np.concatenate([np.empty(0, np.int32), *(np.arange(k, dtype=np.int32) for k in n)]))})
+
+    posts = stored(written.select("key", "line", "group")
+                   .mapInArrow(post, "token long, key long, group long, size int, place int"), "line-shingles")
+    largest = (posts.groupBy("token", "group").agg(F.count("*").alias("n")).groupBy("token")
+               .agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").select("token", "largest"))
+    mixed = stored(posts.join(largest, "token"), "line-mixed")
+    # Shingles before the shared one are not shared, which bounds how many can be.
+    pairs = (mixed.where("group <> largest").alias("x").join(mixed.alias("y"), "token")
+             .where("x.group <> y.group AND (y.group = y.largest OR x.key < y.key)")
+             .where(f"least(x.size - x.place, y.size - y.place) * {1 + SIMILAR} >= {SIMILAR} * (x.size + y.size) - 1e-6")
+             .where(f"least(x.size, y.size) >= {SIMILAR} * greatest(x.size, y.size) - 1e-6")
+             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"),
+                     F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b")))
+    return similar(stored(pairs.distinct(), "line-rivals"), written)
+
+
 def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys of different lines whose similarity is ``SIMILAR`` or more.
+    """The key of each line that shares a bucket with another (``node``) and its ``component`` of similar lines.
 
-    Each line is compared with the first line of each of its buckets and with
-    the one before it there, not with every other: that is enough to join a
-    group of copies, and grows with the lines, not with their pairs.
+    Each line is first compared with the first line of each of its buckets and
+    with the one before it there, which joins most copies and grows with the
+    lines, not with their pairs.  What is similar beyond that is found by
+    comparing the groups so made.
     """
     found = stored(documents.select("text").mapInArrow(_buckets, "bucket long, key long, near long"), "line-buckets")
     in_bucket = Window.partitionBy("bucket").orderBy("key")
@@ -127,14 +214,13 @@ def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
                    .where("a <> b").distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     written = stored(lines.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("key", "line"), "line-texts")
-
-    @F.arrow_udf("double")
-    def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([jaccard(*pair) for pair in zip(texts(a), texts(b))], pa.float64())
-
-    return (pairs.join(written.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(written.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(similarity("line_a", "line_b") >= SIMILAR).select("a", "b"))
+    near = components(similar(pairs, written), "line-links")
+    grouped = stored(written.join(near, F.col("key") == F.col("node"), "left")
+                     .select("key", "line", F.coalesce("component", "key").alias("group")), "line-groups")
+    joined = components(across_groups(grouped).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")),
+                        "line-group-links")
+    return (grouped.join(joined, F.col("group") == F.col("node"), "left")
+            .select(F.col("key").alias("node"), F.coalesce("component", "group").alias("component")))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -146,7 +232,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text <> ''")
     lines = (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .select("doc_id", "line_no", F.xxhash64("line").alias("key"), "line").where(r"line RLIKE '\\S'"))
-    grouped = components(similar_lines(lines, documents), "line-links")
+    grouped = similar_lines(lines, documents)
     placed = stored(lines.select("doc_id", "line_no", "key"), "line-places")
     # An exact copy shares its key, so the places of a key are reduced before any join.
     firsts = placed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

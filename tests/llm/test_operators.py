@@ -117,6 +117,25 @@ def test_line_dedup_keeps_one_line_per_group(spark):
     assert line_dedup.without_repeated_lines(docs(spark, []).limit(0)).count() == 0
 
 
+def test_line_dedup_compares_all_lines_of_a_template(spark):
+    """Most lines of the family are 0.6 to 0.8 alike, so many share buckets headed by a line that is unlike them."""
+    rng, (base,) = random.Random(16), sentences(16, 1, 40)
+    heads = [base.split() for _ in range(150)]
+    for words in heads:
+        for at in rng.sample(range(40), 2):
+            words[at] = f"{rng.randrange(10**5)}"
+    lines = [" ".join(words) for words in heads]
+    for words in heads:
+        words[rng.randrange(40)] = "other"
+        lines.append(" ".join(words))
+    sets, group = [line_dedup.shingles(line) for line in lines], {k: k for k in range(len(lines))}
+    for a, b in itertools.combinations(group, 2):
+        if group[a] != group[b] and len(sets[a] & sets[b]) >= line_dedup.SIMILAR * len(sets[a] | sets[b]):
+            group = {k: min(group[a], group[b]) if g in (group[a], group[b]) else g for k, g in group.items()}
+    found = line_dedup.without_repeated_lines(docs(spark, lines).repartition(3, "doc_id")).where("text <> ''").collect()
+    assert {r.doc_id for r in found} == set(group.values()) and len(found) < 40
+
+
 def test_line_bands_find_similar_lines():
     rng = random.Random(7)
     shared = total = 0
