@@ -30,6 +30,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 BASE64 = re.compile(r"(?:M[A-P]|AAAA|b3Blbn)[A-Za-z0-9+/_-]{20,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
 JWT = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 SSH_PRIVATE = b"openssh-key-v1\0"
+# Bytes of the shortest key text that the pattern finds; less would confirm keys by chance.
+LEAST_KEY = 16
+# Fields of the SSH public keys that have other than three.
+SSH_FIELDS = {b"ssh-ed25519": 2, b"ssh-ed448": 2, b"sk-ecdsa-sha2-nistp256@openssh.com": 4, b"ssh-dss": 5}
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -88,6 +92,47 @@ def is_ssh_key(data: bytes) -> bool:
     return named and len(fields) >= 2
 
 
+def key_size(data: bytes) -> int:
+    """How many bytes the DER element or SSH key at the start of ``data`` takes by its own lengths, 0 if unknown."""
+    def number(at: int) -> int:
+        return int.from_bytes(data[at:at + 4], "big")
+
+    if data[:1] == b"\x30" and len(data) > 1:
+        width = data[1] & 0x7F if data[1] & 0x80 else 0
+        size = 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1])
+        return size if width <= 4 and size <= len(data) else 0
+    at, fields = 0, SSH_FIELDS.get(data[4:4 + number(0)], 3)
+    if private := data.startswith(SSH_PRIVATE):
+        at = len(SSH_PRIVATE)
+    elif b"-cert-" in data[4:4 + number(0)]:
+        return 0
+    while fields and at + 4 <= len(data):
+        at, fields = at + 4 + number(at), fields - 1
+        if private and not fields:  # the number of public keys, these, and the private part
+            at, fields, private = at + 4, number(at) + 1, False
+    return at if not fields and at <= len(data) else 0
+
+
+def key_span(text: str) -> int:
+    """Length of the key that the base64 ``text`` begins with, 0 if there is none.
+
+    Key text without padding has no end of its own, and a pattern runs on into
+    the next line; the key's own lengths say where it ends.
+    """
+    signs = re.sub(r"[\r\n=]", "", text)
+    data = from_base64(signs[:-1] if len(signs) % 4 == 1 else signs)
+    size = key_size(data)
+    if size < LEAST_KEY or not is_der_key(data[:size]) and not is_ssh_key(data[:size]):
+        return len(text) if is_ssh_key(data) else 0
+    left = -(-size * 4 // 3)
+    for line in re.finditer(r"[^\r\n=]+", text):
+        if left <= len(line[0]):
+            end = line.start() + left
+            return end + len(re.match("=*", text[end:])[0])
+        left -= len(line[0])
+    return 0
+
+
 def is_signed_token(header: str) -> bool:
     """The header is a JSON object that names a signing algorithm."""
     try:
@@ -105,10 +150,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found.append(("hex", *m.span()))
         if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             found.append(("key", *m.span()))
-    for m in BASE64.finditer(text):
-        data = from_base64(m[0])
-        if is_der_key(data) or is_ssh_key(data):
-            found.append(("key", *m.span()))
+    at = 0
+    while m := BASE64.search(text, at):
+        size = key_span(m[0])
+        if size:
+            found.append(("key", m.start(), m.start() + size))
+        at = m.start() + size if size else m.end()
     found += [("jwt", *m.span()) for m in JWT.finditer(text) if is_signed_token(m[1])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

@@ -242,6 +242,27 @@ def test_secrets_are_confirmed_by_structure(spark):
                      [("access", 0, 18)], [("hex", 0, len(der.hex())), ("key", 0, len(der.hex()))]]
 
 
+def test_keys_end_where_their_own_lengths_say():
+    """All keys here are made up for the test."""
+    def field(value):
+        return len(value).to_bytes(4, "big") + value
+
+    for size in range(60, 66):  # zero, one and two padding signs
+        der = b"\x30" + bytes([size + 5]) + b"\x02\x01\x00\x04" + bytes([size]) + bytes(range(size))
+        der = der[:1] + bytes([len(der) - 2]) + der[2:]
+        body = base64.encodebytes(der).decode().strip()
+        for text in (f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----\n", f"{body.rstrip('=')}\nword by word"):
+            start = text.index(body[:20])
+            end = start + len(body if "END" in text else body.rstrip("="))
+            assert [s for s in secrets.find_secrets(text) if s[0] == "key"] == [("key", start, end)]
+    public = base64.b64encode(field(b"ssh-ed25519") + field(bytes(range(32)))).decode()
+    private = base64.b64encode(secrets.SSH_PRIVATE + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51)
+                               + field(b"s" * 135)).decode()
+    for key in (public, private):
+        text = f"{key}\nssh-ed25519 {key}\n-----END"
+        assert [text[a:b] for kind, a, b in secrets.find_secrets(text) if kind == "key"] == [key, key]
+
+
 def test_deeply_nested_header_is_no_signed_token():
     # Made-up header of 100,000 nested objects.
     header = base64.urlsafe_b64encode(b'{"a":' * 100_000).decode().rstrip("=")
