@@ -3,6 +3,7 @@
 A multinomial logistic regression on sparse word 1- and 2-grams names the
 licence family of a paragraph or calls it ``unknown``; a named family is
 reported only if the paragraph holds most of one of that family's notices.
+A notice may be wrapped: a paragraph is one line or several in a row.
 
 The corpus is worked through with DataFrame expressions alone.
 """
@@ -10,9 +11,10 @@ The corpus is worked through with DataFrame expressions alone.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
@@ -52,8 +54,15 @@ def _words(text: str) -> str:
     return f"array_remove(split(lower({text}), '[^a-z0-9]+'), '')"
 
 
-GRAMS = ("concat(words, transform(slice(words, 1, greatest(size(words) - 1, 0)), "
-         "(word, k) -> concat(word, ' ', words[k + 1])))")
+def _grams(text: str) -> str:
+    """SQL for the 1- and 2-grams of ``text``, which is split into words only once."""
+    return (f"transform(array({_words(text)}), words -> concat(words, transform("
+            "slice(words, 1, greatest(size(words) - 1, 0)), (word, k) -> concat(word, ' ', words[k + 1]))))[0]")
+
+
+def _array(grams: Iterable[str]) -> str:
+    """SQL for an array of n-grams."""
+    return "array(" + ", ".join(f"'{gram}'" for gram in sorted(grams)) + ")"
 
 
 def grams(text: str) -> set[str]:
@@ -120,35 +129,70 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
+def _without_rivals(found: DataFrame, beaten: str, reach: int) -> DataFrame:
+    """``found`` without the paragraphs ``p`` for which ``beaten`` holds with another one ``o`` of the same text nearby."""
+    near = Window.partitionBy("row").orderBy("paragraph").rangeBetween(-reach, reach)
+    return (found.withColumn("p", F.struct("paragraph", (F.col("paragraph") + F.col("lines")).alias("end"), "lines",
+                                           "family", "similarity"))
+            .withColumn("others", F.collect_list("p").over(near))
+            .where(f"NOT exists(others, o -> {beaten})").drop("p", "others"))
+
+
 def licence_notices(documents: DataFrame) -> DataFrame:
-    """Licence notices of ``doc_id``, ``text``, one row per paragraph (line) that holds one.
+    """Licence notices of ``doc_id``, ``text``, one row per paragraph that holds one.
 
-    Columns: ``doc_id``, ``paragraph`` (line number from 0), ``family``,
+    A paragraph is a line, or as many lines in a row as a wrapped notice takes;
+    lines without words, such as bare comment marks, end it.  Columns:
+    ``doc_id``, ``paragraph`` (number of its first line, from 0), ``family``,
     ``probability``, and ``similarity``, the share of the best matching
     notice's n-grams found in the paragraph.  Null and empty texts have none.
     """
     spark = documents.sparkSession
-    lines = (documents.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                              F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-             .withColumn("words", F.expr(_words("line"))))
     plain = documents.select(F.explode(F.split("text", "\n")).alias("line")).where(~F.col("line").rlike(MENTIONS))
     families, weights, constants = fit([r.line for r in plain.limit(CORPUS_ROWS).collect()])
+    notices = [(family, sorted(grams(n) & weights.keys())) for family, texts in NOTICES.items() if family != UNKNOWN
+               for n in texts]
+    longest = max(len(re.findall("[a-z0-9]+", n.lower())) for texts in NOTICES.values() for n in texts)
+
+    known_grams = _array({g for _, notice in notices for g in notice})
+    wanted = f"array({', '.join(_array(notice) for _, notice in notices)})"
+
+    def holding(df: DataFrame, text: str) -> DataFrame:
+        """The rows whose ``text`` holds most of any notice, wherever its parts stand."""
+        return df.where(f"""exists(transform(array({_grams(text)}), found -> array_intersect(found, {known_grams})),
+            held -> exists({wanted}, n -> size(array_intersect(held, n)) >= {CONFIRMED} * size(n)))""")
+
+    # From each line on, as many lines as the longest notice has words; then each number of lines it takes to hold them.
+    starts = (holding(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "text")
+              .withColumn("all", F.split("text", "\n"))
+              .select("row", "doc_id", F.posexplode(F.expr(
+                  f"transform(all, (line, k) -> slice(all, k + 1, {longest}))")).alias("paragraph", "after")))
+    lines = (holding(starts, "array_join(after, ' ')")
+             .withColumn("sizes", F.expr(f"transform(after, line -> size({_words('line')}))"))
+             .withColumn("lines", F.explode(F.expr("sequence(1, size(after))")))
+             .where("NOT exists(slice(sizes, 1, lines), n -> n = 0)")
+             .where(f"aggregate(slice(sizes, 1, lines - 1), 0, (a, n) -> a + n) < {longest}")
+             .withColumn("grams", F.expr(_grams("array_join(slice(after, 1, lines), ' ')"))))
+    place = ["row", "doc_id", "paragraph", "lines"]
     known = F.broadcast(spark.createDataFrame(list(weights.items()), "gram string, weights array<double>"))
     totals = [F.sum(F.col("weights")[k]).alias(f"w{k}") for k in range(len(families))]
-    scored = (lines.select("row", "doc_id", "paragraph", F.explode(F.array_distinct(F.expr(GRAMS))).alias("gram"))
-              .join(known, "gram").groupBy("row", "doc_id", "paragraph")
-              .agg(F.collect_set("gram").alias("grams"), *totals))
+    scored = (lines.select(*place, F.explode(F.array_distinct("grams")).alias("gram"))
+              .join(known, "gram").groupBy(*place).agg(F.collect_set("gram").alias("grams"), *totals))
     scores = F.array(*(F.struct((F.col(f"w{k}") + F.lit(constants[k])).alias("score"), F.lit(family).alias("family"))
                        for k, family in enumerate(families)))
-    named = (scored.select("doc_id", "paragraph", "grams", scores.alias("scores"))
+    named = (scored.select(*place, "grams", scores.alias("scores"))
              .withColumn("top", F.array_max("scores"))
-             .select("doc_id", "paragraph", "grams", F.col("top.family").alias("family"),
+             .select(*place, "grams", F.col("top.family").alias("family"),
                      F.expr("1 / aggregate(scores, 0D, (a, s) -> a + exp(s.score - top.score))").alias("probability"))
              .where(F.col("family") != UNKNOWN))
-    notices = F.broadcast(spark.createDataFrame(
-        [(family, sorted(grams(n) & weights.keys())) for family, texts in NOTICES.items() for n in texts],
-        "family string, notice array<string>"))
-    return (named.join(notices, "family")
-            .withColumn("similarity", F.size(F.array_intersect("grams", "notice")) / F.size("notice"))
-            .groupBy("doc_id", "paragraph", "family", "probability").agg(F.max("similarity").alias("similarity"))
-            .where(F.col("similarity") >= CONFIRMED))
+    found = (named.join(F.broadcast(spark.createDataFrame(notices, "family string, notice array<string>")), "family")
+             .withColumn("similarity", F.size(F.array_intersect("grams", "notice")) / F.size("notice"))
+             .groupBy(*place, "family", "probability").agg(F.max("similarity").alias("similarity"))
+             .where(F.col("similarity") >= CONFIRMED))
+    # Lines that add nothing to a notice are left off; then the fullest of overlapping paragraphs stands for a notice.
+    within = "{0}.paragraph >= {1}.paragraph AND {0}.end <= {1}.end AND {0}.lines < {1}.lines"
+    tight = _without_rivals(found, f"{within.format('o', 'p')} AND o.similarity >= p.similarity", longest)
+    full = _without_rivals(tight, f"""o.paragraph < p.end AND p.paragraph < o.end
+        AND (o.family = p.family OR {within.format('p', 'o')})
+        AND (o.similarity > p.similarity OR o.similarity = p.similarity AND o.paragraph < p.paragraph)""", longest)
+    return full.select("doc_id", "paragraph", "family", "probability", "similarity")

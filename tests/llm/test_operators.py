@@ -227,6 +227,20 @@ def test_licences_are_named_and_confirmed(spark):
     assert found == {(0, 1): "mit", (1, 0): "gpl", (5, 0): "cc-by-nc"}
 
 
+def test_wrapped_licence_headers_are_found(spark):
+    plain = sentences(17, 60)
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    mit = """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal"""
+    gpl = """// This program is free software: you can redistribute it and/or modify
+// it under the terms of the GNU General Public License as published by
+// the Free Software Foundation, either version 3 of the License, or"""
+    texts = [f"/*\n{bsd}\n */", f"{plain[0]}\n{mit}\n{plain[1]}", f"{plain[2]}\n\n{gpl}", f"{mit}\n{bsd}", *plain[3:]]
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.licence_notices(docs(spark, texts)).collect())
+    assert found == [(0, 1, "bsd"), (1, 1, "mit"), (2, 2, "gpl"), (3, 0, "mit"), (3, 2, "bsd")]
+
+
 def test_secrets_are_confirmed_by_structure(spark):
     """All keys and tokens here are made up for the test."""
     number = b"\x02\x10" + bytes(range(16))
