@@ -1,16 +1,14 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared by their sets of character shingles.  MinHash bands bring
-likely pairs together, and each line is compared with the head of its bucket.
-Lines that share a bucket but are not yet in one group then go through an exact
-set-similarity join on their rarest shingles.  Union-find joins similar lines
-into components, of which the first line stays.
+likely pairs together in buckets, and every pair of lines in a bucket is
+compared unless both already belong to one group.  Union-find joins similar
+lines into components, of which the first line stays.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +16,18 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rill.llm.tables import components, stored, texts
+from rill.llm.tables import components, cross_pairs, stored, texts
 
 SHINGLE = 7
 SIMILAR = 0.8
 # A pair at the threshold shares at least one band with probability 0.99, a pair at 0.9 nearly always.
-BANDS, ROWS = 12, 5
-# Lines hashed at once, and buckets a task remembers before it starts afresh.
-BLOCK_CHARS, MEMO_BUCKETS = 1 << 20, 1 << 21
+BANDS, ROWS = 9, 4
+# Characters and lines hashed at once, and lines a task remembers before it starts afresh.
+BLOCK_CHARS, BLOCK_LINES, MEMO_LINES = 1 << 20, 1 << 13, 1 << 20
 MIX = np.uint32(0x9E3779B1)
-# Shingles are ordered by how often their bin occurs.  A token holds that count above the shingle's hash.
-BINS, COUNT_BITS = 1 << 18, 20
 WIDE_MIX = np.uint64(0x9E3779B97F4A7C15)
+MAP = ["map0", "map1", "map2", "map3"]
+LONGS = ", ".join(f"{name} long" for name in MAP)
 
 
 def shingles(line: str) -> set[str]:
@@ -78,47 +76,95 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys
 
 
+def line_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct shingles each non-empty line has, and a map of 256 bits (as 4 longs) in which each toggles one.
+
+    Two lines' maps never differ in more bits than their sets do in shingles.
+    """
+    hashes, starts, ends = hashed(lines, WIDE_MIX)
+    hashes = hashes[:ends[-1]]
+    line = np.searchsorted(ends, np.arange(len(hashes)), "right")
+    inside = np.arange(len(hashes)) >= starts[line]
+    line, hashes = line[inside], hashes[inside]
+    order = np.lexsort((hashes, line))
+    line, hashes = line[order], hashes[order]
+    new = np.r_[True, (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])]
+    line, bits = line[new], (hashes[new] >> np.uint64(56)).astype(np.int64)
+    toggled = np.bincount(line * 256 + bits, minlength=len(lines) * 256).reshape(-1, 256) & 1
+    return np.bincount(line, minlength=len(lines)), np.packbits(toggled.astype(np.uint8), axis=1).view(np.int64)
+
+
+def in_blocks(lines: Iterable, text: Callable = str) -> Iterator[list]:
+    """The lines in lists that bound what is hashed at once, by characters and by number."""
+    held, chars = [], 0
+    for line in lines:
+        held.append(line)
+        chars += len(text(line))
+        if chars >= BLOCK_CHARS or len(held) >= BLOCK_LINES:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
+
+
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``bucket``, ``key``, ``near``.
 
-    Within a task only the first line of a bucket is sent on (``near`` is
-    null); later ones are paired with it at once, so that a bucket with a
-    third of all lines is small before the shuffle.
+    Of the lines of a block that share a bucket only the first is sent on
+    (``near`` is null); the others are paired with it at once, so that a bucket
+    with a third of all lines is small before the shuffle.
     """
-    first: dict[int, int] = {}
     seen: set[int] = set()
 
-    def emit(lines: list[str]) -> pa.RecordBatch:
-        rows = []
-        for key, buckets in zip(map(line_key, lines), band_keys(lines).tolist()):
-            near = set()
-            for bucket in buckets:
-                other = first.setdefault(bucket, key)
-                if other == key:
-                    rows.append((bucket, key, None))
-                else:
-                    near.add(other)
-            rows += [(None, key, other) for other in near]
-        columns = zip(*rows) if rows else ((), (), ())
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["bucket", "key", "near"])
+    def fresh() -> Iterator[str]:
+        for batch in batches:
+            for text in texts(batch.column(0)):
+                for line in text.split("\n"):
+                    if line and not line.isspace() and (key := hash(line)) not in seen:
+                        if len(seen) >= MEMO_LINES:
+                            seen.clear()
+                        seen.add(key)
+                        yield line
+
+    for lines in in_blocks(fresh()):
+        keys = np.repeat(np.array(list(map(line_key, lines)), np.int64), BANDS)
+        buckets = band_keys(lines).ravel()
+        order = np.lexsort((keys, buckets))
+        keys, buckets = keys[order], buckets[order]
+        heads = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
+        near = np.repeat(keys[heads], np.diff(np.r_[heads, len(keys)]))
+        pairs = np.unique(np.column_stack([keys, near])[keys != near], axis=0)
+        blank = pa.nulls(len(pairs), pa.int64())
+        yield pa.record_batch([pa.array(buckets[heads]), pa.array(keys[heads]), pa.nulls(len(heads), pa.int64())],
+                              ["bucket", "key", "near"])
+        yield pa.record_batch([blank, pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["bucket", "key", "near"])
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``key``, ``line`` with the ``size`` and bit map of the line's shingles."""
+    for batch in batches:
+        for rows in in_blocks(zip(batch.column("key").to_pylist(), texts(batch.column("line"))), lambda row: row[1]):
+            keys, lines = zip(*rows)
+            sizes, maps = line_sets(lines)
+            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(lines, pa.string()), pa.array(sizes), *map(pa.array, maps.T.copy())],
+                                  ["key", "line", "size", *MAP])
 
-    held, chars = [], 0
+
+def _posts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket of each line, with the line's other columns."""
     for batch in batches:
-        for text in texts(batch.column(0)):
-            for line in text.split("\n"):
-                key = hash(line)
-                if line and not line.isspace() and key not in seen:
-                    seen.add(key)
-                    held.append(line)
-                    chars += len(line)
-                    if chars >= BLOCK_CHARS:
-                        yield emit(held)
-                        held, chars = [], 0
-                        if len(first) > MEMO_BUCKETS:
-                            first.clear()
-                            seen.clear()
-    if held:
-        yield emit(held)
+        rest = batch.drop_columns(["line"])
+        for at in in_blocks(enumerate(texts(batch.column("line"))), lambda row: row[1]):
+            first, lines = at[0][0], [line for _, line in at]
+            rows = rest.take(pa.array(np.repeat(np.arange(first, first + len(lines)), BANDS)))
+            yield pa.record_batch([pa.array(band_keys(lines).ravel()), *rows.columns], ["bucket", *rows.schema.names])
+
+
+def may_be_similar(x: str, y: str) -> str:
+    """SQL for whether the sizes and maps of two lines allow a similarity of ``SIMILAR``."""
+    bits = " + ".join(f"bit_count({x}.{m} ^ {y}.{m})" for m in MAP)
+    return (f"least({x}.size, {y}.size) >= {SIMILAR} * greatest({x}.size, {y}.size) - 1e-6 "
+            f"AND ({bits}) * {1 + SIMILAR} <= {1 - SIMILAR:.6f} * ({x}.size + {y}.size) + 1e-6")
 
 
 def similar(pairs: DataFrame, written: DataFrame) -> DataFrame:
@@ -133,94 +179,34 @@ def similar(pairs: DataFrame, written: DataFrame) -> DataFrame:
             .where(similarity("line_a", "line_b") >= SIMILAR).drop("line_a", "line_b"))
 
 
-def shingle_counts(written: DataFrame) -> np.ndarray:
-    """How often the shingles of each of ``BINS`` bins occur in ``line``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BINS, np.int64)
-        for batch in batches:
-            hashes, _, _ = hashed(list(texts(batch.column(0))), WIDE_MIX)
-            total += np.bincount((hashes % np.uint64(BINS)).astype(np.int64), minlength=BINS)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"bin": pa.array(seen), "n": pa.array(total[seen])})
-
-    found = written.select("line").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(BINS, np.int64)
-    counts[found["bin"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-def rarest(lines: list[str], counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Number of shingles of each line, and so many of its rarest that any line similar to it shares one of its own."""
-    hashes, starts, ends = hashed(lines, WIDE_MIX)
-    often = np.minimum(counts[(hashes % np.uint64(BINS)).astype(np.int64)], (1 << COUNT_BITS - 1) - 1).astype(np.uint64)
-    tokens = (often << np.uint64(64 - COUNT_BITS) | hashes >> np.uint64(COUNT_BITS)).view(np.int64)
-    for start, end in zip(starts, ends):
-        own = np.unique(tokens[start:end])
-        yield len(own), own[:len(own) - math.ceil(SIMILAR * len(own) - 1e-6) + 1]
-
-
-def across_groups(written: DataFrame) -> DataFrame:
-    """All pairs of similar lines of different groups, as ``a``, ``b``, ``group_a``, ``group_b``.
-
-    ``written`` has ``key``, ``line`` and ``group``.  Similar lines share one of
-    their rarest shingles, so only lines that do are compared.  Of the lines
-    with a shingle, those of its largest group are not paired with each other:
-    a group with a third of all lines costs one comparison per outsider and line.
-    """
-    counts = written.sparkSession.sparkContext.broadcast(shingle_counts(written))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, tokens = zip(*rarest(list(texts(batch.column("line"))), counts.value)) if batch.num_rows else ((), ())
-            n = np.array([len(own) for own in tokens], np.int64)
-            yield pa.record_batch({
-                "token": pa.array(np.concatenate([np.empty(0, np.int64), *tokens])),
-                "key": pa.array(np.repeat(batch.column("key").to_numpy(), n)),
-                "group": pa.array(np.repeat(batch.column("group").to_numpy(), n)),
-                "size": pa.array(np.repeat(np.array(sizes, np.int32), n)),
-                "place": pa.array(np.concatenate([np.empty(0, np.int32), *(np.arange(k, dtype=np.int32) for k in n)]))})
-
-    posts = stored(written.select("key", "line", "group")
-                   .mapInArrow(post, "token long, key long, group long, size int, place int"), "line-shingles")
-    largest = (posts.groupBy("token", "group").agg(F.count("*").alias("n")).groupBy("token")
-               .agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
-               .where("groups > 1").select("token", "largest"))
-    mixed = stored(posts.join(largest, "token"), "line-mixed")
-    # Shingles before the shared one are not shared, which bounds how many can be.
-    pairs = (mixed.where("group <> largest").alias("x").join(mixed.alias("y"), "token")
-             .where("x.group <> y.group AND (y.group = y.largest OR x.key < y.key)")
-             .where(f"least(x.size - x.place, y.size - y.place) * {1 + SIMILAR} >= {SIMILAR} * (x.size + y.size) - 1e-6")
-             .where(f"least(x.size, y.size) >= {SIMILAR} * greatest(x.size, y.size) - 1e-6")
-             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"),
-                     F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b")))
-    return similar(stored(pairs.distinct(), "line-rivals"), written)
-
-
 def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     """The key of each line that shares a bucket with another (``node``) and its ``component`` of similar lines.
 
-    Each line is first compared with the first line of each of its buckets and
-    with the one before it there, which joins most copies and grows with the
-    lines, not with their pairs.  What is similar beyond that is found by
-    comparing the groups so made.
+    Each line is first compared with the first line of each of its buckets,
+    which joins most copies and grows with the lines, not with their pairs.
+    Then the groups so made are compared: all lines that share a bucket but not
+    a group.  Sizes and bit maps rule out most pairs before any text is fetched.
     """
     found = stored(documents.select("text").mapInArrow(_buckets, "bucket long, key long, near long"), "line-buckets")
     in_bucket = Window.partitionBy("bucket").orderBy("key")
-    shared = (found.where("near IS NULL").select("key", F.first("key").over(in_bucket).alias("head"),
-                                                 F.lag("key").over(in_bucket).alias("last"))
-              .where("last <> key").select("key", F.explode(F.array("head", "last")).alias("near")))
+    shared = found.where("near IS NULL").select("key", F.first("key").over(in_bucket).alias("near"))
     pairs = stored(found.where("near IS NOT NULL").select("key", "near").union(shared)
                    .select(F.least("key", "near").alias("a"), F.greatest("key", "near").alias("b"))
                    .where("a <> b").distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    written = stored(lines.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("key", "line"), "line-texts")
-    near = components(similar(pairs, written), "line-links")
-    grouped = stored(written.join(near, F.col("key") == F.col("node"), "left")
-                     .select("key", "line", F.coalesce("component", "key").alias("group")), "line-groups")
-    joined = components(across_groups(grouped).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")),
-                        "line-group-links")
-    return (grouped.join(joined, F.col("group") == F.col("node"), "left")
-            .select(F.col("key").alias("node"), F.coalesce("component", "group").alias("component")))
+    written = stored(lines.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("key", "line")
+                     .mapInArrow(_described, f"key long, line string, size long, {LONGS}"), "line-texts")
+    sets = written.select("key", "size", *MAP)
+    likely = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.key")).join(sets.alias("y"), F.col("b") == F.col("y.key"))
+              .where(may_be_similar("x", "y")).select("a", "b"))
+    near = components(similar(likely, written), "line-links")
+    grouped = written.join(near, F.col("key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "key"))
+    posts = stored(grouped.select("key", "line", "group", "size", *MAP)
+                   .mapInArrow(_posts, f"bucket long, key long, group long, size long, {LONGS}"), "line-groups")
+    across = similar(stored(cross_pairs(posts, may_be_similar("x", "y")), "line-rivals"), written)
+    whole = components(near.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                       .union(across.select("a", "b")), "line-group-links")
+    return whole
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -252,6 +238,9 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     are.  Rows that share a ``doc_id`` count as one document.
     """
     drops = repeated_lines(documents).select(F.col("doc_id").alias("_of"), F.col("drop").alias("_drop"))
-    cut = F.expr("array_join(filter(split(text, '\n'), (line, k) -> NOT array_contains(_drop, k)), '\n')")
+    # The lines between one dropped line and the next are taken as a whole.
+    cut = F.expr("""transform(array(struct(split(text, '\n') AS lines, concat(array(-1), _drop) AS cuts)), x -> array_join(
+        flatten(transform(x.cuts, (cut, k) -> slice(x.lines, cut + 2,
+            coalesce(get(x.cuts, k + 1), size(x.lines)) - cut - 1))), '\n'))[0]""")
     return (documents.join(drops, documents["doc_id"] == F.col("_of"), "left")
             .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(cut)).drop("_of", "_drop"))

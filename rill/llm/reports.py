@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm import byte_bpe, decontaminate, licences, line_dedup, neighbours, quality, secrets, simhash, token_rollup
-from rill.llm import toxicity
+from rill.llm import byte_bpe, collocations, decontaminate, licences, line_dedup, manifest, neighbours, quality, secrets
+from rill.llm import set_join, simhash, token_rollup, toxicity
 from rill.llm.tables import read
 from rill.session import run_dir
 
@@ -97,3 +97,31 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(F.array_join(F.expr(written.format(f"filter(spans, s -> s.kind IN {pattern})")), ","), 256)
                         .alias("base_sha256"),
                         F.array_join(F.expr(written.format("spans")), ",").alias("spans"))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations.collocations(read(spark, root, "documents"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A digest and a proof for each document, and whether the proof holds after a third of the texts were altered.
+
+    The altered documents, chosen by a hash of their id, have their capital
+    letters A-Z made small.
+    """
+    docs, row = read(spark, root, "documents"), ("source", "lang", "n_chars")
+    small = F.translate("text", decontaminate.UPPER, decontaminate.UPPER.lower())
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.withColumn("altered", F.when(chosen, manifest.digest("doc_id", *row, small)))
+    found = manifest.manifest(leaves, "lang", "doc_id", manifest.digest("doc_id", *row, "text"), "doc_id", "altered")
+    beside = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = found.withColumn("folded_root", manifest.fold(F.coalesce("altered", "leaf")))
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents that share 85 % of their sequences of four words, directly or through others."""
+    return set_join.similar_documents(read(spark, root, "documents")).select(
+        "doc_id", F.col("size").alias("n_shingles"), "component_id")

@@ -52,28 +52,55 @@ def pieces(text, space: re.Pattern, size: int = 1 << 20) -> Iterator:
         start = end
 
 
+def cross_pairs(posts: DataFrame, condition: str) -> DataFrame:
+    """All pairs of keys that share a ``bucket`` but not a ``group``, as ``a``, ``b``, ``group_a``, ``group_b``.
+
+    ``posts`` has ``bucket``, ``key``, ``group`` and whatever else ``condition``
+    asks of a pair of its rows ``x`` and ``y``.  The keys of a bucket's largest
+    group are not paired with each other: a group with a third of all keys
+    costs one comparison per outsider and key.
+    """
+    largest = (posts.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket")
+               .agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").select("bucket", "largest"))
+    mixed = posts.join(largest, "bucket")
+    return (mixed.where("group <> largest").alias("x").join(mixed.alias("y"), "bucket")
+            .where("x.group <> y.group AND (y.group = y.largest OR x.key < y.key)").where(condition)
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"),
+                    F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b")).distinct())
+
+
 def components(links: DataFrame, name: str = "components") -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``: long): each linked ``node`` and its ``component``.
 
     A component is named by its smallest node.  Distributed union-find: each
     round hooks every node's larger neighbours to the smallest one it sees,
-    then shortens the paths, until every node points at its root.  All steps
-    are minima per node and joins on it, so a node with a third of all links
-    is reduced before the shuffle and no component is ever held in one task.
+    then shortens the paths, until every node points at its root.  The smallest
+    neighbours are found by a minimum, which is reduced before the shuffle.
+    Nodes with over a thousandth of all links are few, so what they point at is
+    broadcast and their links stay where they are.
     """
     def changed(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first())
 
+    def pointed(links: DataFrame, most: int) -> DataFrame:
+        """Each link's ``to``, and the smallest one of its node or the node itself as ``low``."""
+        low = links.groupBy("node").agg(F.min("to").alias("low"), F.count("*").alias("n")).withColumn("low", F.least("node", "low"))
+        hubs = F.broadcast(low.where(F.col("n") > most).select("node", "low"))
+        return (links.join(hubs, "node").select("to", "low", "node")
+                .union(links.join(hubs, "node", "left_anti").join(low, "node").select("to", "low", "node")))
+
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
                    .distinct(), name)
     before, now = None, changed(edges)
     while before != now:
+        most = now[0] // 500 + 10
         both = edges.union(edges.select(F.col("to"), F.col("node")))
-        low = both.groupBy("node").agg(F.min("to").alias("low")).withColumn("low", F.least("node", "low"))
-        hooked = both.where("`to` > node").join(low, "node").select(F.col("to").alias("node"), F.col("low").alias("to"))
-        roots = hooked.groupBy("node").agg(F.min("to").alias("low"))
-        shorter = hooked.join(roots, "node").select(F.col("to").alias("node"), F.col("low").alias("to"))
-        edges = stored(shorter.where("node <> `to`").union(roots).distinct(), name)
+        hooked = stored(pointed(both, most).where("`to` > node").select(F.col("to").alias("node"), F.col("low").alias("to"))
+                        .distinct(), name)
+        shorter = pointed(hooked, most)
+        edges = stored(shorter.where("`to` <> low").select(F.col("to").alias("node"), F.col("low").alias("to"))
+                       .union(shorter.select("node", F.col("low").alias("to"))).distinct(), name)
         before, now = now, changed(edges)
     roots = edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
     return edges.select("node", F.col("to").alias("component")).union(roots)
