@@ -15,12 +15,13 @@ so many of them that the map fills up, more phrases are counted, none fewer.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.llm.tables import stored
@@ -33,6 +34,7 @@ MAP_BITS = 27  # 16 MB
 # Phrases that a task sums up before it sends them on, and phrases merged at once.
 SUMMARY, MERGED = 1 << 21, 1 << 20
 NO_LANGUAGE = "und"
+COUNTED = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "n": pa.int64()}
 SUMMARIES = "range int, mass long, phrases binary, counts binary"
 
 
@@ -102,6 +104,11 @@ def phrases_of(block: Block, salt: np.ndarray, size: int) -> tuple[np.ndarray, n
     return first, found * np.uint64(3) ^ salt[first]
 
 
+def hash_ranges(spark: SparkSession) -> int:
+    """Into how many ranges phrases are cut by their hash: a power of two that follows the session's shuffle partitions."""
+    return 1 << min(MAP_BITS - 3, max(3, (default_parallelism(spark) - 1).bit_length()))
+
+
 def frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, known: Survivors | None) -> bytes:
     """The bit map of the phrases of some ``sizes`` that may occur ``least`` times.
 
@@ -109,7 +116,7 @@ def frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, known: Surviv
     theirs are not among the ``known`` ones: they can't be more frequent.
     """
     spark = texts.sparkSession
-    ranges = 1 << min(MAP_BITS - 3, max(3, (default_parallelism(spark) - 1).bit_length()))
+    ranges = hash_ranges(spark)
     width = np.uint64(64 - ranges.bit_length() + 1)
     shared = spark.sparkContext.broadcast(known and known.bits.tobytes())
 
@@ -186,17 +193,21 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
     spark = texts.sparkSession
     short = frequent(texts, (1, 2), least, None)
     long = frequent(texts, (3, 4, 5), least, Survivors(short))
-    shared = spark.sparkContext.broadcast((short, long))
+    shared, ranges = spark.sparkContext.broadcast((short, long)), hash_ranges(spark)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         short, long = map(Survivors, shared.value)
         totals: dict[int, list] = {}
 
         def send() -> pa.RecordBatch:
-            columns = list(zip(*totals.values())) or [()] * 4
+            parts: list[list] = [[] for _ in range(ranges)]
+            for row in totals.values():
+                parts[xxhash.xxh64_intdigest("\0".join(row[:2])) % ranges].append(row)
             totals.clear()
-            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                                   ["lang", "phrase", "words", "n"])
+            columns = [[list(c) for c in zip(*part)] for part in parts if part]
+            return pa.record_batch([pa.array([k for k, part in enumerate(parts) if part], pa.int32()),
+                                    *(pa.array([c[k] for c in columns], pa.list_(kind)) for k, kind in enumerate(COUNTED.values()))],
+                                   ["range", *COUNTED])
 
         for block, languages, salt in language_blocks(batches):
             for text, n in zip(*np.unique(block.text[block.old:], return_counts=True)):
@@ -215,8 +226,25 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
                 yield send()
         yield send()
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(f"n >= {least} OR words = 0")
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, totals = None, Counter()
+
+        def total() -> pa.RecordBatch:
+            rows = [(*key, n) for key, n in totals.items() if n >= least or not key[2]]
+            return pa.record_batch([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(COUNTED.values())], [*COUNTED])
+
+        for batch in batches:
+            for part, *columns in zip(*(batch.column(c) for c in ("range", *COUNTED))):
+                if part.as_py() != now:
+                    yield total()
+                    now, totals = part.as_py(), Counter()
+                for *key, n in zip(*(c.values.to_pylist() for c in columns)):
+                    totals[tuple(key)] += n
+        yield total()
+
+    rows = "lang {0}string{1}, phrase {0}string{1}, words {0}int{1}, n {0}long{1}"
+    return (texts.mapInArrow(count, f"range int, {rows.format('array<', '>')}").repartition(ranges, "range")
+            .sortWithinPartitions("range").mapInArrow(add, rows.format("", "")))
 
 
 def collocations(documents: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:

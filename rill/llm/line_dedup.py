@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rill.llm.tables import components, cross_pairs, stored, texts
+from rill.llm.tables import similar_groups, stored, texts
 
 SHINGLE = 7
 SIMILAR = 0.8
@@ -26,7 +26,8 @@ BANDS, ROWS = 9, 4
 BLOCK_CHARS, BLOCK_LINES, MEMO_LINES = 1 << 20, 1 << 13, 1 << 20
 MIX = np.uint32(0x9E3779B1)
 WIDE_MIX = np.uint64(0x9E3779B97F4A7C15)
-MAP = ["map0", "map1", "map2", "map3"]
+# Longs of a line's bit map.
+MAP = [f"map{k}" for k in range(8)]
 LONGS = ", ".join(f"{name} long" for name in MAP)
 
 
@@ -77,7 +78,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 
 def line_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct shingles each non-empty line has, and a map of 256 bits (as 4 longs) in which each toggles one.
+    """How many distinct shingles each non-empty line has, and a map of 512 bits (as 8 longs) in which each toggles one.
 
     Two lines' maps never differ in more bits than their sets do in shingles.
     """
@@ -89,8 +90,8 @@ def line_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((hashes, line))
     line, hashes = line[order], hashes[order]
     new = np.r_[True, (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])]
-    line, bits = line[new], (hashes[new] >> np.uint64(56)).astype(np.int64)
-    toggled = np.bincount(line * 256 + bits, minlength=len(lines) * 256).reshape(-1, 256) & 1
+    line, bits = line[new], (hashes[new] >> np.uint64(55)).astype(np.int64)
+    toggled = np.bincount(line * 512 + bits, minlength=len(lines) * 512).reshape(-1, 512) & 1
     return np.bincount(line, minlength=len(lines)), np.packbits(toggled.astype(np.uint8), axis=1).view(np.int64)
 
 
@@ -108,11 +109,11 @@ def in_blocks(lines: Iterable, text: Callable = str) -> Iterator[list]:
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``bucket``, ``key``, ``near``.
+    """Rows of ``bucket``, ``key``, ``near``, ``n``.
 
     Of the lines of a block that share a bucket only the first is sent on
-    (``near`` is null); the others are paired with it at once, so that a bucket
-    with a third of all lines is small before the shuffle.
+    (``near`` is null); the others are paired with it at once (``n``: in how many
+    buckets), so that one with a third of all lines is small before the shuffle.
     """
     seen: set[int] = set()
 
@@ -133,11 +134,11 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, buckets = keys[order], buckets[order]
         heads = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
         near = np.repeat(keys[heads], np.diff(np.r_[heads, len(keys)]))
-        pairs = np.unique(np.column_stack([keys, near])[keys != near], axis=0)
-        blank = pa.nulls(len(pairs), pa.int64())
-        yield pa.record_batch([pa.array(buckets[heads]), pa.array(keys[heads]), pa.nulls(len(heads), pa.int64())],
-                              ["bucket", "key", "near"])
-        yield pa.record_batch([blank, pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["bucket", "key", "near"])
+        pairs, n = np.unique(np.column_stack([keys, near])[keys != near], axis=0, return_counts=True)
+        blank = pa.nulls(max(len(heads), len(pairs)), pa.int64())
+        columns = ["bucket", "key", "near", "n"]
+        yield pa.record_batch([pa.array(buckets[heads]), pa.array(keys[heads]), *2 * [blank[:len(heads)]]], columns)
+        yield pa.record_batch([blank[:len(pairs)], pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(n)], columns)
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,33 +181,25 @@ def similar(pairs: DataFrame, written: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """The key of each line that shares a bucket with another (``node``) and its ``component`` of similar lines.
+    """The key of each line that is similar to another (``node``) and its ``component`` of similar lines.
 
-    Each line is first compared with the first line of each of its buckets,
-    which joins most copies and grows with the lines, not with their pairs.
-    Then the groups so made are compared: all lines that share a bucket but not
-    a group.  Sizes and bit maps rule out most pairs before any text is fetched.
+    All pairs of lines in a bucket are compared unless their components already
+    join them.  Sizes and bit maps rule out most pairs before any text is fetched.
     """
-    found = stored(documents.select("text").mapInArrow(_buckets, "bucket long, key long, near long"), "line-buckets")
+    found = stored(documents.select("text").mapInArrow(_buckets, "bucket long, key long, near long, n long"), "line-buckets")
     in_bucket = Window.partitionBy("bucket").orderBy("key")
-    shared = found.where("near IS NULL").select("key", F.first("key").over(in_bucket).alias("near"))
-    pairs = stored(found.where("near IS NOT NULL").select("key", "near").union(shared)
-                   .select(F.least("key", "near").alias("a"), F.greatest("key", "near").alias("b"))
-                   .where("a <> b").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    heads = found.where("near IS NULL").select("key", F.first("key").over(in_bucket).alias("near"), F.lit(1).alias("n"))
+    met = stored(found.where("near IS NOT NULL").select("key", "near", "n").union(heads).where("key <> near")
+                 .groupBy("key", "near").agg(F.sum("n").alias("n")), "line-pairs")
+    wanted = met.select(F.explode(F.array("key", "near")).alias("key")).distinct()
     written = stored(lines.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("key", "line")
                      .mapInArrow(_described, f"key long, line string, size long, {LONGS}"), "line-texts")
     sets = written.select("key", "size", *MAP)
-    likely = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.key")).join(sets.alias("y"), F.col("b") == F.col("y.key"))
-              .where(may_be_similar("x", "y")).select("a", "b"))
-    near = components(similar(likely, written), "line-links")
-    grouped = written.join(near, F.col("key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "key"))
-    posts = stored(grouped.select("key", "line", "group", "size", *MAP)
-                   .mapInArrow(_posts, f"bucket long, key long, group long, size long, {LONGS}"), "line-groups")
-    across = similar(stored(cross_pairs(posts, may_be_similar("x", "y")), "line-rivals"), written)
-    whole = components(near.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                       .union(across.select("a", "b")), "line-group-links")
-    return whole
+    likely = (met.withColumnRenamed("key", "a").join(sets.alias("x"), F.col("a") == F.col("x.key"))
+              .join(sets.alias("y"), F.col("near") == F.col("y.key")).where(may_be_similar("x", "y"))
+              .select(F.col("a").alias("key"), "near", "n"))
+    posts = stored(written.mapInArrow(_posts, f"bucket long, key long, size long, {LONGS}"), "line-posts")
+    return similar_groups(likely, posts, may_be_similar("x", "y"), lambda pairs: similar(pairs, written), "line-links")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

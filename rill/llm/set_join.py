@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rill.llm.tables import components, cross_pairs, stored
+from rill.llm.tables import components, similar_groups, stored
 from rill.llm.words import blocks, byte_kinds, mixed, sequences
 
 KINDS = byte_kinds(b" \t\n\x0b\x0c\r")
@@ -28,7 +28,7 @@ PARTS = 2
 # Partitions beyond the least number.  A set with more than so many partitions that a signature finds
 # empty also sends its empty signatures, which are shared by many; others need not.
 SPARE = 3
-FOUND = "signature long, doc_id long, near long, size long, digest binary"
+FOUND = "signature long, doc_id long, near long, n long, size long, digest binary, bits binary"
 
 
 def word_sets(texts: Iterator[bytes], words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -95,18 +95,33 @@ def signatures(features: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def bit_map(features: np.ndarray) -> bytes:
+    """A map of at least two bits for each feature, in which every feature toggles one."""
+    size = max(8, 1 << (2 * len(features) - 1).bit_length())
+    toggled = np.bincount((features & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(toggled.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes, total: int, percent: int) -> bool:
+    """Whether the maps of two sets of ``total`` features differ in no more bits than similar sets do in features."""
+    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(b) > len(a):  # a map folded in half is that of half the size
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return (100 + percent) * int(np.bitwise_count(a ^ b).sum()) <= (100 - percent) * total
+
+
 def similar_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets have so many percent of all their features in common."""
     common = len(a) + len(b) - len(np.union1d(a, b))
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _data(batch: pa.RecordBatch) -> Iterator[bytes]:
-    return (text.as_buffer().to_pybytes() if text.is_valid else b"" for text in batch.column("text").cast(pa.binary()))
+def _data(column: pa.Array) -> Iterator[bytes]:
+    return (text.as_buffer().to_pybytes() if text.is_valid else b"" for text in column.cast(pa.binary()))
 
 
 def _columns(**columns) -> pa.RecordBatch:
-    kinds = {"signature": pa.int64(), "doc_id": pa.int64(), "near": pa.int64(), "size": pa.int64(), "digest": pa.binary()}
+    kinds = {"signature": pa.int64(), "doc_id": pa.int64(), "near": pa.int64(), "n": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "bits": pa.binary()}
     length = max(map(len, columns.values()), default=0)
     return pa.record_batch({name: pa.array(columns[name], kind) if name in columns else pa.nulls(length, kind)
                             for name, kind in kinds.items()})
@@ -122,15 +137,17 @@ def _describe(words: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes, digests = batch.column("doc_id").to_pylist(), np.zeros(len(batch), np.int64), [b""] * len(batch)
+            maps = [b""] * len(batch)
             keys, of = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for text, features in word_sets(_data(batch), words):
+            for text, features in word_sets(_data(batch.column("text")), words):
                 sizes[text] = len(features)
                 # Two sums of independent functions of the features name the set.
                 digests[text] = np.array([features.sum(dtype=np.uint64), mixed(features).sum(dtype=np.uint64)]).tobytes()
+                maps[text] = bit_map(features)
                 if ids[text] is not None:
                     keys.append(signatures(features, percent))
                     of.append(np.full(len(keys[-1]), ids[text]))
-            yield _columns(doc_id=ids, size=sizes, digest=digests)
+            yield _columns(doc_id=ids, size=sizes, digest=digests, bits=maps)
             keys, of = np.concatenate(keys), np.concatenate(of)
             order = np.lexsort((of, keys))
             keys, of = keys[order], of[order]
@@ -138,49 +155,52 @@ def _describe(words: int, percent: int):
                 heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
                 near = np.repeat(of[heads], np.diff(np.r_[heads, len(keys)]))
                 yield _columns(signature=keys[heads].view(np.int64), doc_id=of[heads])
-                pairs = np.unique(np.column_stack([of, near])[of != near], axis=0)
-                yield _columns(doc_id=pairs[:, 0], near=pairs[:, 1])
+                pairs, n = np.unique(np.column_stack([of, near])[of != near], axis=0, return_counts=True)
+                yield _columns(doc_id=pairs[:, 0], near=pairs[:, 1], n=n)
 
     return describe
 
 
-def _sets(words: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _posts(words: int, percent: int):
+    def posts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            rows = [(ids[text], features.tobytes()) for text, features in word_sets(_data(batch), words)]
-            yield pa.record_batch([pa.array([i for i, _ in rows], pa.int64()), pa.array([f for _, f in rows], pa.binary())],
-                                  ["doc_id", "features"])
+            for text, features in word_sets(_data(batch.column("text")), words):
+                keys = np.unique(signatures(features, percent)).view(np.int64)
+                yield pa.record_batch([pa.array(keys), *(pa.array(np.full(len(keys), value)) for value in (ids[text], len(features)))],
+                                      ["bucket", "key", "size"])
 
-    return sets
+    return posts
 
 
-def _resend(percent: int):
-    def resend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, group, features in zip(*(batch.column(c) for c in ("doc_id", "group", "features"))):
-                features = np.frombuffer(features.as_buffer(), np.uint64)
-                keys = np.unique(signatures(features, percent)).view(np.int64)
-                yield pa.record_batch([pa.array(keys), *(pa.array(np.full(len(keys), value), pa.int64())
-                                                         for value in (doc_id.as_py(), group.as_py(), len(features)))],
-                                      ["bucket", "key", "group", "size"])
+def _likely(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b`` and other columns) whose sizes and bit maps allow them to be similar enough."""
+    @F.arrow_udf("boolean")
+    def allowed(a: pa.Array, b: pa.Array, total: pa.Array) -> pa.Array:
+        return pa.array([may_be_similar(x.as_buffer(), y.as_buffer(), n, percent) for x, y, n in zip(a, b, total.to_pylist())],
+                        pa.bool_())
 
-    return resend
+    for side in "ab":
+        pairs = pairs.join(points.select(F.col("first").alias(side), F.col("size").alias(f"size_{side}"),
+                                         F.col("bits").alias(f"bits_{side}")), side)
+    return (pairs.where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+            .where(allowed("bits_a", "bits_b", F.col("size_a") + F.col("size_b"))).drop("size_a", "size_b", "bits_a", "bits_b"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, written: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough.
 
-    ``a`` may be in very many pairs; its set is joined last, so it isn't moved once for each.
+    ``a`` may be in very many pairs; its text is joined last, so it isn't moved once for each.
     """
     @F.arrow_udf("boolean")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([similar_enough(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent) for pair in zip(a, b)],
-                        pa.bool_())
+        none = np.empty(0, np.uint64)
+        of_a, of_b = (dict(word_sets(_data(column), words)) for column in (a, b))
+        return pa.array([similar_enough(of_a.get(k, none), of_b.get(k, none), percent) for k in range(len(a))], pa.bool_())
 
-    return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("features").alias("of_b")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("features").alias("of_a")), "a")
-            .where(alike("of_a", "of_b")).drop("of_a", "of_b"))
+    return (pairs.join(written.select(F.col("doc_id").alias("b"), F.col("text").alias("of_b")), "b")
+            .join(written.select(F.col("doc_id").alias("a"), F.col("text").alias("of_a")), "a")
+            .where(alike("of_a", "of_b")).select("a", "b"))
 
 
 def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -194,30 +214,30 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     those without one are linked with nothing and have no component.
     """
     found = stored(documents.select("doc_id", "text").mapInArrow(_describe(words, percent), FOUND), "set-signatures")
-    rows = found.where("digest IS NOT NULL").select("doc_id", "size", "digest")
+    rows = found.where("digest IS NOT NULL").select("doc_id", "size", "digest", "bits")
     # Equal sets are one point of the graph.
-    points = stored(rows.where("size > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first")), "set-points")
+    points = stored(rows.where("size > 0 AND doc_id IS NOT NULL")
+                    .groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("bits").alias("bits")),
+                    "set-points")
     in_bucket = Window.partitionBy("signature").orderBy("doc_id")
-    met = (found.where("signature IS NOT NULL").select("doc_id", F.first("doc_id").over(in_bucket).alias("near"))
-           .where("doc_id <> near"))
-    pairs = stored(found.where("near IS NOT NULL").select("doc_id", "near").union(met).distinct(), "set-pairs")
-    named = (rows.where("doc_id IS NOT NULL").join(points, "digest").select("doc_id", "first").distinct())
-    links = stored(pairs.join(named, "doc_id").select(F.col("first").alias("b"), F.col("near").alias("doc_id"))
-                   .join(named, "doc_id").select(F.col("first").alias("a"), "b").where("a <> b").distinct(), "set-links")
-    wanted = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                  .dropDuplicates().mapInArrow(_sets(words), "doc_id long, features binary"), "sets")
-    near = components(_verified(links, sets, percent), "set-components")
-    grouped = sets.join(near, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("group"), "features")
-    # The first document of a signature may be unlike the others that share it, so these are compared as well.
-    posts = stored(grouped.mapInArrow(_resend(percent), "bucket long, key long, group long, size long"), "set-buckets")
-    rivals = stored(cross_pairs(posts, f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"), "set-rivals")
-    joined = _verified(rivals, sets, percent).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    heads = found.where("signature IS NOT NULL").select("doc_id", F.first("doc_id").over(in_bucket).alias("near"), F.lit(1).alias("n"))
+    pairs = stored(found.where("near IS NOT NULL").select("doc_id", "near", "n").union(heads).where("doc_id <> near")
+                   .groupBy("doc_id", "near").agg(F.sum("n").alias("n")), "set-pairs")
+    points_of = points.select("digest", "first")
+    named = rows.where("doc_id IS NOT NULL").join(points_of, "digest").select("doc_id", "first").distinct()
+    distinct = (pairs.join(named, "doc_id").select(F.col("first").alias("b"), F.col("near").alias("doc_id"), "n")
+                .join(named, "doc_id").select(F.col("first").alias("a"), "b", "n").where("a <> b")
+                .groupBy("a", "b").agg(F.max("n").alias("n")))
+    distinct = stored(distinct, "set-met")
+    met = _likely(distinct, points, percent).select(F.col("b").alias("key"), F.col("a").alias("near"), "n")
+    wanted = distinct.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    written = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(), "set-texts")
+    posts = stored(written.mapInArrow(_posts(words, percent), "bucket long, key long, size long"), "set-buckets")
+    near = similar_groups(met, posts, f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)",
+                          lambda pairs: _verified(_likely(pairs, points, percent), written, words, percent), "set-links")
     # A document of several rows joins the sets of all of them.
     own = named.join(named.groupBy("doc_id").agg(F.min("first").alias("b")), "doc_id").select(F.col("first").alias("a"), "b")
-    whole = components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(joined)
-                       .union(own.where("a <> b")), "set-groups")
-    return (rows.join(points, "digest", "left").join(whole, F.col("first") == F.col("node"), "left")
+    whole = components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(own.where("a <> b")), "set-groups")
+    return (rows.join(points_of, "digest", "left").join(whole, F.col("first") == F.col("node"), "left")
             .select("doc_id", "size", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
                     .alias("component_id")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,7 @@ def pieces(text, space: re.Pattern, size: int = 1 << 20) -> Iterator:
 
 
 def cross_pairs(posts: DataFrame, condition: str) -> DataFrame:
-    """All pairs of keys that share a ``bucket`` but not a ``group``, as ``a``, ``b``, ``group_a``, ``group_b``.
+    """All pairs of keys that share a ``bucket`` but not a ``group``, as ``a``, ``b``, their groups and ``n``, the buckets they share.
 
     ``posts`` has ``bucket``, ``key``, ``group`` and whatever else ``condition``
     asks of a pair of its rows ``x`` and ``y``.  The keys of a bucket's largest
@@ -66,8 +66,51 @@ def cross_pairs(posts: DataFrame, condition: str) -> DataFrame:
     mixed = posts.join(largest, "bucket")
     return (mixed.where("group <> largest").alias("x").join(mixed.alias("y"), "bucket")
             .where("x.group <> y.group AND (y.group = y.largest OR x.key < y.key)").where(condition)
-            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"),
-                    F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b")).distinct())
+            .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.group").alias("group_a"),
+                     F.col("y.group").alias("group_b")).agg(F.count("*").alias("n")))
+
+
+def closest_groups(posts: DataFrame) -> DataFrame:
+    """For each group that shares buckets with a larger one, the pair ``a``, ``b`` of theirs that shares most."""
+    heads = (posts.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.min("key").alias("head")).groupBy("bucket")
+             .agg(F.max_by(F.struct("group", "head"), F.struct("n", "group")).alias("top"), F.count("*").alias("groups"))
+             .where("groups > 1").select("bucket", F.col("top.group").alias("of"), "top.head"))
+    return (posts.join(heads, "bucket").where("group <> of").groupBy("group", "of", "key", "head").agg(F.count("*").alias("n"))
+            .groupBy("group", "of").agg(F.max_by(F.struct("key", "head"), F.struct("n", "key", "head")).alias("best"))
+            .select(F.col("best.head").alias("a"), F.col("best.key").alias("b")))
+
+
+def similar_groups(met: DataFrame, posts: DataFrame, condition: str, verified: Callable[[DataFrame], DataFrame],
+                   name: str) -> DataFrame:
+    """Components (``node``, ``component``) of all ``verified`` pairs of keys that share a bucket.
+
+    ``met`` has each ``key`` with the first one of its buckets (``near``), and in
+    how many (``n``); ``posts`` as :func:`cross_pairs` takes them, without groups.
+    Comparing each key with the one it met most often, and then each group so
+    made with the largest one it meets, joins most copies with as many
+    comparisons as there are keys.  What is then still apart is paired; of two
+    groups the closest pair is compared first, and the others only if that
+    doesn't join them.  So the copies of one text are never all compared.
+    """
+    def grouped(near: DataFrame) -> DataFrame:
+        return posts.join(near, F.col("key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "key")).drop(
+            "node", "component")
+
+    def joined(near: DataFrame, pairs: DataFrame) -> DataFrame:
+        return components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+            verified(pairs).select("a", "b")), name)
+
+    first = met.groupBy("key").agg(F.max_by("near", F.struct("n", -F.col("near"))).alias("a")).select("a", F.col("key").alias("b"))
+    near = components(verified(first), name)
+    near = joined(near, closest_groups(grouped(near)))
+    rivals = stored(cross_pairs(grouped(near), condition), f"{name}-rivals")
+    groups = [F.least("group_a", "group_b"), F.greatest("group_a", "group_b")]
+    closest = rivals.groupBy(*groups).agg(F.max_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("best")).select("best.*")
+    near = joined(near, closest)
+    of = near.select("node", "component")
+    apart = (rivals.join(of.toDF("group_a", "now_a"), "group_a", "left").join(of.toDF("group_b", "now_b"), "group_b", "left")
+             .where("coalesce(now_a, group_a) <> coalesce(now_b, group_b)").select("a", "b"))
+    return joined(near, apart)
 
 
 def components(links: DataFrame, name: str = "components") -> DataFrame:
