@@ -23,7 +23,8 @@ ORDERINGS, DIMENSIONS, BITS, REACH = 4, 6, 10, 100
 # Queries broadcast at once (about 5 MB at 64 dimensions); more of them take more scans.
 QUERY_BLOCK = 10_000
 SCAN_ROWS = 2_048
-ROUNDING = 1e-9
+# Two ways to add up a product differ by less than this share of both vectors' lengths.
+ROUNDING = 1e-12
 FOUND = "query_id long, vec_id long, score double"
 VALID = ("embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND "
          "abs(x) < double('Infinity')) AND exists(embedding, x -> x <> 0)")
@@ -120,11 +121,13 @@ def _scan(shared, k: int) -> Callable:
     """Every row of a block that reaches a query's bar, at most the ``k`` best of each task's block."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, queries, bars = shared.value
+        lengths = np.linalg.norm(queries, axis=1)
         for batch in batches:
             for start in range(0, len(batch), SCAN_ROWS):
                 part = batch.slice(start, SCAN_ROWS)
                 ids, vectors = part.column("vec_id").to_numpy(), matrix(part.column("embedding"))
-                passing = queries @ vectors.T >= bars[:, None] - ROUNDING
+                slack = ROUNDING * lengths[:, None] * np.linalg.norm(vectors, axis=1)
+                passing = queries @ vectors.T >= bars[:, None] - slack
                 at = np.flatnonzero(passing.any(1))
                 yield _rows([int(query_ids[q]) for q in at],
                             [best(queries[q], query_ids[q], ids[passing[q]], vectors[passing[q]], k) for q in at])
@@ -169,5 +172,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20) -> DataFrame:
             shared = spark.sparkContext.broadcast((
                 np.array([r.vec_id for r in part]), np.array([r.embedding for r in part], np.float64),
                 np.array([-np.inf if r.bar is None else r.bar for r in part])))
-            found = found.union(rows.select("vec_id", "embedding").mapInArrow(_scan(shared, k), FOUND))
+            # Stored at once, so that only one block of queries is held at a time.
+            found = found.union(stored(rows.select("vec_id", "embedding").mapInArrow(_scan(shared, k), FOUND), "scanned-vectors"))
+            shared.destroy()
     return _top(found, k).select("query_id", "rank", "vec_id", "score")

@@ -198,6 +198,18 @@ def test_nearest_equals_brute_force(spark):
     assert neighbours.nearest(df.limit(0), "vec_id = 0").count() == 0
 
 
+def test_copies_of_long_vectors_tie(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 3)  # several scans
+    rng = np.random.default_rng(8)
+    vectors = 3000 * rng.normal(size=(12, 32))[rng.integers(0, 12, 300)]
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df.repartition(4), "vec_id % 20 = 0", 10).orderBy("query_id", "rank").collect()
+    for query in range(0, 300, 20):
+        scores = (vectors * vectors[query]).sum(1)
+        order = [int(k) for k in np.lexsort((np.arange(300), -scores)) if k != query][:10]
+        assert [r.vec_id for r in found if r.query_id == query] == order
+
+
 def test_hilbert_keys_step_by_one():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     path = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
