@@ -72,8 +72,3 @@ def parse_int32(col: Column) -> Column:
     """
     ascii_text = F.translate(col, _DIGITS_FROM, _DIGITS_TO)
     return F.when(ascii_text.rlike(_INT_TEXT), ascii_text.try_cast("int"))
-
-
-def digit_table_size() -> int:
-    """Number of non-ASCII decimal digits recognised (for diagnostics)."""
-    return len(_DIGITS_FROM)

@@ -14,7 +14,7 @@ search.  Rows equal in the key always share a range.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rill.session import default_parallelism
@@ -43,3 +43,17 @@ def with_order_bucket(rows: DataFrame, key: Column, ranges: int | None = None) -
     keyed = rows.withColumn("_order_key", F.coalesce(key.cast("double"), F.lit(float("-inf"))))
     bucketizer = Bucketizer(splits=splits, inputCol="_order_key", outputCol=BUCKET)
     return bucketizer.transform(keyed).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_order_key")
+
+
+def numbered(rows: DataFrame, order_by: tuple[str, ...], name: str = "position") -> DataFrame:
+    """Number all rows from 1 in the order of some columns, the first a timestamp; equal rows in any order.
+
+    Each range of the leading column is numbered by itself, after as many rows
+    as the ranges before it hold.  The joined table has one row per range.
+    """
+    ranged = with_order_bucket(rows, F.unix_micros(order_by[0]))
+    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(BUCKET).count().select(BUCKET, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order_by))
+    return (ranged.withColumn("_number", number).join(F.broadcast(before), BUCKET)
+            .withColumn(name, F.col("_before") + F.col("_number")).drop(BUCKET, "_before", "_number"))

@@ -38,10 +38,6 @@ def counted(time_col: str = "ts"):
     return (F.col("parse_status") != F.lit(REJECT)) & F.col(time_col).isNotNull()
 
 
-def download_rows(parsed: DataFrame, time_col: str = "ts") -> DataFrame:
-    """Parsed rows that take part in the counts, as a filtered table."""
-    return parsed.where(counted(time_col))
-
 
 def outcome_counts(parsed: DataFrame, size: str = "10 seconds", time_policy: str = "first",
                    time_col: str = "ts", partitions: int | None = None, seq_ties: str = "copies",

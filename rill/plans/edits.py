@@ -65,10 +65,6 @@ def edit_feed_parse(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*TYPED_COLUMNS)
 
 
-def feed_totals(spark: SparkSession, root: str, size: str = EDIT_WINDOW) -> DataFrame:
-    """Per-user totals from the ok messages of the JSON feed."""
-    return windows.edit_totals(edit_feed.feed_edits(edit_feed.parse_edit_feed(read_lines(spark, root, FEED))), size)
-
 
 def editor_sessions(spark: SparkSession, root: str) -> DataFrame:
     return editors.editor_sessions(read_edits(spark, root))

@@ -38,13 +38,16 @@ def load_downloads(lines: DataFrame, table: str, run: str) -> None:
     spark.createDataFrame([], DOWNLOAD_SCHEMA).write.mode("append").partitionBy("day").parquet(table)
     there = spark.read.schema(DOWNLOAD_SCHEMA).parquet(table).select("day", "seq")
     ok = parsed.where(F.col("parse_status") == OK)
-    ok.dropDuplicates(["seq"]).join(there, ["day", "seq"], "left_anti").select(*traffic.DOWNLOAD).write.mode(
-        "append").partitionBy("day").parquet(table)
+    new = ok.dropDuplicates(["seq"]).join(there, ["day", "seq"], "left_anti").select(*traffic.DOWNLOAD)
+    new.write.partitionBy("day").parquet(f"{run}/new")
+    new = spark.read.schema(DOWNLOAD_SCHEMA).parquet(f"{run}/new")
+    new.select(*traffic.DOWNLOAD).write.mode("append").partitionBy("day").parquet(table)
     status = F.col("parse_status")
     (parsed.groupBy("day").agg(
-        F.count("*").alias("read"), F.count_distinct(F.when(status == OK, F.col("seq"))).alias("loaded"),
-        F.count_if(status == OK).alias("_ok"), F.count_if(status == SENTINEL).alias("sentinel"),
+        F.count("*").alias("read"), F.count_if(status == OK).alias("_ok"), F.count_if(status == SENTINEL).alias("sentinel"),
         F.count_if(status == REJECT).alias("rejected"))
+     .join(new.groupBy(F.col("day").alias("_day")).agg(F.count("*").alias("_new")), F.col("day").eqNullSafe(F.col("_day")), "left")
+     .withColumn("loaded", F.coalesce("_new", F.lit(0)))
      .select("day", "read", "loaded", (F.col("_ok") - F.col("loaded")).alias("repeated"), "sentinel", "rejected")
      .write.json(f"{run}/report"))
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +41,19 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_console(rows: DataFrame) -> None:
-    """Print every row to standard output, holding one partition at a time."""
-    for row in rows.toLocalIterator():
-        print(*row, sep="\t", flush=True)
+    """Print every row, tab-separated, in the task that holds it.
+
+    The driver receives no rows.  A local session shows them in its terminal, a
+    cluster in its executors' logs.
+    """
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # One write for each batch, so that the lines of different tasks don't mix.
+            sys.stdout.write("".join("\t".join(map(str, row.values())) + "\n" for row in batch.to_pylist()))
+            sys.stdout.flush()
+            yield batch.slice(0, 0)
+
+    rows.mapInArrow(show, rows.schema).write.format("noop").mode("append").save()
 
 
 def write_topic(lines: DataFrame, topic: str, brokers: str | None = None, folder: str | None = None) -> str:

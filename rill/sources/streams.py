@@ -3,8 +3,8 @@
 A landed feed is a folder of Parquet files; ``stream_table`` reads the files
 matching one table name as a stream, so the same folder serves batch replays
 and continuous jobs.  ``stream_kafka_lines`` reads a topic into the line
-schema, using the record timestamp as arrival time and, with the offset, as
-the arrival order.
+schema, with the record timestamp as arrival time and each record's place in
+its partition.
 """
 
 from __future__ import annotations
@@ -76,13 +76,13 @@ def stream_kafka_lines(spark: SparkSession, brokers: str, topic: str,
 def record_lines(records: DataFrame) -> DataFrame:
     """Topic records (``value``, ``timestamp``, ``offset``) in the line schema.
 
-    Across partitions a topic has no other order than the record time, so the
-    arrival number is that time in milliseconds followed by the low bits of the
-    offset, which order the records of one millisecond.
+    A topic's records are ordered by time, then ``partition``, then ``offset``,
+    which are returned as well.  ``seq`` follows the time alone: it orders the
+    records for whatever depends on their times, but not those of one millisecond.
     """
     number = F.shiftleft(F.unix_millis("timestamp"), OFFSET_BITS) + F.col("offset") % (1 << OFFSET_BITS)
     return records.select(number.alias("seq"), F.col("timestamp").alias("ingest_ts"),
-                          F.col("value").cast("string").alias("value"))
+                          F.col("value").cast("string").alias("value"), "partition", "offset")
 
 
 # With 41 bits for the milliseconds this fills a positive long until 2039.

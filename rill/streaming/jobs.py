@@ -237,8 +237,8 @@ def fan_out_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     paths = _paths(spark, "fan-out")
     fan_out.fan_out_writer(paths.out("text"), "counts", paths.out("topics"))(batch_downloads.counts_json(spark, root), 0)
-    text = read_text_folder(spark, paths.out("text")).select(F.lit("text").alias("sink"), "value")
-    topic = read_topic_folder(spark, f"{paths.out('topics')}/counts").select(F.lit("topic").alias("sink"), "value")
+    text = fan_out.delivered(spark, paths.out("text")).select(F.lit("text").alias("sink"), "value")
+    topic = fan_out.delivered(spark, f"{paths.out('topics')}/counts", "json").select(F.lit("topic").alias("sink"), "value")
     return text.unionByName(topic)
 
 
@@ -265,7 +265,8 @@ def stream_sequence(spark: SparkSession, root: str) -> DataFrame:
 def sequence_detector_queries(lines: DataFrame, paths: RunPaths, every: str | None = None) -> list[StreamingQuery]:
     """Quarantine rejects and write labels: once over what the source holds, or ``every`` interval until stopped."""
     rejects = run(tokens.token_rejects(lines), paths.out("quarantine"), paths.checkpoint("quarantine"), every=every)
-    labels = sequence.start_detector(tokens.parse_tokens(lines), paths.out("detector"), paths.checkpoint("labels"),
+    place = tuple(c for c in ("partition", "offset") if c in lines.columns)
+    labels = sequence.start_detector(tokens.parse_tokens(lines, keep=place), paths.out("detector"), paths.checkpoint("labels"),
                                      text=True, every=every)
     if not every:
         labels.awaitTermination()
@@ -338,6 +339,8 @@ def edit_volume_idle_close(spark: SparkSession, root: str) -> DataFrame:
 def edit_volume_service(edits: DataFrame, paths: RunPaths, every: str = "1 second") -> StreamingQuery:
     """Edit volume by the clock, until stopped: ``(user,total)`` lines to the ``totals`` folder and the console.
 
+    Read the folder with :func:`rill.streaming.fan_out.delivered`.
+
     An edit is timed when it is taken up.  A beat each second keeps the
     watermark 2 s behind the clock, so windows close while no edit comes.
     """

@@ -24,17 +24,22 @@ from rill.schemas import OK
 from rill.streaming.aggregates import SEQUENCE_DELAY
 from rill.streaming.runner import committed, trigger
 
-EVENT = "ts timestamp, seq long, line string, is_first boolean, is_second boolean, value int"
+EVENT = "ts timestamp, part int, seq long, line string, is_first boolean, is_second boolean, value int"
 CLOCK = f"attempt string, latest long, last struct<{EVENT}>"
 COLUMNS = [c.split()[0] for c in EVENT.split(", ")]
 MATCH_COLUMNS = ("first_seq", "second_seq", "ts", "result")
 
 
 def events(tokens: DataFrame, first_type: str = "a", second_type: str = "b", line: str | None = None) -> DataFrame:
-    """Parsed tokens as ``EVENT`` rows; all of them take a place in the order."""
+    """Parsed tokens as ``EVENT`` rows; all of them take a place in the order.
+
+    Records of a topic are ordered by time, partition and offset, stored lines by time and arrival number.
+    """
+    of_topic = "offset" in tokens.columns
+    part, seq = (F.col("partition"), F.col("offset")) if of_topic else (F.lit(0), F.col("seq"))
     ok = F.col("parse_status") == F.lit(OK)
     return tokens.where("ts IS NOT NULL").select(
-        "ts", "seq", (F.col(line) if line else F.lit(None).cast("string")).alias("line"),
+        "ts", part.alias("part"), seq.alias("seq"), (F.col(line) if line else F.lit(None).cast("string")).alias("line"),
         F.coalesce(ok & (F.col("event_type") == first_type), F.lit(False)).alias("is_first"),
         F.coalesce(ok & (F.col("event_type") == second_type), F.lit(False)).alias("is_second"), "value")
 
@@ -61,7 +66,7 @@ def match_batches(folder: str, types: tuple[str, str], delay: str, text: bool):
             last = ready.agg(F.max(F.struct(*COLUMNS))).first()[0] or (before and before.last)
             if before and before.last:
                 ready = ready.unionByName(spark.createDataFrame([before.last], EVENT))
-            pairs = adjacent_pairs(ready, F.col("is_first"), F.col("is_second"), ("ts", "seq", "line"))
+            pairs = adjacent_pairs(ready, F.col("is_first"), F.col("is_second"), ("ts", "part", "seq", "line"))
             label = F.concat(F.lit(types[0]), F.col("first_value").cast("string"),
                              F.lit(types[1]), F.col("second_value").cast("string"))
             out = f"{folder}/matches/batch={batch_id}/attempt={attempt}"
