@@ -1,5 +1,9 @@
 """Every row moves the watermark, and sinks show every row.  The feeds are made up for the tests."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 from rill import schemas
 from rill.operators import parse_edit_feed
 from rill.session import run_dir
@@ -27,10 +31,17 @@ def test_reject_closes_earlier_windows_of_the_monitor(spark):
         assert {r.output for r in jobs.monitor_outputs(spark, paths).collect()} == outputs
 
 
-def test_console_prints_every_row_where_it_lies(spark, capfd):
-    write_console(spark.range(50).selectExpr("concat('row ', id)"))
-    shown = "".join(capfd.readouterr()).splitlines()  # Spark shows what its tasks print on the error stream
-    assert sorted(line for line in shown if line.startswith("row")) == sorted(f"row {k}" for k in range(50))
+def test_console_prints_every_row_where_it_lies():
+    """In a session of its own, whose tasks print to a stream that can be read."""
+    job = """
+from rill.session import build_session
+from rill.sinks.batch import write_console
+write_console(build_session("local[2]").range(50).selectExpr("concat('row ', id)", "id % 2"))
+"""
+    done = subprocess.run([sys.executable, "-c", job], capture_output=True, text=True, timeout=300,
+                          cwd=Path(__file__).resolve().parent.parent)
+    shown = [line for line in (done.stdout + done.stderr).splitlines() if line.startswith("row")]
+    assert sorted(shown) == sorted(f"row {k}\t{k % 2}" for k in range(50)), done.stderr[-2000:]
 
 
 def test_message_with_an_impossible_time_is_rejected(spark):
