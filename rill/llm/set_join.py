@@ -28,7 +28,7 @@ PARTS = 2
 # Partitions beyond the least number.  A set with more than so many partitions that a signature finds
 # empty also sends its empty signatures, which are shared by many; others need not.
 SPARE = 3
-FOUND = "signature long, doc_id long, near long, n long, size long, digest binary, bits binary"
+FOUND = "signature long, doc_id long, size long, digest binary, bits binary"
 
 
 def word_sets(texts: Iterator[bytes], words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -121,58 +121,39 @@ def _data(column: pa.Array) -> Iterator[bytes]:
 
 
 def _columns(**columns) -> pa.RecordBatch:
-    kinds = {"signature": pa.int64(), "doc_id": pa.int64(), "near": pa.int64(), "n": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "bits": pa.binary()}
+    kinds = {"signature": pa.int64(), "doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "bits": pa.binary()}
     length = max(map(len, columns.values()), default=0)
     return pa.record_batch({name: pa.array(columns[name], kind) if name in columns else pa.nulls(length, kind)
                             for name, kind in kinds.items()})
 
 
 def _describe(words: int, percent: int):
-    """For each document a row with the size and digest of its set, and rows with its signatures.
+    """For each document a row with the size, digest and bit map of its set, and rows with its signatures.
 
-    Of the documents of a batch that share a signature only the first sends it
-    on; the others are noted as ``near`` it.  So the copies of one text are few
-    before they meet.
+    Of the documents of a batch with equal sets only the smallest sends signatures.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, digests = batch.column("doc_id").to_pylist(), np.zeros(len(batch), np.int64), [b""] * len(batch)
-            maps = [b""] * len(batch)
-            keys, of = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            ids, sizes = batch.column("doc_id").to_pylist(), np.zeros(len(batch), np.int64)
+            digests, maps, first = [b""] * len(batch), [b""] * len(batch), {}
             for text, features in word_sets(_data(batch.column("text")), words):
                 sizes[text] = len(features)
                 # Two sums of independent functions of the features name the set.
-                digests[text] = np.array([features.sum(dtype=np.uint64), mixed(features).sum(dtype=np.uint64)]).tobytes()
-                maps[text] = bit_map(features)
+                digest = np.array([features.sum(dtype=np.uint64), mixed(features).sum(dtype=np.uint64)]).tobytes()
+                digests[text], maps[text] = digest, bit_map(features)
                 if ids[text] is not None:
-                    keys.append(signatures(features, percent))
-                    of.append(np.full(len(keys[-1]), ids[text]))
+                    known = first.get(digest)
+                    keys = known[1] if known else np.unique(signatures(features, percent))
+                    first[digest] = min(ids[text], known[0]) if known else ids[text], keys, len(features)
             yield _columns(doc_id=ids, size=sizes, digest=digests, bits=maps)
-            keys, of = np.concatenate(keys), np.concatenate(of)
-            order = np.lexsort((of, keys))
-            keys, of = keys[order], of[order]
-            if len(keys):
-                heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-                near = np.repeat(of[heads], np.diff(np.r_[heads, len(keys)]))
-                yield _columns(signature=keys[heads].view(np.int64), doc_id=of[heads])
-                pairs, n = np.unique(np.column_stack([of, near])[of != near], axis=0, return_counts=True)
-                yield _columns(doc_id=pairs[:, 0], near=pairs[:, 1], n=n)
+            if first:
+                own, keys, size = zip(*first.values())
+                n = [len(k) for k in keys]
+                yield _columns(signature=np.concatenate(keys).view(np.int64), doc_id=np.repeat(own, n), size=np.repeat(size, n))
 
     return describe
 
 
-def _posts(words: int, percent: int):
-    def posts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            for text, features in word_sets(_data(batch.column("text")), words):
-                keys = np.unique(signatures(features, percent)).view(np.int64)
-                yield pa.record_batch([pa.array(keys), *(pa.array(np.full(len(keys), value)) for value in (ids[text], len(features)))],
-                                      ["bucket", "key", "size"])
-
-    return posts
-
-
 def _likely(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b`` and other columns) whose sizes and bit maps allow them to be similar enough."""
     @F.arrow_udf("boolean")
@@ -219,22 +200,20 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     points = stored(rows.where("size > 0 AND doc_id IS NOT NULL")
                     .groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("bits").alias("bits")),
                     "set-points")
-    in_bucket = Window.partitionBy("signature").orderBy("doc_id")
-    heads = found.where("signature IS NOT NULL").select("doc_id", F.first("doc_id").over(in_bucket).alias("near"), F.lit(1).alias("n"))
-    pairs = stored(found.where("near IS NOT NULL").select("doc_id", "near", "n").union(heads).where("doc_id <> near")
-                   .groupBy("doc_id", "near").agg(F.sum("n").alias("n")), "set-pairs")
     points_of = points.select("digest", "first")
-    named = rows.where("doc_id IS NOT NULL").join(points_of, "digest").select("doc_id", "first").distinct()
-    distinct = (pairs.join(named, "doc_id").select(F.col("first").alias("b"), F.col("near").alias("doc_id"), "n")
-                .join(named, "doc_id").select(F.col("first").alias("a"), "b", "n").where("a <> b")
-                .groupBy("a", "b").agg(F.max("n").alias("n")))
-    distinct = stored(distinct, "set-met")
-    met = _likely(distinct, points, percent).select(F.col("b").alias("key"), F.col("a").alias("near"), "n")
-    wanted = distinct.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    written = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(), "set-texts")
-    posts = stored(written.mapInArrow(_posts(words, percent), "bucket long, key long, size long"), "set-buckets")
-    near = similar_groups(met, posts, f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)",
+    # What no other document sends is left out before anything is joined; the smallest of equal sets stands for all.
+    in_bucket = Window.partitionBy("bucket").orderBy("key")
+    shared = (found.where("signature IS NOT NULL").select(F.col("signature").alias("bucket"), F.col("doc_id").alias("key"), "size")
+              .select("*", F.first("key").over(in_bucket).alias("near"), F.lead("key").over(in_bucket).alias("next"))
+              .where("near <> key OR next IS NOT NULL").drop("next"))
+    posts = stored(shared.join(points.select(F.col("first").alias("key")).distinct(), "key", "left_semi"), "set-buckets")
+    met = posts.where("key <> near").groupBy(F.col("key").alias("b"), F.col("near").alias("a")).agg(F.count("*").alias("n"))
+    likely = stored(_likely(met, points, percent).select(F.col("b").alias("key"), F.col("a").alias("near"), "n"), "set-pairs")
+    written = stored(documents.select("doc_id", "text").join(posts.select(F.col("key").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                     .dropDuplicates(), "set-texts")
+    near = similar_groups(likely, posts.drop("near"), f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)",
                           lambda pairs: _verified(_likely(pairs, points, percent), written, words, percent), "set-links")
+    named = rows.where("doc_id IS NOT NULL").join(points_of, "digest").select("doc_id", "first").distinct()
     # A document of several rows joins the sets of all of them.
     own = named.join(named.groupBy("doc_id").agg(F.min("first").alias("b")), "doc_id").select(F.col("first").alias("a"), "b")
     whole = components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(own.where("a <> b")), "set-groups")
