@@ -127,7 +127,8 @@ def quality_scores(documents: DataFrame, trusted: DataFrame) -> DataFrame:
         n = rows.count()
         if n > FIT_ROWS:  # chosen by hash, so a rerun fits the same rows
             rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(n)) < FIT_ROWS)
-        return np.array([r[0] for r in rows.select("features").collect()], np.float64).reshape(-1, WIDTH)
+        found = rows.select("features").toArrow()["features"].combine_chunks()
+        return found.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, WIDTH)
 
     positive = sample(described.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi"))
     if not len(positive):
