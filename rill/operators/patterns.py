@@ -20,14 +20,12 @@ window partition is safe even for the hottest package.
 ``adjacent_pairs`` finds a first event immediately followed by a second one in
 one global order.  A global ``lead`` would run in a single task, so the rows
 are cut into contiguous ranges of the order instead: each task pairs
-neighbours inside its ranges (vectorised with numpy), and only the first and
-last row of each range are compared across range boundaries.
+neighbours inside its ranges, and only the first and last row of each range
+are compared across range boundaries.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,33 +118,6 @@ def outages(counts: DataFrame) -> DataFrame:
 
 # --- adjacent pairs in one global order ------------------------------------
 
-_PAIR_SCHEMA = "first_seq long, second_seq long, ts timestamp, first_value int, second_value int"
-
-
-def _pairs_in_ranges(batches):
-    """Neighbouring rows within each order range of a partition (rows sorted by range, then order)."""
-    carry = None  # last row of the previous batch in this partition
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if len(pdf) == 0:
-            continue
-        bucket = pdf["_bucket"].to_numpy()
-        is_first = pdf["_is_first"].to_numpy(dtype=bool)
-        is_second = pdf["_is_second"].to_numpy(dtype=bool)
-        hit = np.flatnonzero(is_first[:-1] & is_second[1:] & (bucket[:-1] == bucket[1:]))
-        if len(hit):
-            nxt = hit + 1
-            yield pd.DataFrame({
-                "first_seq": pdf["seq"].to_numpy()[hit],
-                "second_seq": pdf["seq"].to_numpy()[nxt],
-                "ts": pdf["ts"].to_numpy()[nxt],
-                "first_value": pdf["value"].to_numpy()[hit],
-                "second_value": pdf["value"].to_numpy()[nxt],
-            })
-        carry = pdf.iloc[[-1]]
-
-
 def adjacent_pairs(events: DataFrame, first: Column, second: Column,
                    order_by: tuple[str, ...] = ("ts", "seq"), partitions: int | None = None) -> DataFrame:
     """Every row matching ``first`` whose very next row (in ``order_by``) matches ``second``.
@@ -159,32 +130,31 @@ def adjacent_pairs(events: DataFrame, first: Column, second: Column,
     The rows are cut into contiguous ranges of the leading order column (see
     ``rill.operators.ordered``); if ``events`` already carries the
     ``_order_bucket`` column (added before parsing, say), those ranges are used.
-    Each task pairs neighbours inside its ranges with numpy; the first and
-    last row of each range are then compared with the neighbouring range's.
+    One pass finds each row's successor within its range.  Only pairs and the
+    first and last row of each range go on; the latter meet in one small group,
+    where the last row of a range finds its successor in the next one.
     """
     if BUCKET not in events.columns:
         lead_col = F.col(order_by[0])
         key = F.unix_micros(lead_col) if dict(events.dtypes)[order_by[0]].startswith("timestamp") else lead_col
         events = with_order_bucket(events, key, partitions)
-    slim = events.select(F.col(BUCKET).alias("_bucket"), *order_by,
-                         *[c for c in ("seq", "ts", "value") if c not in order_by],
-                         F.coalesce(first, F.lit(False)).alias("_is_first"),
-                         F.coalesce(second, F.lit(False)).alias("_is_second"))
-    spread = slim.repartition(partitions, "_bucket") if partitions else slim.repartition("_bucket")
-    inner = spread.sortWithinPartitions("_bucket", *order_by).mapInPandas(_pairs_in_ranges, _PAIR_SCHEMA)
-
-    # One row per range: its first and last row, in the same order.  Ranges are
-    # a column of the rows, so this is an ordinary aggregate, partially combined
-    # before it moves; the stitch then orders one row per range.
-    edge = F.struct(*order_by, *[c for c in ("seq", "ts", "value") if c not in order_by], "_is_first", "_is_second")
-    edges = slim.groupBy("_bucket").agg(F.min(edge).alias("head"), F.max(edge).alias("tail"))
-    following = F.lead("head", 1).over(Window.orderBy("_bucket"))
-    across = (edges.select(F.col("tail"), following.alias("next"))
-              .where(F.col("tail._is_first") & F.col("next._is_second"))
-              .select(F.col("tail.seq").alias("first_seq"), F.col("next.seq").alias("second_seq"),
-                      F.col("next.ts").alias("ts"), F.col("tail.value").alias("first_value"),
-                      F.col("next.value").alias("second_value")))
-    return inner.unionByName(across)
+    row = F.struct("seq", "ts", "value", F.coalesce(second, F.lit(False)).alias("is_second"))
+    slim = events.select(BUCKET, *order_by, row.alias("_row"), F.coalesce(first, F.lit(False)).alias("_is_first"))
+    if partitions:
+        slim = slim.repartition(partitions, BUCKET)
+    in_range = Window.partitionBy(BUCKET).orderBy(*order_by)
+    placed = slim.select(BUCKET, "_row", "_is_first", F.lead("_row").over(in_range).alias("_next"),
+                         F.lag("_row").over(in_range).isNull().alias("_opens"))
+    closes = F.col("_next").isNull()
+    edge = F.col("_opens") | closes
+    kept = placed.where(edge | F.col("_is_first") & F.col("_next.is_second"))
+    # Ranges are numbered from 0, so -1 is free for the edges.
+    among_edges = Window.partitionBy(F.when(edge, F.lit(-1)).otherwise(F.col(BUCKET))).orderBy(BUCKET, closes)
+    following = kept.select("_row", "_is_first", F.when(closes, F.lead("_row").over(among_edges))
+                            .otherwise(F.col("_next")).alias("_next"))
+    return following.where(F.col("_is_first") & F.col("_next.is_second")).select(
+        F.col("_row.seq").alias("first_seq"), F.col("_next.seq").alias("second_seq"), F.col("_next.ts").alias("ts"),
+        F.col("_row.value").alias("first_value"), F.col("_next.value").alias("second_value"))
 
 
 def sequence_matches(tokens: DataFrame, first_type: str = "a", second_type: str = "b",

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,95 +102,36 @@ def mean_time_rollup(parsed: DataFrame, size: str = "1 minute", time_col: str =
 # --- pairwise folded time -------------------------------------------------
 #
 # Every row after the first applies f(t) = floor((t + x) / 2) to the running
-# time.  A run of m rows x1..xm therefore applies
-#     F(t) = floor((t + x1 + 2*x2 + ... + 2^(m-1)*xm) / 2^m),
-# and such functions compose: applying (c1, k1) then (c2, k2) is
-# (c1 + c2 * 2^k1, k1 + k2).  With times measured from the window start, t and
-# every x lie in [0, W).  Once 2^k >= W, F can only take two adjacent values
-# over [0, W), so it is stored as a step: F(t) = q + (t >= s).  Each row keeps
-# the step form a step: q' = floor((q + x) / 2), and the step survives only
-# when q + x is odd.  So any run of rows summarises to a few integers, exactly.
+# time.  With times measured from the window start, t and every x lie in [0, W).
+# A run of k rows x1..xk applies
+#     F(t) = floor((t + c) / 2^k),  c = x1 + 2*x2 + ... + 2^(k-1)*xk.
+# Once 2^k >= W, F takes at most two adjacent values, q = floor(c / 2^k) and
+# q + 1.  A further row keeps them apart only if q + x is odd.  So any run of
+# rows comes down to four numbers, exactly: c and k of its first rows, where q
+# ends after the others (low), and whether the values are still apart (apart):
+#     F(t) = low + apart * (floor((t + c) / 2^k) - floor(c / 2^k)).
 #
-# Rows are hash-partitioned by (package, window, seq chunk), where a chunk is a
-# fixed, contiguous range of 2^20 arrival numbers: a hot window is split over
-# several tasks instead of being collected into one list, and no sampling pass
-# over the input is needed (as range partitioning would).  Each task walks its
-# sorted rows once and emits one summary per (window, chunk) run; a final
-# group-by combines the few summaries of each window in seq order.  Chunks
-# cover disjoint seq ranges, so their summaries compose in chunk order.
-
-SEQ_CHUNK_BITS = 20
-
-SEGMENT_SCHEMA = ("package string, ws long, first_seq long, first_d long, value long, "
-                   "exact boolean, a long, b long, success long, failure long")
-
-
-def _segment_summaries(width_ms: int):
-    k_step = max(1, math.ceil(math.log2(width_ms)))
-
-    def run(batches):
-        state = None
-        chunk = None
-        out: list[tuple] = []
-
-        def emit(st):
-            out.append((st[0], st[1], st[2], st[3], st[4], st[5], st[6], st[7], st[8], st[9]))
-
-        for pdf in batches:
-            pk = pdf["package"].tolist()
-            ws = pdf["ws"].tolist()
-            ck = pdf["chunk"].tolist()
-            sq = pdf["seq"].tolist()
-            dd = pdf["d"].tolist()
-            su = pdf["success"].tolist()
-            fa = pdf["failure"].tolist()
-            keep = pdf["keep"].tolist()
-            for i in range(len(pk)):
-                if not keep[i]:
-                    continue
-                x = dd[i]
-                if state is None or pk[i] != state[0] or ws[i] != state[1] or ck[i] != chunk:
-                    if state is not None:
-                        emit(state)
-                    # [package, ws, first_seq, first_d, value, exact, a, b, success, failure]
-                    state = [pk[i], ws[i], sq[i], x, x, True, x, 1, su[i], fa[i]]
-                    chunk = ck[i]
-                    if k_step <= 1:
-                        state[5], state[6], state[7] = False, x >> 1, min((1 << 1) - (x & 1), width_ms)
-                    continue
-                state[4] = (state[4] + x) >> 1
-                if state[5]:
-                    k = state[7]
-                    c = state[6] + (x << k)
-                    k += 1
-                    if k >= k_step:
-                        rem = c & ((1 << k) - 1)
-                        state[5], state[6], state[7] = False, c >> k, min((1 << k) - rem, width_ms)
-                    else:
-                        state[6], state[7] = c, k
-                else:
-                    total = state[6] + x
-                    state[6] = total >> 1
-                    if not total & 1:
-                        state[7] = width_ms
-                state[8] += su[i]
-                state[9] += fa[i]
-            if out:
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
-                out = []
-        if state is not None:
-            emit(state)
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
-
-    return run
-
-
-# Applies the summaries of one window in seq order: the first gives the value,
-# each later one maps it through its exact form (c, k) or step form (q, s).
-_COMBINE_SEGMENTS = (
-    "aggregate(slice(segs, 2, size(segs)), segs[0].value, "
-    "(acc, s) -> IF(s.exact, shiftright(acc + s.a, CAST(s.b AS INT)), s.a + IF(acc >= s.b, 1L, 0L)))"
-)
+# Rows are grouped by package, window and a fixed range of arrival numbers, so
+# no list is longer than such a range, however hot the window.  The few runs of
+# each window are then applied in the order of their ranges.
+
+SEQ_CHUNK_BITS = 12
+
+
+def _folded(start, times):
+    """Where the time ``start`` ends after ``times``, and 1 if ``start + 1`` ends one later, otherwise 0."""
+    def step(state, x):
+        total = state["low"] + x
+        return F.struct(F.shiftright(total, 1).alias("low"), (state["apart"] * total.bitwiseAND(F.lit(1))).alias("apart"))
+
+    return F.aggregate(times, F.struct(start.alias("low"), F.lit(1).cast("long").alias("apart")), step)
+
+
+def _applied(time, run):
+    """The running ``time`` after a run; its first row starts the time if there is none yet."""
+    t = F.when(time.isNull(), run["first"]).otherwise(F.shiftright(time + run["first"], 1))
+    halved = F.call_function("shiftright", t + run["c"], run["k"]) - F.call_function("shiftright", run["c"], run["k"])
+    return run["low"] + run["apart"] * halved
 
 
 def pairwise_time_counts(rows: DataFrame, size: str = "10 seconds", time_col: str = "ts",
@@ -201,22 +141,31 @@ def pairwise_time_counts(rows: DataFrame, size: str = "10 seconds", time_col: st
     ``rows`` are parsed access-log rows; rejects and untimed rows are skipped.
     """
     width = interval_ms(size)
-    n = partitions
-    # Rejects travel with a flag and are skipped inside the task (see outcome_counts
-    # for why they are not filtered out here).
+    most = max(1, math.ceil(math.log2(width)))
+    # Rejects travel with a flag and are left out of the aggregates (see
+    # outcome_counts for why they are not filtered out here).
     staged = rows.select(
         "package", "seq", "success", "failure", counted(time_col).alias("keep"),
         F.unix_millis(F.window(time_col, size).start).alias("ws"),
         F.unix_millis(time_col).alias("_ms"),
-    ).select("package", "ws", "seq", (F.col("_ms") - F.col("ws")).alias("d"),
-             F.col("success").cast("long").alias("success"), F.col("failure").cast("long").alias("failure"),
-             "keep", F.shiftright("seq", SEQ_CHUNK_BITS).alias("chunk"))
-    keys = ["package", "ws", "chunk"]
-    partitioned = staged.repartition(n, *keys) if partitions else staged.repartition(*keys)
-    ordered = partitioned.sortWithinPartitions(*keys, "seq", "d")
-    segments = ordered.mapInPandas(_segment_summaries(width), SEGMENT_SCHEMA)
-    combined = segments.groupBy("package", "ws").agg(
-        F.sort_array(F.collect_list(F.struct("first_seq", "first_d", "value", "exact", "a", "b"))).alias("segs"),
+    )
+    keys = ["package", "ws", F.shiftright("seq", SEQ_CHUNK_BITS).alias("run")]
+    if partitions:
+        staged = staged.repartition(partitions, "package", "ws", F.shiftright("seq", SEQ_CHUNK_BITS))
+    kept = F.col("keep")
+    runs = staged.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(kept, F.struct("seq", (F.col("_ms") - F.col("ws")).alias("d"))))).alias("rows"),
+        F.sum(F.when(kept, F.col("success"))).cast("long").alias("success"),
+        F.sum(F.when(kept, F.col("failure"))).cast("long").alias("failure"),
+    ).where(F.size("rows") > 0).select("package", "ws", "run", "success", "failure", F.col("rows.d").alias("times"))
+    exact = runs.select("*", F.slice("times", 2, most).alias("_head")).select(
+        "*", F.size("_head").alias("k"),
+        F.aggregate(F.reverse("_head"), F.lit(0).cast("long"), lambda c, x: c * 2 + x).alias("c"))
+    rest = F.slice("times", most + 2, F.greatest(F.size("times"), F.lit(1)))
+    folded = exact.select("*", _folded(F.call_function("shiftright", F.col("c"), F.col("k")), rest).alias("_end"))
+    combined = folded.groupBy("package", "ws").agg(
+        F.sort_array(F.collect_list(F.struct("run", F.col("times")[0].alias("first"), "c", "k", "_end.low", "_end.apart")))
+        .alias("runs"),
         F.sum("success").alias("success"),
         F.sum("failure").alias("failure"),
     )
@@ -224,7 +173,7 @@ def pairwise_time_counts(rows: DataFrame, size: str = "10 seconds", time_col: st
         "package",
         F.timestamp_millis("ws").alias("window_start"),
         F.timestamp_millis(F.col("ws") + F.lit(width)).alias("window_end"),
-        (F.col("ws") + F.expr(_COMBINE_SEGMENTS)).alias("time_ms"),
+        (F.col("ws") + F.aggregate("runs", F.lit(None).cast("long"), _applied)).alias("time_ms"),
         "success", "failure",
     )
 

@@ -36,3 +36,13 @@ def test_scans_read_only_needed_columns(spark, data_root):
     text = plan(edits.edit_bytes_per_user(spark, os.path.join(data_root, "sf0.001")))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
     assert scans and all("summary" not in line and "title" not in line for line in scans)
+
+
+def test_sequence_reads_and_parses_the_feed_once(spark, data_root):
+    text = plan(tokens.sequence_a_then_b(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("FileScan") == 1 and "InPandas" not in text
+
+
+def test_pairwise_time_stays_out_of_python(spark, data_root):
+    text = plan(downloads.download_counts_pairwise(spark, os.path.join(data_root, "sf0.001")))
+    assert "InPandas" not in text and "InArrow" not in text

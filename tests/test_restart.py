@@ -79,7 +79,8 @@ def test_edit_volume_restart_keeps_open_window_sums(spark):
 def test_stream_pairwise_time_composes_across_batches_and_chunks(spark):
     import random
 
-    from rill.operators.windows import SEQ_CHUNK_BITS, pairwise_fold_reference
+    from rill.operators.windows import pairwise_fold_reference
+    from rill.streaming.processors import CHUNK_BITS
     from rill.streaming import processors
     from rill.operators import parse_access_log
     from rill.streaming.runner import run
@@ -88,9 +89,9 @@ def test_stream_pairwise_time_composes_across_batches_and_chunks(spark):
     # Made-up feed: one window's rows spread over three micro-batches and many seq chunks,
     # then a far later row that closes it.
     times = [rng.randrange(10_000) for _ in range(90)]
-    feed = [((i << (SEQ_CHUNK_BITS - 3)) + 1, t, log_line(status=rng.choice(["200", "404"]), target="/apk/p.apk"))
+    feed = [((i << (CHUNK_BITS - 3)) + 1, t, log_line(status=rng.choice(["200", "404"]), target="/apk/p.apk"))
             for i, t in enumerate(times)]
-    closer = [((200 << SEQ_CHUNK_BITS), 60_000, log_line(target="/apk/p.apk"))]
+    closer = [((200 << CHUNK_BITS), 60_000, log_line(target="/apk/p.apk"))]
     paths = jobs.RunPaths(run_dir(spark, "pairwise-compose-test"))
     landing = paths.out("landing")
     for i, part in enumerate([feed[:30], feed[30:60], feed[60:] + closer]):
