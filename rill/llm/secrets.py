@@ -2,8 +2,10 @@
 
 ``assign``, ``access`` and ``hex`` spans are reported as the patterns find
 them.  ``key`` and ``jwt`` spans are reported only if the decoded bytes parse:
-as a DER structure whose nested lengths all agree, as length-prefixed SSH key
-fields, or as a signed token whose header names its algorithm.
+as a DER private key whose nested lengths all agree, as the length-prefixed
+fields of an SSH private key, or as a signed token whose header names its
+algorithm.  Public keys and certificates have the same encodings and are no
+secrets; they are recognised and passed over.
 """
 
 from __future__ import annotations
@@ -25,15 +27,19 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# In base64 a DER sequence begins with M, an SSH key blob with AAAA and an SSH
-# private key with b3Blbn.  Key text may be broken into lines.
-BASE64 = re.compile(r"(?:M[A-P]|AAAA|b3Blbn)[A-Za-z0-9+/_-]{20,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
-JWT = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# Key text may be broken into lines.  A run of them is matched once, however many
+# keys it holds.  In base64 a DER sequence begins with M, an SSH key blob with
+# AAAA and an SSH private key with b3Blbn.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}+(?:\r?\n[A-Za-z0-9+/_-]++)*+={0,2}")
+KEY = re.compile(r"(?:M[A-P]|AAAA|b3Blbn)[A-Za-z0-9+/_-]{20}")
+# Each run of token characters, and the end of the two parts that may follow it.
+JWT = re.compile(r"[A-Za-z0-9_-]++(?:(?=\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+())|)")
 SSH_PRIVATE = b"openssh-key-v1\0"
 # Bytes of the shortest key text that the pattern finds; less would confirm keys by chance.
 LEAST_KEY = 16
 # Fields of the SSH public keys that have other than three.
 SSH_FIELDS = {b"ssh-ed25519": 2, b"ssh-ed448": 2, b"sk-ecdsa-sha2-nistp256@openssh.com": 4, b"ssh-dss": 5}
+STEP = 1 << 12  # characters of a key that are decoded at first
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -78,6 +84,18 @@ def is_der_key(data: bytes) -> bool:
     return all(tag != 0x30 or der_elements(content) is not None for tag, content in inner)
 
 
+def is_private(data: bytes) -> bool:
+    """Whether a key that :func:`is_der_key` or :func:`is_ssh_key` accepts is a private one.
+
+    A private key in DER begins with a version number, or is encrypted: an
+    algorithm and a string of bytes.
+    """
+    if data[:1] != b"\x30":
+        return data.startswith(SSH_PRIVATE)
+    inner = der_elements(der_elements(data)[0][1])
+    return inner[0][0] == 0x02 and len(inner[0][1]) == 1 or [tag for tag, _ in inner] == [0x30, 0x04]
+
+
 def is_ssh_key(data: bytes) -> bool:
     """Length-prefixed fields that begin with a key type or a cipher name and stay inside ``data``."""
     at = len(SSH_PRIVATE) if data.startswith(SSH_PRIVATE) else 0
@@ -113,24 +131,56 @@ def key_size(data: bytes) -> int:
     return at if not fields and at <= len(data) else 0
 
 
-def key_span(text: str) -> int:
-    """Length of the key that the base64 ``text`` begins with, 0 if there is none.
+def key_span(text: str, whole: bool = True) -> tuple[int, bool]:
+    """Length of the key that the base64 ``text`` begins with, 0 if there is none, and whether it is private.
 
     Key text without padding has no end of its own, and a pattern runs on into
-    the next line; the key's own lengths say where it ends.
+    the next line; the key's own lengths say where it ends.  A private SSH key
+    that breaks off takes the ``whole`` text.
     """
     signs = re.sub(r"[\r\n=]", "", text)
     data = from_base64(signs[:-1] if len(signs) % 4 == 1 else signs)
     size = key_size(data)
     if size < LEAST_KEY or not is_der_key(data[:size]) and not is_ssh_key(data[:size]):
-        return len(text) if is_ssh_key(data) else 0
+        return (len(text), True) if whole and data.startswith(SSH_PRIVATE) and is_ssh_key(data) else (0, False)
     left = -(-size * 4 // 3)
     for line in re.finditer(r"[^\r\n=]+", text):
         if left <= len(line[0]):
             end = line.start() + left
-            return end + len(re.match("=*", text[end:])[0])
+            return end + len(re.match("=*", text[end:])[0]), is_private(data[:size])
         left -= len(line[0])
-    return 0
+    return 0, False
+
+
+def private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key in base64.
+
+    A key is decoded in steps of doubled length until it is complete, so keys
+    that follow each other directly are not decoded again for each of them.
+    """
+    for run in BASE64.finditer(text):
+        at = run.start()
+        while m := KEY.search(text, at, run.end()):
+            start, end = m.start(), min(m.start() + STEP, run.end())
+            size, private = key_span(text[start:end], end == run.end())
+            while not size and end < run.end():
+                end = min(2 * end - start, run.end())
+                size, private = key_span(text[start:end], end == run.end())
+            if not size:
+                break
+            if private:
+                yield start, start + size
+            at = start + size
+
+
+def signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each signed token: a header, a dot, a payload, a dot and a signature."""
+    last = 0
+    for m in JWT.finditer(text):
+        if m[1] is not None and (start := text.find("eyJ", max(m.start(), last), m.end() - 1)) >= 0:
+            if is_signed_token(text[start:m.end()]):
+                last = m.end(1)
+                yield start, last
 
 
 def is_signed_token(header: str) -> bool:
@@ -148,15 +198,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     for m in HEX.finditer(text):
         found.append(("hex", *m.span()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
+        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_der_key(data := bytes.fromhex(m[0])) and is_private(data):
             found.append(("key", *m.span()))
-    at = 0
-    while m := BASE64.search(text, at):
-        size = key_span(m[0])
-        if size:
-            found.append(("key", m.start(), m.start() + size))
-        at = m.start() + size if size else m.end()
-    found += [("jwt", *m.span()) for m in JWT.finditer(text) if is_signed_token(m[1])]
+    found += [("key", *span) for span in private_keys(text)]
+    found += [("jwt", *span) for span in signed_tokens(text)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

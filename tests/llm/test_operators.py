@@ -1,15 +1,17 @@
 """The corpus operators on small invented tables, compared with plain recomputations."""
 
 import base64
+import hashlib
 import itertools
 import json
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rill.llm import (byte_bpe, decontaminate, licences, line_dedup, neighbours, quality, secrets, simhash, tables,
+from rill.llm import (byte_bpe, decontaminate, licences, line_dedup, neighbours, quality, reports, secrets, simhash, tables,
                       token_rollup, toxicity)
 
 DOC = "doc_id long, text string, score double, features string, words int"
@@ -256,7 +258,7 @@ def test_wrapped_licence_headers_are_found(spark):
 def test_secrets_are_confirmed_by_structure(spark):
     """All keys and tokens here are made up for the test."""
     number = b"\x02\x10" + bytes(range(16))
-    der = b"\x30" + bytes([2 * len(number)]) + 2 * number
+    der = b"\x30" + bytes([3 + 2 * len(number)]) + b"\x02\x01\x00" + 2 * number
     key = base64.b64encode(der).decode()
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
     token = f"{header}.e30x.c2ln"
@@ -284,9 +286,50 @@ def test_keys_end_where_their_own_lengths_say():
     public = base64.b64encode(field(b"ssh-ed25519") + field(bytes(range(32)))).decode()
     private = base64.b64encode(secrets.SSH_PRIVATE + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51)
                                + field(b"s" * 135)).decode()
-    for key in (public, private):
-        text = f"{key}\nssh-ed25519 {key}\n-----END"
-        assert [text[a:b] for kind, a, b in secrets.find_secrets(text) if kind == "key"] == [key, key]
+    for text, keys in ((f"{private}\n{private} {private}\n-----END", 3), (f"{public}\n{private}\nssh-ed25519 {public}\n-----END", 1)):
+        assert [text[a:b] for kind, a, b in secrets.find_secrets(text) if kind == "key"] == [private] * keys
+
+
+def test_public_keys_and_certificates_are_no_secrets():
+    """All structures here are made up for the test."""
+    def der(tag, *parts):
+        body = b"".join(parts)
+        return bytes([tag, len(body)]) + body
+
+    algorithm, number = der(0x30, der(0x06, b"*abc")), der(0x02, bytes(range(1, 21)))
+    public = [der(0x30, algorithm, der(0x03, bytes(30))), der(0x30, number, der(0x02, b"\1\0\1")),
+              der(0x30, der(0x30, number, algorithm), algorithm, der(0x03, bytes(30)))]
+    private = [der(0x30, algorithm, der(0x04, bytes(30))), der(0x30, der(0x02, b"\0"), algorithm, der(0x04, bytes(30)))]
+    for data, kinds in [(d, []) for d in public] + [(d, ["key"]) for d in private]:
+        assert secrets.is_der_key(data)
+        assert [kind for kind, *_ in secrets.find_secrets(base64.b64encode(data).decode())] == kinds
+
+
+def test_secrets_of_long_runs_take_linear_time():
+    # Made-up keys and token characters without end.
+    key = base64.b64encode(b"\x30\x2e\x02\x01\x00\x04\x29" + bytes(range(41))).decode().rstrip("=")
+    started = time.monotonic()
+    assert secrets.find_secrets("eyJ" * 350_000) == []
+    assert secrets.find_secrets("M" * 1_000_000) == []
+    found = secrets.find_secrets(f"{key}\n" * 10_000)
+    assert [(kind, a) for kind, a, _ in found] == [("key", k * (len(key) + 1)) for k in range(10_000)]
+    assert time.monotonic() - started < 30
+
+
+def test_secret_report_counts_and_digests(spark, tmp_path):
+    # Made-up credentials, a repeated id, odd texts and a column that clashes with one of the report's.
+    text = 'é token="abcdefghijkl" AKIA' + "Z9" * 8 + " 0123456789abcdef token=short"
+    docs = spark.createDataFrame([(1, text, "x"), (1, None, "y"), (2, "", "z"), (None, text * 2, None)],
+                                 "doc_id long, text string, spans string")
+    docs.write.parquet(f"{tmp_path}/full/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    rows = reports.document_secrets(spark, f"{tmp_path}/full").collect()
+    base = "assign:2:21,access:23:43,hex:44:60"
+    digest = {n: hashlib.sha256(spans.encode()).hexdigest() for n, spans in ((0, ""), (1, base))}
+    assert sorted((r.doc_id, r.n_assign, r.n_access, r.n_hex, r.base_sha256, r.spans) for r in rows if r.doc_id) == sorted([
+        (1, 1, 1, 1, digest[1], base), (1, 0, 0, 0, digest[0], ""), (2, 0, 0, 0, digest[0], "")])
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in rows if r.doc_id is None] == [(2, 2, 2)]
+    assert reports.document_secrets(spark, f"{tmp_path}/empty").count() == 0
 
 
 def test_deeply_nested_header_is_no_signed_token():
