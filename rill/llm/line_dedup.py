@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rill.llm.tables import similar_groups, stored, texts
+from rill.llm.tables import paired, similar_groups, stored, texts
 
 SHINGLE = 7
 SIMILAR = 0.8
@@ -175,8 +175,8 @@ def similar(pairs: DataFrame, written: DataFrame) -> DataFrame:
     def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([jaccard(*pair) for pair in zip(texts(a), texts(b))], pa.float64())
 
-    return (pairs.join(written.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(written.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
+    pairs, lines = paired(pairs, written.select("key", "line"), "line-compared")
+    return (pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
             .where(similarity("line_a", "line_b") >= SIMILAR).drop("line_a", "line_b"))
 
 

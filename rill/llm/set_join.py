@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rill.llm.tables import components, similar_groups, stored
+from rill.llm.tables import components, paired, similar_groups, stored
 from rill.llm.words import blocks, byte_kinds, mixed, sequences
 
 KINDS = byte_kinds(b" \t\n\x0b\x0c\r")
@@ -168,7 +168,7 @@ def _likely(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
             .where(allowed("bits_a", "bits_b", F.col("size_a") + F.col("size_b"))).drop("size_a", "size_b", "bits_a", "bits_b"))
 
 
-def _verified(pairs: DataFrame, written: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough.
 
     ``a`` may be in very many pairs; its text is joined last, so it isn't moved once for each.
@@ -179,8 +179,9 @@ def _verified(pairs: DataFrame, written: DataFrame, words: int, percent: int) ->
         of_a, of_b = (dict(word_sets(_data(column), words)) for column in (a, b))
         return pa.array([similar_enough(of_a.get(k, none), of_b.get(k, none), percent) for k in range(len(a))], pa.bool_())
 
-    return (pairs.join(written.select(F.col("doc_id").alias("b"), F.col("text").alias("of_b")), "b")
-            .join(written.select(F.col("doc_id").alias("a"), F.col("text").alias("of_a")), "a")
+    pairs, rows = paired(pairs, documents.select(F.col("doc_id").alias("key"), "text"), "set-compared")
+    written = stored(rows.dropDuplicates(), "set-texts")
+    return (pairs.join(written.toDF("b", "of_b"), "b").join(written.toDF("a", "of_a"), "a")
             .where(alike("of_a", "of_b")).select("a", "b"))
 
 
@@ -209,10 +210,8 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     posts = stored(shared.join(points.select(F.col("first").alias("key")).distinct(), "key", "left_semi"), "set-buckets")
     met = posts.where("key <> near").groupBy(F.col("key").alias("b"), F.col("near").alias("a")).agg(F.count("*").alias("n"))
     likely = stored(_likely(met, points, percent).select(F.col("b").alias("key"), F.col("a").alias("near"), "n"), "set-pairs")
-    written = stored(documents.select("doc_id", "text").join(posts.select(F.col("key").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                     .dropDuplicates(), "set-texts")
     near = similar_groups(likely, posts.drop("near"), f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)",
-                          lambda pairs: _verified(_likely(pairs, points, percent), written, words, percent), "set-links")
+                          lambda pairs: _verified(_likely(pairs, points, percent), documents, words, percent), "set-links")
     named = rows.where("doc_id IS NOT NULL").join(points_of, "digest").select("doc_id", "first").distinct()
     # A document of several rows joins the sets of all of them.
     own = named.join(named.groupBy("doc_id").agg(F.min("first").alias("b")), "doc_id").select(F.col("first").alias("a"), "b")

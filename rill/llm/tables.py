@@ -113,6 +113,17 @@ def similar_groups(met: DataFrame, posts: DataFrame, condition: str, verified: C
     return joined(near, apart)
 
 
+def paired(pairs: DataFrame, rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """``pairs`` (``a``, ``b``), and those of ``rows`` whose ``key`` they name.
+
+    Pairs and keys are stored first, so that Spark knows their size: few keys are
+    broadcast, and then only the rows they name are moved.
+    """
+    pairs = stored(pairs.select("a", "b").distinct(), name)
+    keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), f"{name}-keys")
+    return pairs, rows.join(keys, "key", "left_semi")
+
+
 def components(links: DataFrame, name: str = "components") -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``: long): each linked ``node`` and its ``component``.
 
