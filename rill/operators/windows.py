@@ -39,8 +39,7 @@ def counted(time_col: str = "ts"):
 
 
 def outcome_counts(parsed: DataFrame, size: str = "10 seconds", time_policy: str = "first",
-                   time_col: str = "ts", partitions: int | None = None, seq_ties: str = "copies",
-                   with_rows: bool = False) -> DataFrame:
+                   time_col: str = "ts", partitions: int | None = None, seq_ties: str = "copies") -> DataFrame:
     """Per package and window: ``package, window_start, window_end, time_ms, success, failure``.
 
     ``parsed`` is the output of ``parse_access_log``; rejects are skipped here.
@@ -53,9 +52,8 @@ def outcome_counts(parsed: DataFrame, size: str = "10 seconds", time_policy: str
     sort-based aggregation.
 
     Rejects are left out with conditional aggregates and a filter on the
-    aggregated row count (returned as ``rows`` if ``with_rows``), rather than a filter before the aggregation: a
-    filter on the parse status would be pushed below the parser's projections
-    into the scan, where Catalyst inlines the whole parser into the predicate.
+    aggregated row count, rather than a filter before the aggregation: a filter
+    on the parse status would be pushed below the parser's projections into the scan, where Catalyst inlines the whole parser into the predicate.
     """
     if time_policy not in TIME_POLICIES:
         raise ValueError(f"time_policy must be one of {TIME_POLICIES}")
@@ -83,8 +81,7 @@ def outcome_counts(parsed: DataFrame, size: str = "10 seconds", time_policy: str
     )
     return out.where(F.col("_rows") > 0).select(
         "package", F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"), "time_ms", "success", "failure",
-        *([F.col("_rows").alias("rows")] if with_rows else []))
+        F.col("window.end").alias("window_end"), "time_ms", "success", "failure")
 
 
 def _floor_div(num, den):

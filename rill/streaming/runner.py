@@ -19,8 +19,18 @@ def ensure_state_store(spark: SparkSession) -> None:
 
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a finished write is in the folder, on whatever file system it lies."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run wrote itself."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:

@@ -2,12 +2,8 @@
 
 Each micro-batch runs the distributed batch operator over the events that the
 watermark has passed.  Between batches only the events ahead of the watermark
-(``held``) and one ``clock`` row, with the largest time and the last released
-event, are kept, as small tables under the state folder.
-
-A batch writes its matches and held events under a new ``attempt`` and counts
-from the moment its clock row is there.  A batch that is run again after a
-failure so neither loses nor repeats a match, and no file is ever replaced.
+and one row with the largest time and the last released event are carried on;
+:mod:`rill.streaming.carried` says how.
 """
 
 from __future__ import annotations
@@ -22,10 +18,11 @@ from rill.functions.time import interval_ms
 from rill.operators.patterns import adjacent_pairs
 from rill.schemas import OK
 from rill.streaming.aggregates import SEQUENCE_DELAY
-from rill.streaming.runner import committed, trigger
+from rill.streaming.carried import Carried, counted
+from rill.streaming.runner import trigger
 
 EVENT = "ts timestamp, part int, seq long, line string, is_first boolean, is_second boolean, value int"
-CLOCK = f"attempt string, latest long, last struct<{EVENT}>"
+CLOCK = f"latest long, last struct<{EVENT}>"
 COLUMNS = [c.split()[0] for c in EVENT.split(", ")]
 MATCH_COLUMNS = ("first_seq", "second_seq", "ts", "result")
 
@@ -46,15 +43,14 @@ def events(tokens: DataFrame, first_type: str = "a", second_type: str = "b", lin
 
 def match_batches(folder: str, types: tuple[str, str], delay: str, text: bool):
     """A ``foreachBatch`` function that writes each batch's matches, or only their labels as ``text``."""
+    carried = Carried(f"{folder}/state", EVENT, CLOCK)
+
     def work(batch: DataFrame, batch_id: int) -> None:
         spark, attempt = batch.sparkSession, uuid.uuid4().hex
-        clock_path = f"{folder}/clock/batch={batch_id}"
-        if committed(spark, clock_path):
+        if carried.done(spark, batch_id):
             return
-        before = None
-        if batch_id:
-            before = spark.read.schema(CLOCK).parquet(f"{folder}/clock/batch={batch_id - 1}").first()
-            held = spark.read.schema(EVENT).parquet(f"{folder}/held/batch={batch_id - 1}/attempt={before.attempt}")
+        before, held = carried.before(spark, batch_id)
+        if before:
             passed = before.latest - interval_ms(delay) * 1000
             batch = batch.where(F.unix_micros("ts") > passed).unionByName(held)  # others come too late
         pending = batch.persist()
@@ -74,8 +70,7 @@ def match_batches(folder: str, types: tuple[str, str], delay: str, text: bool):
                 pairs.select(label.alias("value")).write.text(out)
             else:
                 pairs.withColumn("result", label).select(*MATCH_COLUMNS).write.parquet(out)
-            pending.where(~due).write.parquet(f"{folder}/held/batch={batch_id}/attempt={attempt}")
-            spark.createDataFrame([(attempt, latest, last)], CLOCK).coalesce(1).write.mode("append").parquet(clock_path)
+            carried.finish(batch_id, attempt, pending.where(~due), latest, last)
         finally:
             pending.unpersist()
 
@@ -97,9 +92,7 @@ def start_detector(tokens: DataFrame, folder: str, checkpoint: str, types: tuple
 
 def detected(spark: SparkSession, folder: str, text: bool = False) -> DataFrame:
     """The matches written so far (or their labels), those of unfinished attempts left out."""
-    clock = spark.read.schema(f"{CLOCK}, batch long").parquet(f"{folder}/clock").groupBy("batch").agg(
-        F.min("attempt").alias("attempt"))
     reader = spark.read.schema(("value string" if text else "first_seq long, second_seq long, ts timestamp, result string")
                                + ", batch long, attempt string")
     found = reader.text(f"{folder}/matches", lineSep="\n") if text else reader.parquet(f"{folder}/matches")
-    return found.join(clock, ["batch", "attempt"], "left_semi").select(*(["value"] if text else MATCH_COLUMNS))
+    return counted(spark, f"{folder}/state", found).select(*(["value"] if text else MATCH_COLUMNS))
