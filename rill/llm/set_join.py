@@ -1,18 +1,16 @@
-"""Documents with nearly the same word sequences: an exact Jaccard join by partitioned signatures.
-
-The signatures follow PartEnum (Arasu, Ganti and Kaushik, 2006).  Two sets that
-are similar enough have sizes in one band, and differ in at most so many
-features there.  The domain of features is cut into partitions, so many that in
-several of them the two sets differ in one feature at most.  Each partition is
-cut in halves, and each half is a signature: without the half that holds the
-difference, the two sets agree.  So similar sets always share a signature, and
-unlike ones seldom do.
+"""Documents with nearly the same word sequences: an exact Jaccard join by shared rare features.
+
+All sets sort their features in one order.  Of two similar sets each lacks so
+few features of the other that the first feature they share stands near the
+front of both (the prefix filter of Bayardo, Ma and Srikant, 2007).  So only
+those front features are joined.  Frequent features come last in the order,
+hence boilerplate that many documents hold seldom brings unlike ones together.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +21,9 @@ from rill.llm.tables import components, paired, similar_groups, stored
 from rill.llm.words import blocks, byte_kinds, mixed, sequences
 
 KINDS = byte_kinds(b" \t\n\x0b\x0c\r")
-GROWTH = 1.6  # of set sizes from band to band
-PARTS = 2
-# Partitions beyond the least number.  A set with more than so many partitions that a signature finds
-# empty also sends its empty signatures, which are shared by many; others need not.
-SPARE = 3
-FOUND = "signature long, doc_id long, size long, digest binary, bits binary"
+# Features known to be frequent, at most: 16 bytes each in every task.  They only choose the order, not the result.
+FREQUENT = 1 << 17
+FOUND = "signature long, doc_id long, size long, rest long, digest binary, bits binary"
 
 
 def word_sets(texts: Iterator[bytes], words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -62,37 +57,29 @@ def word_sets(texts: Iterator[bytes], words: int) -> Iterator[tuple[int, np.ndar
         yield last, np.unique(np.concatenate(waiting)) if len(waiting) > 1 else waiting[0]
 
 
-@functools.lru_cache(maxsize=100_000)
-def bands(size: int, percent: int) -> tuple[tuple[int, int], ...]:
-    """Number and partitions of each band in which a set of this size has similar ones.
+class Ranks(NamedTuple):
+    """Frequent features in ascending order, and how frequent each is."""
+
+    features: np.ndarray
+    n: np.ndarray
+
+    def of(self, features: np.ndarray) -> np.ndarray:
+        """The frequency of each feature, 0 if it isn't a frequent one."""
+        if not len(self.features):
+            return np.zeros(len(features), np.int64)
+        at = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
+        return np.where(self.features[at] == features, self.n[at], 0)
+
+
+NO_RANKS = Ranks(np.empty(0, np.uint64), np.empty(0, np.int64))
 
-    Sets smaller than the first band are similar only if they are equal.
-    """
-    low, number, found = -(-100 // (100 - percent)), 0, []
-    while 100 * size >= percent * low:
-        high = int(low * GROWTH)
-        if size < high:
-            differing = (100 - percent) * 2 * (high - 1) // (100 + percent)
-            found.append((number, differing // 2 + 1 + SPARE))
-        low, number = high, number + 1
-    return tuple(found)
-
-
-def signatures(features: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of one set of 64-bit features."""
-    found = []
-    for band, partitions in bands(len(features), percent):
-        cells = (features >> np.uint64(33)) % np.uint64(partitions * PARTS)
-        cells = cells.astype(np.int64)
-        sums = np.zeros(partitions * PARTS, np.uint64)
-        np.add.at(sums, cells, features)
-        held = np.bincount(cells, minlength=partitions * PARTS).reshape(-1, PARTS)
-        sums = sums.reshape(-1, PARTS)
-        place = np.arange(partitions * PARTS, dtype=np.uint64).reshape(-1, PARTS) + np.uint64(band << 32)
-        keys = mixed(sums.sum(1, keepdims=True, dtype=np.uint64) - sums + mixed(place))
-        empty = held.sum(1, keepdims=True) == held
-        found.append(keys.ravel() if empty.any(1).sum() > SPARE else keys[~empty])
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+def signatures(features: np.ndarray, percent: int, ranks: Ranks = NO_RANKS) -> np.ndarray:
+    """The first of a set's sorted 64-bit features, rarest first: similar sets that aren't equal share one of them."""
+    size = len(features)
+    if 100 * size < percent * (size + 1):  # too small for any but an equal set
+        return features[:0]
+    return features[np.argsort(ranks.of(features), kind="stable")[:size + percent * -size // 100 + 1]]
 
 
 def bit_map(features: np.ndarray) -> bytes:
@@ -121,16 +108,51 @@ def _data(column: pa.Array) -> Iterator[bytes]:
 
 
 def _columns(**columns) -> pa.RecordBatch:
-    kinds = {"signature": pa.int64(), "doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "bits": pa.binary()}
+    kinds = {"signature": pa.int64(), "doc_id": pa.int64(), "size": pa.int64(), "rest": pa.int64(),
+             "digest": pa.binary(), "bits": pa.binary()}
     length = max(map(len, columns.values()), default=0)
     return pa.record_batch({name: pa.array(columns[name], kind) if name in columns else pa.nulls(length, kind)
                             for name, kind in kinds.items()})
 
 
-def _describe(words: int, percent: int):
+def _digest(features: np.ndarray) -> bytes:
+    """Two sums of independent functions of the features, which name the set."""
+    return np.array([features.sum(dtype=np.uint64), mixed(features).sum(dtype=np.uint64)]).tobytes()
+
+
+def frequent(documents: DataFrame, words: int) -> Ranks:
+    """The features that most documents hold, up to ``FREQUENT`` of them.
+
+    Features are counted where several sets of one batch hold them, so the many rare ones are never moved.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = {_digest(features): features for _, features in word_sets(_data(batch.column("text")), words)}
+            if distinct:
+                features, n = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
+                yield pa.record_batch([pa.array(features[n > 1].view(np.int64)), pa.array(n[n > 1])], ["feature", "n"])
+
+    counted = stored(documents.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")),
+                     "set-frequent")
+    total, least = 0, None
+    for n, features in sorted(counted.groupBy("n").count().collect(), reverse=True):
+        total += features
+        if total > FREQUENT:
+            break
+        least = n
+    if least is None:
+        return NO_RANKS
+    found = counted.where(F.col("n") >= least).toArrow()
+    features, n = found["feature"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(features)
+    return Ranks(features[order], n[order])
+
+
+def _describe(words: int, percent: int, ranks: Ranks):
     """For each document a row with the size, digest and bit map of its set, and rows with its signatures.
 
-    Of the documents of a batch with equal sets only the smallest sends signatures.
+    ``rest`` counts the features from a signature on.  Of the documents of a
+    batch with equal sets only the smallest sends signatures.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,18 +160,18 @@ def _describe(words: int, percent: int):
             digests, maps, first = [b""] * len(batch), [b""] * len(batch), {}
             for text, features in word_sets(_data(batch.column("text")), words):
                 sizes[text] = len(features)
-                # Two sums of independent functions of the features name the set.
-                digest = np.array([features.sum(dtype=np.uint64), mixed(features).sum(dtype=np.uint64)]).tobytes()
-                digests[text], maps[text] = digest, bit_map(features)
+                digests[text] = digest = _digest(features)
+                maps[text] = bit_map(features)
                 if ids[text] is not None:
                     known = first.get(digest)
-                    keys = known[1] if known else np.unique(signatures(features, percent))
+                    keys = known[1] if known else signatures(features, percent, ranks)
                     first[digest] = min(ids[text], known[0]) if known else ids[text], keys, len(features)
             yield _columns(doc_id=ids, size=sizes, digest=digests, bits=maps)
             if first:
                 own, keys, size = zip(*first.values())
                 n = [len(k) for k in keys]
-                yield _columns(signature=np.concatenate(keys).view(np.int64), doc_id=np.repeat(own, n), size=np.repeat(size, n))
+                yield _columns(signature=np.concatenate(keys).view(np.int64), doc_id=np.repeat(own, n), size=np.repeat(size, n),
+                               rest=np.concatenate([np.arange(s, s - k, -1) for s, k in zip(size, n)]))
 
     return describe
 
@@ -195,7 +217,8 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     Rows that share a ``doc_id`` count as one document and are each returned;
     those without one are linked with nothing and have no component.
     """
-    found = stored(documents.select("doc_id", "text").mapInArrow(_describe(words, percent), FOUND), "set-signatures")
+    ranks = frequent(documents, words)
+    found = stored(documents.select("doc_id", "text").mapInArrow(_describe(words, percent, ranks), FOUND), "set-signatures")
     rows = found.where("digest IS NOT NULL").select("doc_id", "size", "digest", "bits")
     # Equal sets are one point of the graph.
     points = stored(rows.where("size > 0 AND doc_id IS NOT NULL")
@@ -204,13 +227,14 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     points_of = points.select("digest", "first")
     # What no other document sends is left out before anything is joined; the smallest of equal sets stands for all.
     in_bucket = Window.partitionBy("bucket").orderBy("key")
-    shared = (found.where("signature IS NOT NULL").select(F.col("signature").alias("bucket"), F.col("doc_id").alias("key"), "size")
+    shared = (found.where("signature IS NOT NULL").select(F.col("signature").alias("bucket"), F.col("doc_id").alias("key"), "size", "rest")
               .select("*", F.first("key").over(in_bucket).alias("near"), F.lead("key").over(in_bucket).alias("next"))
               .where("near <> key OR next IS NOT NULL").drop("next"))
     posts = stored(shared.join(points.select(F.col("first").alias("key")).distinct(), "key", "left_semi"), "set-buckets")
     met = posts.where("key <> near").groupBy(F.col("key").alias("b"), F.col("near").alias("a")).agg(F.count("*").alias("n"))
     likely = stored(_likely(met, points, percent).select(F.col("b").alias("key"), F.col("a").alias("near"), "n"), "set-pairs")
-    near = similar_groups(likely, posts.drop("near"), f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)",
+    # The first feature that two sets share is followed by all others they share, so both must have enough left there.
+    near = similar_groups(likely, posts.drop("near"), f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.size + y.size)",
                           lambda pairs: _verified(_likely(pairs, points, percent), documents, words, percent), "set-links")
     named = rows.where("doc_id IS NOT NULL").join(points_of, "digest").select("doc_id", "first").distinct()
     # A document of several rows joins the sets of all of them.

@@ -163,6 +163,19 @@ def test_similar_sets_always_share_a_signature():
                     assert np.isin(set_join.signatures(a, 85), set_join.signatures(b, 85)).any()
 
 
+def test_signatures_are_few_and_not_of_boilerplate(spark):
+    """Each text is invented and ends with the same invented notice, a third of its words."""
+    *own, notice = sentences(35, 41, 60)
+    texts = [f"{text} {' '.join(notice.split()[:30])}" for text in own]
+    ranks = set_join.frequent(docs(spark, texts).coalesce(1), 4)
+    sent = Counter()
+    for _, features in set_join.word_sets((t.encode() for t in texts), 4):
+        found = set_join.signatures(features, 85, ranks)
+        assert len(found) <= 0.15 * len(features) + 1
+        sent.update(found.tolist())
+    assert len(ranks.features) >= 27 and max(sent.values()) == 1
+
+
 def test_rows_of_one_document_count_together(spark):
     first, second = sentences(34, 2, 50)
     rows = [(5, first), (5, second), (3, first), (9, second), (None, first), (7, None), (7, None)]
