@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rill.llm.tables import paired, similar_groups, stored, texts
+from rill.llm.tables import components, paired, stored, texts
 
 SHINGLE = 7
 SIMILAR = 0.8
@@ -26,9 +26,8 @@ BANDS, ROWS = 9, 4
 BLOCK_CHARS, BLOCK_LINES, MEMO_LINES = 1 << 20, 1 << 13, 1 << 20
 MIX = np.uint32(0x9E3779B1)
 WIDE_MIX = np.uint64(0x9E3779B97F4A7C15)
-# Longs of a line's bit map.
-MAP = [f"map{k}" for k in range(8)]
-LONGS = ", ".join(f"{name} long" for name in MAP)
+# Bits of a line's map, lines that are compared with as many others in one list, and pairs compared at once.
+MAP_BITS, CELL, BLOCK_PAIRS = 1024, 256, 1 << 17
 
 
 def shingles(line: str) -> set[str]:
@@ -38,7 +37,8 @@ def shingles(line: str) -> set[str]:
 
 def jaccard(a: str, b: str) -> float:
     a, b = shingles(a), shingles(b)
-    return len(a & b) / max(1, len(a | b))
+    shared = len(a & b)
+    return shared / max(1, len(a) + len(b) - shared)
 
 
 def line_key(line: str) -> int:
@@ -78,7 +78,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 
 def line_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct shingles each non-empty line has, and a map of 512 bits (as 8 longs) in which each toggles one.
+    """How many distinct shingles each non-empty line has, and a map of ``MAP_BITS`` bits in which each toggles one.
 
     Two lines' maps never differ in more bits than their sets do in shingles.
     """
@@ -86,13 +86,12 @@ def line_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashes = hashes[:ends[-1]]
     line = np.searchsorted(ends, np.arange(len(hashes)), "right")
     inside = np.arange(len(hashes)) >= starts[line]
-    line, hashes = line[inside], hashes[inside]
-    order = np.lexsort((hashes, line))
-    line, hashes = line[order], hashes[order]
-    new = np.r_[True, (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])]
-    line, bits = line[new], (hashes[new] >> np.uint64(55)).astype(np.int64)
-    toggled = np.bincount(line * 512 + bits, minlength=len(lines) * 512).reshape(-1, 512) & 1
-    return np.bincount(line, minlength=len(lines)), np.packbits(toggled.astype(np.uint8), axis=1).view(np.int64)
+    # One sort by line and hash: a block has no more lines than the upper 13 bits can number.
+    found = np.sort(line[inside].astype(np.uint64) << np.uint64(51) | hashes[inside] >> np.uint64(13))
+    found = found[np.r_[True, found[1:] != found[:-1]]]
+    line, bits = (found >> np.uint64(51)).astype(np.int64), (found % np.uint64(MAP_BITS)).astype(np.int64)
+    toggled = np.bincount(line * MAP_BITS + bits, minlength=len(lines) * MAP_BITS).reshape(-1, MAP_BITS) & 1
+    return np.bincount(line, minlength=len(lines)), np.packbits(toggled.astype(np.uint8), axis=1)
 
 
 def in_blocks(lines: Iterable, text: Callable = str) -> Iterator[list]:
@@ -147,25 +146,109 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_blocks(zip(batch.column("key").to_pylist(), texts(batch.column("line"))), lambda row: row[1]):
             keys, lines = zip(*rows)
             sizes, maps = line_sets(lines)
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(lines, pa.string()), pa.array(sizes), *map(pa.array, maps.T.copy())],
-                                  ["key", "line", "size", *MAP])
+            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(lines, pa.string()), pa.array(sizes),
+                                   pa.array([bits.tobytes() for bits in maps], pa.binary())], ["key", "line", "size", "map"])
 
 
 def _posts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each bucket of each line, with the line's other columns."""
+    """``bucket`` and ``key`` for each bucket of each line."""
     for batch in batches:
-        rest = batch.drop_columns(["line"])
-        for at in in_blocks(enumerate(texts(batch.column("line"))), lambda row: row[1]):
-            first, lines = at[0][0], [line for _, line in at]
-            rows = rest.take(pa.array(np.repeat(np.arange(first, first + len(lines)), BANDS)))
-            yield pa.record_batch([pa.array(band_keys(lines).ravel()), *rows.columns], ["bucket", *rows.schema.names])
+        for rows in in_blocks(zip(batch.column("key").to_pylist(), texts(batch.column("line"))), lambda row: row[1]):
+            keys, lines = zip(*rows)
+            yield pa.record_batch([pa.array(band_keys(lines).ravel()), pa.array(np.repeat(np.array(keys, np.int64), BANDS))], ["bucket", "key"])
+
+
+def difference(sizes: np.ndarray, maps: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the pairs of lines at ``a`` and ``b`` the bits that differ per shingle; infinite if a similarity of ``SIMILAR`` is ruled out."""
+    x, y = sizes[a], sizes[b]
+    share = np.bitwise_count(maps[a] ^ maps[b]).sum(axis=1, dtype=np.int64) / (x + y)
+    able = (np.minimum(x, y) >= SIMILAR * np.maximum(x, y) - 1e-6) & (share * (1 + SIMILAR) <= 1 - SIMILAR + 1e-6)
+    return np.where(able, share, np.inf)
+
+
+def as_maps(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, MAP_BITS // 64)
+
+
+def may_be_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``key``, ``near``) whose sizes and maps allow a similarity of ``SIMILAR``."""
+
+    @F.arrow_udf("boolean")
+    def able(size_a: pa.Array, map_a: pa.Array, size_b: pa.Array, map_b: pa.Array) -> pa.Array:
+        n = len(size_a)
+        sizes, maps = (np.concatenate(x) for x in ((size_a, size_b), (as_maps(map_a), as_maps(map_b))))
+        return pa.array(np.isfinite(difference(sizes, maps, np.arange(n), np.arange(n, 2 * n))))
 
+    return (pairs.join(sets.toDF("key", "size_a", "map_a"), "key").join(sets.toDF("near", "size_b", "map_b"), "near")
+            .where(able("size_a", "map_a", "size_b", "map_b")).select(*pairs.columns))
 
-def may_be_similar(x: str, y: str) -> str:
-    """SQL for whether the sizes and maps of two lines allow a similarity of ``SIMILAR``."""
-    bits = " + ".join(f"bit_count({x}.{m} ^ {y}.{m})" for m in MAP)
-    return (f"least({x}.size, {y}.size) >= {SIMILAR} * greatest({x}.size, {y}.size) - 1e-6 "
-            f"AND ({bits}) * {1 + SIMILAR} <= {1 - SIMILAR:.6f} * ({x}.size + {y}.size) + 1e-6")
+
+def cells(posts: DataFrame, near: DataFrame, sets: DataFrame) -> DataFrame:
+    """Lists of up to ``2 * CELL`` or so ``lines`` such that any two in one bucket but not in one group meet in a list.
+
+    The lines of a bucket's largest group (``main``) needn't meet each other.
+    They and the others are dealt to places of about ``CELL`` lines, and each
+    two places that have to meet are a list.
+    """
+    grouped = posts.join(near, F.col("key") == F.col("node"), "left").select("bucket", "key", F.coalesce("component", "key").alias("group"))
+    places = f"cast(ceil({{}} / {CELL}) AS int)"
+    mixed = (grouped.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket")
+             .agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.max("n").alias("most"), F.sum("n").alias("n"))
+             .where("n > most").select("bucket", "largest", F.expr(places.format("(n - most)")).alias("others"),
+                                       F.expr(places.format("most")).alias("mains")))
+    dealt = (grouped.join(mixed, "bucket").withColumn("main", F.expr("group = largest"))
+             .withColumn("place", F.expr("if(main, others + pmod(hash(key), mains), pmod(hash(key), others))"))
+             .withColumn("other", F.explode(F.expr("filter(sequence(0, if(main, others, others + mains) - 1), x -> x <> place)"))))
+    return (dealt.join(sets, "key").groupBy("bucket", F.least("place", "other"), F.greatest("place", "other"))
+            .agg(F.collect_list(F.struct("key", "group", "main", "size", "map")).alias("lines")).select("lines"))
+
+
+def meetings(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of any two members of each list, for lists of these ``lengths`` one after another, some lists at a time."""
+    starts, squares = np.cumsum(lengths) - lengths, np.cumsum(lengths * lengths)
+    first = 0
+    while first < len(lengths):
+        done = squares[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(squares, done + BLOCK_PAIRS, "right")))
+        n = lengths[first:last]
+        of = np.repeat(np.arange(last - first), n * n)
+        at = np.arange(len(of)) - (squares[first:last] - n * n - done)[of]
+        a, b = at // n[of], at % n[of]
+        yield (starts[first:last][of] + a)[a < b], (starts[first:last][of] + b)[a < b]
+        first = last
+
+
+def met_in_cells(lists: DataFrame, closest: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines that meet in different groups and may be similar.
+
+    With ``closest`` only the closest one of the largest group and the closest other one are paired with each line.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("lines")
+            keys, groups, main, sizes, maps = column.flatten().flatten()
+            keys, groups, sizes = (x.to_numpy() for x in (keys, groups, sizes))
+            main, maps = main.to_numpy(zero_copy_only=False), as_maps(maps)
+            for a, b in meetings(column.value_lengths().to_numpy().astype(np.int64)):
+                apart = groups[a] != groups[b]
+                a, b = a[apart], b[apart]
+                share = difference(sizes, maps, a, b)
+                able = np.isfinite(share)
+                a, b, share = a[able], b[able], share[able]
+                if closest:
+                    a, b, share = np.r_[a, b], np.r_[b, a], np.r_[share, share]
+                    a, b, share = (x[~main[a]] for x in (a, b, share))
+                    order = np.lexsort((keys[b], share, main[b], keys[a]))
+                    a, b, share = a[order], b[order], share[order]
+                    new = np.ones(len(a), bool)
+                    new[1:] = (keys[a[1:]] != keys[a[:-1]]) | (main[b[1:]] != main[b[:-1]])
+                    a, b, share = a[new], b[new], share[new]
+                yield pa.record_batch([pa.array(keys[a]), pa.array(keys[b]), pa.array(main[b]), pa.array(share)], ["a", "b", "main", "share"])
+
+    found = lists.mapInArrow(compare, "a long, b long, main boolean, share double")
+    if closest:
+        found = found.groupBy("a", "main").agg(F.min_by("b", F.struct("share", "b")).alias("b"))
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar(pairs: DataFrame, written: DataFrame) -> DataFrame:
@@ -177,29 +260,48 @@ def similar(pairs: DataFrame, written: DataFrame) -> DataFrame:
 
     pairs, lines = paired(pairs, written.select("key", "line"), "line-compared")
     return (pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
-            .where(similarity("line_a", "line_b") >= SIMILAR).drop("line_a", "line_b"))
+            .where(similarity("line_a", "line_b") >= SIMILAR).select("a", "b"))
+
+
+def named(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``key`` is among ``keys``.
+
+    A bit map of the keys, of fixed size (16 MB), rules out most others before any line is moved.
+    """
+    place = F.expr(f"pmod(key, {1 << 27}) + 1")
+    bits = (keys.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bit = f"conv(hex(substring(bits, cast(pmod(key, {1 << 15}) / 8 AS int) + 1, 1)), 16, 10)"
+    return (lines.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "part")
+            .where(f"shiftright(cast({bit} AS int), cast(pmod(key, 8) AS int)) & 1 = 1").select(*lines.columns)
+            .join(keys, "key", "left_semi"))
 
 
 def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     """The key of each line that is similar to another (``node``) and its ``component`` of similar lines.
 
     All pairs of lines in a bucket are compared unless their components already
-    join them.  Sizes and bit maps rule out most pairs before any text is fetched.
+    join them.  Each line is compared first with the one it met most often, then
+    with the closest ones outside its component, so that few pairs are left.
+    Sizes and bit maps rule out most pairs before any text is fetched.
     """
     found = stored(documents.select("text").mapInArrow(_buckets, "bucket long, key long, near long, n long"), "line-buckets")
     in_bucket = Window.partitionBy("bucket").orderBy("key")
     heads = found.where("near IS NULL").select("key", F.first("key").over(in_bucket).alias("near"), F.lit(1).alias("n"))
     met = stored(found.where("near IS NOT NULL").select("key", "near", "n").union(heads).where("key <> near")
                  .groupBy("key", "near").agg(F.sum("n").alias("n")), "line-pairs")
-    wanted = met.select(F.explode(F.array("key", "near")).alias("key")).distinct()
-    written = stored(lines.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("key", "line")
-                     .mapInArrow(_described, f"key long, line string, size long, {LONGS}"), "line-texts")
-    sets = written.select("key", "size", *MAP)
-    likely = (met.withColumnRenamed("key", "a").join(sets.alias("x"), F.col("a") == F.col("x.key"))
-              .join(sets.alias("y"), F.col("near") == F.col("y.key")).where(may_be_similar("x", "y"))
-              .select(F.col("a").alias("key"), "near", "n"))
-    posts = stored(written.mapInArrow(_posts, f"bucket long, key long, size long, {LONGS}"), "line-posts")
-    return similar_groups(likely, posts, may_be_similar("x", "y"), lambda pairs: similar(pairs, written), "line-links")
+    wanted = stored(met.select(F.explode(F.array("key", "near")).alias("key")).distinct(), "line-keys")
+    written = stored(named(lines.select("key", "line"), wanted).dropDuplicates(["key"])
+                     .mapInArrow(_described, "key long, line string, size long, map binary"), "line-texts")
+    sets = written.select("key", "size", "map")
+    posts = stored(written.select("key", "line").mapInArrow(_posts, "bucket long, key long"), "line-posts")
+    first = (may_be_similar(met, sets).groupBy("key").agg(F.max_by("near", F.struct("n", -F.col("near"))).alias("b"))
+             .select(F.col("key").alias("a"), "b"))
+    near = components(similar(first, written), "line-links")
+    for closest in (True, False):
+        links = similar(met_in_cells(cells(posts, near, sets), closest), written)
+        near = components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links), "line-links")
+    return near
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

@@ -138,6 +138,20 @@ def test_line_dedup_compares_all_lines_of_a_template(spark):
     assert {r.doc_id for r in found} == set(group.values()) and len(found) < 40
 
 
+def test_lines_of_a_bucket_meet_all_others_but_are_paired_with_few(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CELL", 8)
+    group = {key: 0 if key < 60 else 60 if key < 70 else key for key in range(100)}
+    posts = spark.createDataFrame([(5, key) for key in group] + [(6, 0), (6, 1)], "bucket long, key long")
+    near = spark.createDataFrame([(key, of) for key, of in group.items() if key < 70], "node long, component long")
+    sets = spark.createDataFrame([(key, 50, bytes(line_dedup.MAP_BITS // 8)) for key in group], "key long, size long, map binary")
+    lists = line_dedup.cells(posts, near, sets)
+    assert max(len(row.lines) for row in lists.collect()) < 50
+    apart = {(a, b) for a, b in itertools.combinations(group, 2) if group[a] != group[b]}
+    assert {tuple(row) for row in line_dedup.met_in_cells(lists, False).collect()} == apart
+    few = {tuple(row) for row in line_dedup.met_in_cells(lists, True).collect()}
+    assert few <= apart and len(few) <= 2 * 40 and {key for pair in few for key in pair} >= set(range(60, 100))
+
+
 def test_line_bands_find_similar_lines():
     rng = random.Random(7)
     shared = total = 0
