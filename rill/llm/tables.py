@@ -15,6 +15,8 @@ from rill.sources.tables import read_table
 # Bytes of one Arrow batch sent to a Python worker.  Texts differ in length by
 # orders of magnitude, so batches are bounded by size, not by rows.
 BATCH_BYTES = 16 << 20
+# Nodes whose links a task joins in memory.
+TASK_NODES = 1 << 17
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -124,6 +126,32 @@ def paired(pairs: DataFrame, rows: DataFrame, name: str) -> tuple[DataFrame, Dat
     return pairs, rows.join(keys, "key", "left_semi")
 
 
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of the same components, in which each node that some links of a task join points at the smallest one."""
+    above: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        top = node
+        while (up := above.setdefault(top, top)) != top:
+            top = up
+        while node != top:
+            above[node], node = top, above[node]
+        return top
+
+    def send() -> pa.RecordBatch:
+        pairs = [(node, top) for node in list(above) if (top := root(node)) != node]
+        above.clear()
+        return pa.record_batch([pa.array([pair[k] for pair in pairs], pa.int64()) for k in (0, 1)], ["node", "to"])
+
+    for batch in batches:
+        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+            low, high = sorted((root(a), root(b)))
+            above[high] = low
+        if len(above) >= TASK_NODES:
+            yield send()
+    yield send()
+
+
 def components(links: DataFrame, name: str = "components") -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``: long): each linked ``node`` and its ``component``.
 
@@ -131,6 +159,7 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     round hooks every node's larger neighbours to the smallest one it sees,
     then shortens the paths, until every node points at its root.  The smallest
     neighbours are found by a minimum, which is reduced before the shuffle.
+    Each task first joins the links it has, so that few rounds are needed.
     Nodes with over a thousandth of all links are few, so what they point at is
     broadcast and their links stay where they are.
     """
@@ -145,7 +174,7 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
                 .union(links.join(hubs, "node", "left_anti").join(low, "node").select("to", "low", "node")))
 
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-                   .distinct(), name)
+                   .distinct().mapInArrow(_shortened, "node long, to long"), name)
     before, now = None, changed(edges)
     while before != now:
         most = now[0] // 500 + 10
