@@ -30,6 +30,8 @@ from rill.session import default_parallelism
 
 KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
 LONGEST = 5
+# Half of what words are usually read in: beside the phrases, a task has little memory to spare.
+BLOCK_BYTES = 1 << 19
 MAP_BITS = 27  # 16 MB
 # Phrases that a task sums up before it sends them on, and phrases merged at once.
 SUMMARY, MERGED = 1 << 21, 1 << 20
@@ -48,6 +50,15 @@ def summed(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return phrases[starts], np.add.reduceat(counts, starts)
 
 
+def tallied(waiting: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct phrase in order, with how often it occurs.  Empties ``waiting`` and sorts in place, to spare memory."""
+    phrases = np.concatenate(waiting)
+    waiting.clear()
+    phrases.sort()
+    starts = np.flatnonzero(np.r_[True, phrases[1:] != phrases[:-1]][:len(phrases)])
+    return phrases[starts], np.diff(starts, append=len(phrases)).astype(np.uint32)
+
+
 class Summary:
     """A mergeable summary of phrase counts: no count is too high, or too low by more than ``lost``."""
 
@@ -94,7 +105,7 @@ def language_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block,
         names = {lang: xxhash.xxh64_intdigest(lang) for lang in set(languages)}
         salts = np.array([names[lang] for lang in languages], np.uint64)
         data = (text.as_buffer().to_pybytes() if text.is_valid else b"" for text in batch.column("text").cast(pa.binary()))
-        for block in blocks(data, KINDS, LONGEST):
+        for block in blocks(data, KINDS, LONGEST, BLOCK_BYTES):
             yield block, languages, salts[block.text]
 
 
@@ -125,14 +136,13 @@ def frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, known: Surviv
         waiting: list[np.ndarray] = []
 
         def send() -> pa.RecordBatch:
-            phrases, counts = summed(found := np.concatenate(waiting), np.ones(len(found), np.int64))
+            phrases, counts = tallied(waiting)
             cuts = np.searchsorted(phrases >> width, np.arange(ranges + 1, dtype=np.uint64))
             parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            waiting.clear()
             return pa.record_batch([
                 pa.array([k for k, _ in parts], pa.int32()), pa.array([int(counts[s].sum()) for _, s in parts], pa.int64()),
                 pa.array([phrases[s].tobytes() for _, s in parts], pa.binary()),
-                pa.array([counts[s].astype(np.uint32).tobytes() for _, s in parts], pa.binary())],
+                pa.array([counts[s].tobytes() for _, s in parts], pa.binary())],
                 ["range", "mass", "phrases", "counts"])
 
         for block, _, salt in language_blocks(batches):

@@ -76,7 +76,7 @@ def read_block(values: list[bytes], first: int, kinds: np.ndarray, old: int = 0)
     kind[ends - 1] = BREAK
     edges = np.flatnonzero(np.diff(kind == WORD, prepend=False))
     start, end = edges[::2], edges[1::2]
-    size = 1 << max(21, len(data).bit_length())
+    size = 1 << max(20, len(data).bit_length())
     powers, inverse = _powers(size)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(CODES[codes] * powers[:len(codes)], dtype=np.uint64)])
     hashes = mixed((sums[end] - sums[start]) * inverse[start])

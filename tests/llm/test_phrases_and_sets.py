@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -33,6 +34,18 @@ def test_word_sequences_equal_plain_ones_at_any_block_size(size):
     assert found == expected and len(set(names.values())) == len(names)
 
 
+def test_phrases_are_tallied_in_little_memory():
+    found = [np.random.default_rng(k).integers(0, 1 << 16, 1 << 18, np.uint64) for k in range(4)]
+    expected = np.unique(np.concatenate(found), return_counts=True)
+    size = sum(part.nbytes for part in found)
+    tracemalloc.start()
+    phrases, counts = collocations.tallied(found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (phrases == expected[0]).all() and (counts == expected[1]).all() and not found
+    assert peak < 1.5 * size
+
+
 def test_summary_keeps_every_frequent_phrase():
     rng = np.random.default_rng(3)
     rows = np.r_[np.repeat(np.arange(40, dtype=np.uint64), 100), rng.integers(1000, 1 << 60, 30_000, np.uint64)]
