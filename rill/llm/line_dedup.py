@@ -274,7 +274,7 @@ def named(lines: DataFrame, keys: DataFrame) -> DataFrame:
     bit = f"conv(hex(substring(bits, cast(pmod(key, {1 << 15}) / 8 AS int) + 1, 1)), 16, 10)"
     return (lines.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "part")
             .where(f"shiftright(cast({bit} AS int), cast(pmod(key, 8) AS int)) & 1 = 1").select(*lines.columns)
-            .join(keys, "key", "left_semi"))
+            .join(keys.distinct(), "key", "left_semi"))
 
 
 def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
@@ -290,7 +290,7 @@ def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     heads = found.where("near IS NULL").select("key", F.first("key").over(in_bucket).alias("near"), F.lit(1).alias("n"))
     met = stored(found.where("near IS NOT NULL").select("key", "near", "n").union(heads).where("key <> near")
                  .groupBy("key", "near").agg(F.sum("n").alias("n")), "line-pairs")
-    wanted = stored(met.select(F.explode(F.array("key", "near")).alias("key")).distinct(), "line-keys")
+    wanted = met.select(F.explode(F.array("key", "near")).alias("key"))
     written = stored(named(lines.select("key", "line"), wanted).dropDuplicates(["key"])
                      .mapInArrow(_described, "key long, line string, size long, map binary"), "line-texts")
     sets = written.select("key", "size", "map")

@@ -15,8 +15,9 @@ from rill.sources.tables import read_table
 # Bytes of one Arrow batch sent to a Python worker.  Texts differ in length by
 # orders of magnitude, so batches are bounded by size, not by rows.
 BATCH_BYTES = 16 << 20
-# Nodes whose links a task joins in memory.
+# Nodes whose links a task joins in memory, and links that are few enough to be joined at once.
 TASK_NODES = 1 << 17
+FEW_LINKS = 1 << 18
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -126,30 +127,48 @@ def paired(pairs: DataFrame, rows: DataFrame, name: str) -> tuple[DataFrame, Dat
     return pairs, rows.join(keys, "key", "left_semi")
 
 
-def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of the same components, in which each node that some links of a task join points at the smallest one."""
-    above: dict[int, int] = {}
+class Joined:
+    """Union-find over the links that one task reads; each component is named by its smallest node."""
+
+    def __init__(self) -> None:
+        self.above: dict[int, int] = {}
 
-    def root(node: int) -> int:
-        top = node
+    def root(self, node: int) -> int:
+        above, top = self.above, node
         while (up := above.setdefault(top, top)) != top:
             top = up
         while node != top:
             above[node], node = top, above[node]
         return top
 
-    def send() -> pa.RecordBatch:
-        pairs = [(node, top) for node in list(above) if (top := root(node)) != node]
-        above.clear()
-        return pa.record_batch([pa.array([pair[k] for pair in pairs], pa.int64()) for k in (0, 1)], ["node", "to"])
+    def add(self, links: pa.RecordBatch) -> None:
+        for a, b in zip(*(column.to_pylist() for column in links.columns)):
+            low, high = sorted((self.root(a), self.root(b)))
+            self.above[high] = low
+
+    def rows(self, names: list[str], roots: bool) -> pa.RecordBatch:
+        """Each node with its root; ``roots`` themselves only if asked for."""
+        pairs = [(node, top) for node in list(self.above) if (top := self.root(node)) != node or roots]
+        return pa.record_batch([pa.array([pair[k] for pair in pairs], pa.int64()) for k in (0, 1)], names)
+
+
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of the same components, in which each node that some links of a task join points at the smallest one."""
+    joined = Joined()
+    for batch in batches:
+        joined.add(batch)
+        if len(joined.above) >= TASK_NODES:
+            yield joined.rows(["node", "to"], roots=False)
+            joined = Joined()
+    yield joined.rows(["node", "to"], roots=False)
+
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of all links, if one task reads them."""
+    joined = Joined()
     for batch in batches:
-        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted((root(a), root(b)))
-            above[high] = low
-        if len(above) >= TASK_NODES:
-            yield send()
-    yield send()
+        joined.add(batch)
+    yield joined.rows(["node", "component"], roots=True)
 
 
 def components(links: DataFrame, name: str = "components") -> DataFrame:
@@ -159,7 +178,8 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     round hooks every node's larger neighbours to the smallest one it sees,
     then shortens the paths, until every node points at its root.  The smallest
     neighbours are found by a minimum, which is reduced before the shuffle.
-    Each task first joins the links it has, so that few rounds are needed.
+    Each task first joins the links it has, so that few rounds are needed, and
+    none if up to ``FEW_LINKS`` are left: one more task joins those.
     Nodes with over a thousandth of all links are few, so what they point at is
     broadcast and their links stay where they are.
     """
@@ -174,8 +194,10 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
                 .union(links.join(hubs, "node", "left_anti").join(low, "node").select("to", "low", "node")))
 
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-                   .distinct().mapInArrow(_shortened, "node long, to long"), name)
+                   .mapInArrow(_shortened, "node long, to long"), name)
     before, now = None, changed(edges)
+    if now[0] <= FEW_LINKS:
+        return stored(edges.coalesce(1).mapInArrow(_joined, "node long, component long"), name)
     while before != now:
         most = now[0] // 500 + 10
         both = edges.union(edges.select(F.col("to"), F.col("node")))

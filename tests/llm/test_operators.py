@@ -38,6 +38,21 @@ def test_components_join_chains_and_hubs(spark):
     assert found == {k: 10 for k in range(10, 31)} | {k: 5 for k in [5, *range(100, 140)]}
 
 
+def test_few_links_are_joined_at_once_and_many_in_rounds(spark, monkeypatch):
+    """A long chain and a hub, dealt over many tasks so that none of them sees a component whole."""
+    chain, hub = list(range(-40, 60)), [100, *range(200, 260)]
+    random.Random(3).shuffle(chain)
+    links = spark.createDataFrame([*zip(chain, chain[1:]), *((k, 100) for k in hub)], "a long, b long").repartition(8)
+    written, stored = [], tables.stored
+    monkeypatch.setattr(tables, "stored", lambda df, name: written.append(name) or stored(df, name))
+    expected = sorted([(k, -40) for k in chain] + [(k, 100) for k in hub])
+    assert sorted(map(tuple, tables.components(links).collect())) == expected
+    assert len(written) == 2
+    monkeypatch.setattr(tables, "FEW_LINKS", 10)
+    assert sorted(map(tuple, tables.components(links).collect())) == expected
+    assert len(written) > 4
+
+
 def test_pieces_rejoin_and_cut_before_space():
     text = "ab  cd\nef " * 50
     parts = list(tables.pieces(text, byte_bpe.BOUNDARY, 7))
