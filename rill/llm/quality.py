@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.llm.tables import stored, texts
+from rill.llm.tables import stored, texts, thrifty
 
 KINDS = 8
 WIDTH = KINDS * KINDS + 2
@@ -54,6 +54,7 @@ def features(text: Column | str) -> Column:
     """:func:`describe` of every whole text, as ``array<float>``; null is the empty text."""
 
     @F.arrow_udf("array<float>")
+    @thrifty
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = np.concatenate([describe(text) for text in texts(batch)] or [np.empty(0, np.float32)])

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rill.llm.tables import components, pieces, stored
+from rill.llm.tables import components, pieces, stored, thrifty
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 SEED = 42
@@ -65,6 +65,7 @@ def fingerprints(documents: DataFrame, size: int = 3) -> DataFrame:
     """``doc_id`` and its 64-bit ``print`` (a long) from ``text``; a null text has no words."""
 
     @F.arrow_udf("long")
+    @thrifty
     def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([fingerprint(text.as_py() or "", size) for text in batch], pa.int64())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable, Iterator
 
@@ -13,8 +14,9 @@ from rill.session import run_dir
 from rill.sources.tables import read_table
 
 # Bytes of one Arrow batch sent to a Python worker.  Texts differ in length by
-# orders of magnitude, so batches are bounded by size, not by rows.
-BATCH_BYTES = 16 << 20
+# orders of magnitude, so batches are bounded by size, not by rows.  The JVM and
+# the workers of all its tasks hold several times as much at once.
+BATCH_BYTES = 4 << 20
 # Nodes whose links a task joins in memory, and links that are few enough to be joined at once.
 TASK_NODES = 1 << 17
 FEW_LINKS = 1 << 18
@@ -41,6 +43,21 @@ def texts(column: pa.Array) -> Iterator[str]:
     return (value.as_py() or "" for value in column)
 
 
+def thrifty(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on the batches of a task, after which its process returns the memory that it has freed.
+
+    Spark keeps Python workers for later tasks.  Without this an idle one holds
+    as much memory as its largest task took.
+    """
+    @functools.wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def pieces(text, space: re.Pattern, size: int = 1 << 20) -> Iterator:
     """Cut a text (or its bytes) before white space into pieces of about ``size``.
 
@@ -152,6 +169,7 @@ class Joined:
         return pa.record_batch([pa.array([pair[k] for pair in pairs], pa.int64()) for k in (0, 1)], names)
 
 
+@thrifty
 def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of the same components, in which each node that some links of a task join points at the smallest one."""
     joined = Joined()
@@ -163,6 +181,7 @@ def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield joined.rows(["node", "to"], roots=False)
 
 
+@thrifty
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The components of all links, if one task reads them."""
     joined = Joined()

@@ -8,6 +8,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,13 @@ def test_proximity_matches_in_any_order(spark):
     assert [r.doc_id for r in found.collect()] == [0]
 
 
+def test_workers_get_documents_in_small_batches(spark, data_root):
+    tables.read(spark, f"{data_root}/sf0.001", "documents")
+    long = spark.range(0, 24, 1, 1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+    sizes = long.mapInArrow(lambda batches: (pa.record_batch({"bytes": pa.array([batch.nbytes])}) for batch in batches), "bytes long")
+    assert max(row.bytes for row in sizes.collect()) < 5 << 20
+
+
 def test_line_dedup_keeps_one_line_per_group(spark):
     prose = sentences(6, 6)
     close = prose[0].replace(prose[0].split()[5], "changed", 1)
