@@ -13,10 +13,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rill.llm.tables import components, paired, stored, texts
+from rill.llm.tables import components, paired, stored, texts, thrifty
+from rill.session import default_parallelism
 
 SHINGLE = 7
 SIMILAR = 0.8
@@ -25,6 +26,7 @@ BANDS, ROWS = 9, 4
 # Characters and lines hashed at once, and lines a task remembers before it starts afresh.
 BLOCK_CHARS, BLOCK_LINES, MEMO_LINES = 1 << 20, 1 << 13, 1 << 20
 MIX = np.uint32(0x9E3779B1)
+SENT = "range long, buckets binary, keys binary, key long, near long, n long"
 WIDE_MIX = np.uint64(0x9E3779B97F4A7C15)
 # Bits of a line's map, lines that are compared with as many others in one list, and pairs compared at once.
 MAP_BITS, CELL, BLOCK_PAIRS = 1024, 256, 1 << 17
@@ -77,19 +79,41 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys
 
 
+def distinct_shingles(lines: list[str]) -> np.ndarray:
+    """The distinct shingles of each non-empty line in order: the line's number in the upper 13 bits, a hash in the others."""
+    hashes, starts, ends = hashed(lines, WIDE_MIX)
+    sizes = ends - starts
+    inside = np.repeat(np.tile([True, False], len(lines)), np.column_stack([sizes, np.full(len(lines), SHINGLE)]).ravel())[:len(hashes)]
+    # One sort by line and hash: a block has no more lines than the upper 13 bits can number.
+    found = np.sort(np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(51), sizes) | hashes[inside] >> np.uint64(13))
+    return found[np.r_[True, found[1:] != found[:-1]]]
+
+
+def line_of(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(51)).astype(np.int64)
+
+
+def similarities(a: list[str], b: list[str]) -> np.ndarray:
+    """The :func:`jaccard` of each line in ``a`` and the one beside it in ``b``, for a block of pairs.
+
+    Shingles are compared by their hashes; close to ``SIMILAR`` the texts decide.
+    """
+    of_a, of_b = distinct_shingles(a), distinct_shingles(b)
+    both = np.sort(np.concatenate([of_a, of_b]))
+    shared = np.bincount(line_of(both[1:][both[1:] == both[:-1]]), minlength=len(a))
+    found = shared / (np.bincount(line_of(of_a), minlength=len(a)) + np.bincount(line_of(of_b), minlength=len(a)) - shared)
+    for k in np.flatnonzero(abs(found - SIMILAR) < 0.005):
+        found[k] = jaccard(a[k], b[k])
+    return found
+
+
 def line_sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """How many distinct shingles each non-empty line has, and a map of ``MAP_BITS`` bits in which each toggles one.
 
     Two lines' maps never differ in more bits than their sets do in shingles.
     """
-    hashes, starts, ends = hashed(lines, WIDE_MIX)
-    hashes = hashes[:ends[-1]]
-    line = np.searchsorted(ends, np.arange(len(hashes)), "right")
-    inside = np.arange(len(hashes)) >= starts[line]
-    # One sort by line and hash: a block has no more lines than the upper 13 bits can number.
-    found = np.sort(line[inside].astype(np.uint64) << np.uint64(51) | hashes[inside] >> np.uint64(13))
-    found = found[np.r_[True, found[1:] != found[:-1]]]
-    line, bits = (found >> np.uint64(51)).astype(np.int64), (found % np.uint64(MAP_BITS)).astype(np.int64)
+    found = distinct_shingles(lines)
+    line, bits = line_of(found), (found % np.uint64(MAP_BITS)).astype(np.int64)
     toggled = np.bincount(line * MAP_BITS + bits, minlength=len(lines) * MAP_BITS).reshape(-1, MAP_BITS) & 1
     return np.bincount(line, minlength=len(lines)), np.packbits(toggled.astype(np.uint8), axis=1)
 
@@ -107,39 +131,81 @@ def in_blocks(lines: Iterable, text: Callable = str) -> Iterator[list]:
         yield held
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``bucket``, ``key``, ``near``, ``n``.
+def _buckets(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of ``range``, ``buckets``, ``keys``, ``key``, ``near``, ``n``.
 
-    Of the lines of a block that share a bucket only the first is sent on
-    (``near`` is null); the others are paired with it at once (``n``: in how many
-    buckets), so that one with a third of all lines is small before the shuffle.
+    Of the lines of a block that share a bucket only the first is sent on, with
+    all others of its range of buckets in one row; the rest are paired with it at
+    once (``n``: in how many buckets), so that one with a third of all lines is
+    small before the shuffle.  The ``range`` of such a pair only spreads it.
+    """
+    @thrifty
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+
+        def fresh() -> Iterator[str]:
+            for batch in batches:
+                for text in texts(batch.column(0)):
+                    for line in text.split("\n"):
+                        if line and not line.isspace() and (key := hash(line)) not in seen:
+                            if len(seen) >= MEMO_LINES:
+                                seen.clear()
+                            seen.add(key)
+                            yield line
+
+        for lines in in_blocks(fresh()):
+            keys = np.repeat(np.array(list(map(line_key, lines)), np.int64), BANDS)
+            buckets = band_keys(lines).ravel()
+            order = np.lexsort((keys, buckets, buckets % ranges))
+            keys, buckets = keys[order], buckets[order]
+            heads = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
+            near = np.repeat(keys[heads], np.diff(np.r_[heads, len(keys)]))
+            pairs, n = np.unique(np.column_stack([keys, near])[keys != near], axis=0, return_counts=True)
+            keys, buckets = keys[heads], buckets[heads]
+            cuts = np.searchsorted(buckets % ranges, np.arange(ranges + 1))
+            parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield _sent(range=[k for k, _ in parts], buckets=[buckets[s].tobytes() for _, s in parts], keys=[keys[s].tobytes() for _, s in parts])
+            yield _sent(range=pairs[:, 0] % ranges, key=pairs[:, 0], near=pairs[:, 1], n=n)
+
+    return found
+
+
+def _sent(**columns) -> pa.RecordBatch:
+    kinds = {"range": pa.int64(), "buckets": pa.binary(), "keys": pa.binary(), "key": pa.int64(), "near": pa.int64(), "n": pa.int64()}
+    return pa.record_batch({name: pa.array(columns[name], kind) if name in columns else pa.nulls(len(columns["range"]), kind)
+                            for name, kind in kinds.items()})
+
+
+@thrifty
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key``, ``near``, ``n``: the pairs of :func:`_buckets`, and each other line with the first one of its bucket.
+
+    Takes the rows by range, and holds the buckets of one range at a time.
     """
-    seen: set[int] = set()
+    held: list[tuple[bytes, bytes]] = []
+    now = None
 
-    def fresh() -> Iterator[str]:
-        for batch in batches:
-            for text in texts(batch.column(0)):
-                for line in text.split("\n"):
-                    if line and not line.isspace() and (key := hash(line)) not in seen:
-                        if len(seen) >= MEMO_LINES:
-                            seen.clear()
-                        seen.add(key)
-                        yield line
-
-    for lines in in_blocks(fresh()):
-        keys = np.repeat(np.array(list(map(line_key, lines)), np.int64), BANDS)
-        buckets = band_keys(lines).ravel()
+    def first_ones() -> pa.RecordBatch:
+        buckets, keys = (np.frombuffer(b"".join(column), np.int64) for column in (zip(*held) if held else (b"", b"")))
         order = np.lexsort((keys, buckets))
-        keys, buckets = keys[order], buckets[order]
-        heads = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
+        buckets, keys = buckets[order], keys[order]
+        heads = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]][:len(keys)])
         near = np.repeat(keys[heads], np.diff(np.r_[heads, len(keys)]))
-        pairs, n = np.unique(np.column_stack([keys, near])[keys != near], axis=0, return_counts=True)
-        blank = pa.nulls(max(len(heads), len(pairs)), pa.int64())
-        columns = ["bucket", "key", "near", "n"]
-        yield pa.record_batch([pa.array(buckets[heads]), pa.array(keys[heads]), *2 * [blank[:len(heads)]]], columns)
-        yield pa.record_batch([blank[:len(pairs)], pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(n)], columns)
+        other = keys != near
+        held.clear()
+        return pa.record_batch([pa.array(keys[other]), pa.array(near[other]), pa.array(np.ones(other.sum(), np.int64))], ["key", "near", "n"])
+
+    for batch in batches:
+        yield batch.filter(batch["near"].is_valid()).select(["key", "near", "n"])
+        for part, buckets, keys in zip(*(column.to_pylist() for column in batch.filter(batch["near"].is_null()).columns[:3])):
+            if part != now:
+                yield first_ones()
+                now = part
+            held.append((buckets, keys))
+    yield first_ones()
 
 
+@thrifty
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``key``, ``line`` with the ``size`` and bit map of the line's shingles."""
     for batch in batches:
@@ -150,6 +216,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    pa.array([bits.tobytes() for bits in maps], pa.binary())], ["key", "line", "size", "map"])
 
 
+@thrifty
 def _posts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``bucket`` and ``key`` for each bucket of each line."""
     for batch in batches:
@@ -223,6 +290,7 @@ def met_in_cells(lists: DataFrame, closest: bool) -> DataFrame:
 
     With ``closest`` only the closest one of the largest group and the closest other one are paired with each line.
     """
+    @thrifty
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("lines")
@@ -256,42 +324,48 @@ def similar(pairs: DataFrame, written: DataFrame) -> DataFrame:
 
     @F.arrow_udf("double")
     def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([jaccard(*pair) for pair in zip(texts(a), texts(b))], pa.float64())
+        found = [similarities(*zip(*pairs)) for pairs in in_blocks(zip(texts(a), texts(b)), "".join)]
+        return pa.array(np.concatenate([np.empty(0), *found]))
 
     pairs, lines = paired(pairs, written.select("key", "line"), "line-compared")
     return (pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
             .where(similarity("line_a", "line_b") >= SIMILAR).select("a", "b"))
 
 
-def named(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``lines`` whose ``key`` is among ``keys``.
+def at_places(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``place`` (a hash) is among ``places``.
 
-    A bit map of the keys, of fixed size (16 MB), rules out most others before any line is moved.
+    A bit map of the places, of fixed size (16 MB), rules out most others before any line is moved.
+    The last join is an inner one, as Spark would carry out a semi join before the map's.
     """
-    place = F.expr(f"pmod(key, {1 << 27}) + 1")
-    bits = (keys.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    place = F.expr(f"pmod(place, {1 << 27}) + 1")
+    bits = (places.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bit = f"conv(hex(substring(bits, cast(pmod(key, {1 << 15}) / 8 AS int) + 1, 1)), 16, 10)"
+    bit = f"conv(hex(substring(bits, cast(pmod(place, {1 << 15}) / 8 AS int) + 1, 1)), 16, 10)"
     return (lines.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "part")
-            .where(f"shiftright(cast({bit} AS int), cast(pmod(key, 8) AS int)) & 1 = 1").select(*lines.columns)
-            .join(keys.distinct(), "key", "left_semi"))
+            .where(f"shiftright(cast({bit} AS int), cast(pmod(place, 8) AS int)) & 1 = 1").select(*lines.columns)
+            .join(places.distinct(), "place").select(*lines.columns))
 
 
-def similar_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
+def similar_lines(lines: DataFrame, firsts: DataFrame, documents: DataFrame) -> DataFrame:
     """The key of each line that is similar to another (``node``) and its ``component`` of similar lines.
 
+    ``firsts`` has the ``first`` place (``doc_id``, ``line_no``) of each ``key``.
+
     All pairs of lines in a bucket are compared unless their components already
     join them.  Each line is compared first with the one it met most often, then
     with the closest ones outside its component, so that few pairs are left.
     Sizes and bit maps rule out most pairs before any text is fetched.
     """
-    found = stored(documents.select("text").mapInArrow(_buckets, "bucket long, key long, near long, n long"), "line-buckets")
-    in_bucket = Window.partitionBy("bucket").orderBy("key")
-    heads = found.where("near IS NULL").select("key", F.first("key").over(in_bucket).alias("near"), F.lit(1).alias("n"))
-    met = stored(found.where("near IS NOT NULL").select("key", "near", "n").union(heads).where("key <> near")
+    ranges = default_parallelism(documents.sparkSession)
+    met = stored(documents.select("text").mapInArrow(_buckets(ranges), SENT)
+                 .repartition(ranges, "range").sortWithinPartitions("range").mapInArrow(_met, "key long, near long, n long")
                  .groupBy("key", "near").agg(F.sum("n").alias("n")), "line-pairs")
-    wanted = met.select(F.explode(F.array("key", "near")).alias("key"))
-    written = stored(named(lines.select("key", "line"), wanted).dropDuplicates(["key"])
+    # A line that stands in many places is fetched from the first one only.
+    wanted = firsts.join(met.select(F.explode(F.array("key", "near")).alias("key")).distinct(), "key", "left_semi")
+    places = stored(wanted.select(F.xxhash64("first.doc_id", "first.line_no", "key").alias("place")), "line-wanted")
+    written = stored(at_places(lines.select(F.xxhash64("doc_id", "line_no", "key").alias("place"), "key", "line"), places)
+                     .select("key", "line").dropDuplicates(["key"])
                      .mapInArrow(_described, "key long, line string, size long, map binary"), "line-texts")
     sets = written.select("key", "size", "map")
     posts = stored(written.select("key", "line").mapInArrow(_posts, "bucket long, key long"), "line-posts")
@@ -313,10 +387,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text <> ''")
     lines = (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .select("doc_id", "line_no", F.xxhash64("line").alias("key"), "line").where(r"line RLIKE '\\S'"))
-    grouped = similar_lines(lines, documents)
     placed = stored(lines.select("doc_id", "line_no", "key"), "line-places")
     # An exact copy shares its key, so the places of a key are reduced before any join.
-    firsts = placed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
+    firsts = stored(placed.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")), "line-firsts")
+    grouped = similar_lines(lines, firsts, documents)
     named = stored(firsts.join(grouped, F.col("key") == F.col("node"), "left")
                    .select("key", "first", "n", F.coalesce("component", "key").alias("component")), "line-components")
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("size")).where("size > 1")

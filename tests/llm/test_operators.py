@@ -175,6 +175,31 @@ def test_lines_of_a_bucket_meet_all_others_but_are_paired_with_few(spark, monkey
     assert few <= apart and len(few) <= 2 * 40 and {key for pair in few for key in pair} >= set(range(60, 100))
 
 
+def test_only_lines_at_wanted_places_are_moved(spark):
+    lines = spark.createDataFrame([(k, k % 5, f"line {k}") for k in range(200)], "place long, key long, line string")
+    found = line_dedup.at_places(lines, spark.createDataFrame([(3,), (3,), (150,), (900,)], "place long"))
+    assert sorted(found.collect()) == [(3, 3, "line 3"), (150, 0, "line 150")]
+    # The joins as Spark carries them out, the last one first: the bit map comes before the join that moves lines.
+    joins = [row for row in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join " in row]
+    assert len(joins) == 2 and "place#" in joins[0] and "part#" in joins[1]
+
+
+def test_similarities_equal_those_of_the_shingle_sets():
+    rng, lines = random.Random(9), [*sentences(9, 40, 30), "a", "ab", "aaaaaaaaaaaaaaaaaaaa", "é😀" * 9]
+    others = ["".join(c if rng.random() > 0.02 else "#" for c in line) for line in lines[:-4]] + lines[-4:]
+    others[0], others[1] = lines[1], "b"
+    assert line_dedup.similarities(lines, others).tolist() == [line_dedup.jaccard(*pair) for pair in zip(lines, others)]
+
+
+def test_lines_meet_the_first_one_of_their_bucket_across_blocks():
+    long = [np.array(column, np.int64).tobytes() for column in ([1, 1, 3], [7, 5, 9], [1, 3], [8, 2], [2], [5])]
+    rows = [(1, *long[:2], None, None, None), (1, None, None, 4, 1, 3), (1, *long[2:4], None, None, None), (2, *long[4:], None, None, None)]
+    table = line_dedup._sent(**dict(zip(["range", "buckets", "keys", "key", "near", "n"], zip(*rows))))
+    for size in (1, 3, 4):
+        found = [tuple(row.values()) for batch in line_dedup._met(iter(pa.Table.from_batches([table]).to_batches(size))) for row in batch.to_pylist()]
+        assert sorted(found) == [(4, 1, 3), (7, 5, 1), (8, 5, 1), (9, 2, 1)]
+
+
 def test_line_bands_find_similar_lines():
     rng = random.Random(7)
     shared = total = 0
