@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rill.llm.tables import components, paired, similar_groups, stored
+from rill.llm.tables import components, paired, similar_groups, stored, thrifty
 from rill.llm.words import blocks, byte_kinds, mixed, sequences
 
 KINDS = byte_kinds(b" \t\n\x0b\x0c\r")
@@ -125,6 +125,7 @@ def frequent(documents: DataFrame, words: int) -> Ranks:
 
     Features are counted where several sets of one batch hold them, so the many rare ones are never moved.
     """
+    @thrifty
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = {_digest(features): features for _, features in word_sets(_data(batch.column("text")), words)}
@@ -154,6 +155,7 @@ def _describe(words: int, percent: int, ranks: Ranks):
     ``rest`` counts the features from a signature on.  Of the documents of a
     batch with equal sets only the smallest sends signatures.
     """
+    @thrifty
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes = batch.column("doc_id").to_pylist(), np.zeros(len(batch), np.int64)

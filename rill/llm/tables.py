@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import re
 from collections.abc import Callable, Iterator
@@ -52,8 +53,10 @@ def thrifty(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterat
     @functools.wraps(work)
     def run(batches: Iterator) -> Iterator:
         yield from work(batches)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc alone has it, and keeps numpy's memory without it
+        if trim:
+            trim(0)
 
     return run
 

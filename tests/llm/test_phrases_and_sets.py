@@ -2,15 +2,17 @@
 
 import hashlib
 import itertools
+import os
 import random
 import re
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from rill.llm import collocations, manifest, set_join, words
+from rill.llm import collocations, manifest, set_join, tables, words
 from tests.llm.test_operators import ODD, docs, sentences
 
 
@@ -34,6 +36,23 @@ def test_word_sequences_equal_plain_ones_at_any_block_size(size):
     assert found == expected and len(set(names.values())) == len(names)
 
 
+def test_a_task_gives_back_what_it_has_freed():
+    def held():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    last = []
+
+    def work(batches):
+        for _ in batches:
+            parts = [np.ones(12_000) for _ in range(2_000)]
+            last.append(np.ones(12_000))  # stands behind the others, so the heap can't just shrink
+            yield sum(map(len, parts))
+
+    before = held()
+    assert list(tables.thrifty(work)(iter([1]))) == [24_000_000]
+    assert held() - before < 60_000_000
+
+
 def test_phrases_are_tallied_in_little_memory():
     found = [np.random.default_rng(k).integers(0, 1 << 16, 1 << 18, np.uint64) for k in range(4)]
     expected = np.unique(np.concatenate(found), return_counts=True)
